@@ -8,12 +8,13 @@ import unicodedata
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from qualis.functions.columns import col_of
 from qualis.operators.attach import attach_by_keys
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(T.StringType())
 def normalized_text(s: pd.Series) -> pd.Series:
     """Trimmed, NFC-normalised, case-folded text (null stays null)."""
     return s.map(lambda v: None if v is None else unicodedata.normalize("NFC", v.strip()).casefold())
