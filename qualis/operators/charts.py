@@ -24,7 +24,8 @@ def bin_index(x: Column, lo: Column, w: Column, bins: int) -> Column:
     i1 = (F.when(x < lo + i0 * w, i0 - 1)
            .when((i0 < n - 1) & (x >= lo + (i0 + 1) * w), i0 + 1)
            .otherwise(i0))
-    return F.least(F.greatest(i1, F.lit(0)), n - 1).cast("int")
+    # greatest/least skip nulls, so a missing value is kept out explicitly.
+    return F.when(x.isNotNull() & lo.isNotNull(), F.least(F.greatest(i1, F.lit(0)), n - 1)).cast("int")
 
 
 def histogram(df: DataFrame, bins: Mapping[str, int], name_col: str | None = "column_name") -> DataFrame:
