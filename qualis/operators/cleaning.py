@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from qualis.functions.columns import col_of, is_missing, nan_to_null, null_false, safe_ratio
 from qualis.operators.attach import attach_scalars, scalar_struct
+from qualis.operators.profiling import duplicate_row_count
 from qualis.operators.quantiles import long_values, quantile_summary
 from qualis.operators.rules import any_violation
 from qualis.schema import CleaningSpec, Rule
@@ -82,10 +83,10 @@ def cleaning_audit(raw: DataFrame, clean_df: DataFrame, spec: CleaningSpec) -> D
     """One row verifying the cleaning: shapes, rows removed, schema checks, repeats left."""
     raw_rows = raw.agg(F.count(F.lit(1)).alias("raw_rows"))
     after_rules = rows_after_rules(raw, spec).agg(F.count(F.lit(1)).alias("rows_after_rules"))
-    grouped = clean_df.groupBy(*[col_of(c) for c in clean_df.columns]).agg(F.count(F.lit(1)).alias("_c"))
-    clean_counts = grouped.agg(F.sum("_c").alias("clean_rows"), F.count(F.lit(1)).alias("distinct_rows"))
+    clean_counts = clean_df.agg(F.count(F.lit(1)).alias("clean_rows"))
+    repeats = duplicate_row_count(clean_df)
     cols = clean_df.columns
-    out = attach_scalars(attach_scalars(raw_rows, after_rules), clean_counts)
+    out = attach_scalars(attach_scalars(attach_scalars(raw_rows, after_rules), clean_counts), repeats)
     return out.select(
         F.col("raw_rows").cast("bigint"),
         F.lit(len(raw.columns)).cast("bigint").alias("raw_columns"),
@@ -94,7 +95,7 @@ def cleaning_audit(raw: DataFrame, clean_df: DataFrame, spec: CleaningSpec) -> D
         F.lit(len(cols)).cast("bigint").alias("clean_columns"),
         (F.col("raw_rows") - F.coalesce(F.col("clean_rows"), F.lit(0))).cast("bigint").alias("rows_removed"),
         F.lit(all(c not in cols for c in spec.dropped_columns)).alias("id_dropped"),
-        (F.coalesce(F.col("clean_rows"), F.lit(0)) - F.col("distinct_rows")).cast("bigint").alias("duplicates_left"),
+        F.col("duplicate_rows").cast("bigint").alias("duplicates_left"),
         F.lit(spec.ratio_name in cols).alias("feature_added"),
         F.lit(not any(c.endswith("_capped") for c in cols)).alias("capped_absent"),
     )

@@ -9,7 +9,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from qualis.functions.columns import col_of, is_float_type, is_missing, nan_to_null, sql_type_name
+from qualis.functions.columns import col_of, is_missing, nan_to_null, sql_type_name
+from qualis.operators.attach import attach_by_keys
+from qualis.operators.dedup import candidate_rows
 
 
 def table_shape(df: DataFrame) -> DataFrame:
@@ -94,8 +96,13 @@ def rows_with_missing(df: DataFrame) -> DataFrame:
 
 
 def duplicate_row_count(df: DataFrame) -> DataFrame:
-    """Rows minus distinct rows over all columns, null equal to null (0 when empty)."""
-    grouped = df.groupBy(*[col_of(c) for c in df.columns]).agg(F.count(F.lit(1)).alias("_c"))
+    """Rows minus distinct rows over all columns, null equal to null (0 when empty).
+
+    Only rows that may repeat (those sharing a row hash) are grouped on their
+    full content.
+    """
+    cand = candidate_rows(df)
+    grouped = cand.groupBy(*[col_of(c) for c in df.columns]).agg(F.count(F.lit(1)).alias("_c"))
     return grouped.agg(F.coalesce(F.sum(F.col("_c") - 1), F.lit(0)).cast("bigint").alias("duplicate_rows"))
 
 
@@ -108,14 +115,16 @@ def duplicate_key_count(df: DataFrame, keys: Sequence[str], name: str = "duplica
 def duplicate_keys(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Each repeated key with its copies and the number of distinct full rows among them.
 
-    Rows are first reduced to distinct full rows with their copy counts (a
-    partial aggregation, so a hot key never gathers its raw rows in one task),
-    then rolled up per key.
+    Copies come from grouping on the key alone; only rows of repeated keys are
+    then grouped on their full content to count versions. The repeated-key set
+    is counted before it is broadcast.
     """
-    per_row = df.groupBy(*[col_of(c) for c in df.columns]).agg(F.count(F.lit(1)).alias("_c"))
-    per_key = per_row.groupBy(*[col_of(k) for k in keys]).agg(
-        F.sum("_c").cast("bigint").alias("copies"), F.count(F.lit(1)).cast("bigint").alias("versions"))
-    return per_key.where(F.col("copies") > 1)
+    key_cols = [col_of(k) for k in keys]
+    copies = (df.groupBy(*key_cols).agg(F.count(F.lit(1)).cast("bigint").alias("copies"))
+                .where(F.col("copies") > 1))
+    repeated = attach_by_keys(df, copies.select(*keys), list(keys), how="left_semi")
+    versions = repeated.distinct().groupBy(*key_cols).agg(F.count(F.lit(1)).cast("bigint").alias("versions"))
+    return copies.join(versions, list(keys), "inner").select(*keys, "copies", "versions")
 
 
 def column_ranges(df: DataFrame, columns: Sequence[str]) -> DataFrame:

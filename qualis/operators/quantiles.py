@@ -20,6 +20,10 @@ one buffer, so a hot group (a third of all rows) would land in a single task.
 
 A bracket that misses its target (which the sketch guarantee rules out) raises
 an error rather than returning a wrong value.
+
+The largest group size is measured first (one small aggregation); when every
+group holds at most ``DIRECT_LIMIT`` values, Spark's exact ``percentile`` is
+used directly, as its per-group buffer is then bounded too.
 """
 
 from __future__ import annotations
@@ -33,6 +37,10 @@ from qualis.operators.attach import attach_by_keys
 
 DEFAULT_ACCURACY = 10_000
 APPROX_ACCURACY = 10_000
+# Groups with at most this many values are ranked by Spark's exact percentile
+# aggregate, whose buffer holds a group's values; larger groups take the
+# bracketed path.
+DIRECT_LIMIT = 1_000_000
 
 
 def _values(df: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
@@ -43,7 +51,8 @@ def _values(df: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
 
 def quantile_summary(df: DataFrame, keys: Sequence[str], value: str, probs: Sequence[float],
                      accuracy: int = DEFAULT_ACCURACY,
-                     extra_aggs: Sequence[Column] = (), max_groups: int | None = None) -> DataFrame:
+                     extra_aggs: Sequence[Column] = (), max_groups: int | None = None,
+                     direct_limit: int = DIRECT_LIMIT) -> DataFrame:
     """Exact quantiles of ``value`` per group of ``keys``.
 
     Returns one row per group (one row in total without keys) with ``n`` (the
@@ -58,6 +67,17 @@ def quantile_summary(df: DataFrame, keys: Sequence[str], value: str, probs: Sequ
     d = 3.0 / accuracy
     vals = _values(df, keys, value)
 
+    largest = vals.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n")).agg(F.max("_n")).first()[0]
+    if largest is None or largest <= direct_limit:
+        stats = vals.groupBy(*keys).agg(
+            F.count("_v").alias("n"),
+            F.percentile(F.col("_v"), F.array(*[F.lit(p) for p in probs])).alias("_q"),
+            *extra_aggs)
+        extras = [c for c in stats.columns if c not in set(keys) | {"n", "_q"}]
+        if not keys:
+            stats = stats.select("n", "_q", *extras)
+        return stats.select(*keys, "n", *[F.col("_q")[i].alias(f"q{i}") for i in range(k)], *extras)
+
     lo_p = [p - d for p in probs]
     hi_p = [p + d for p in probs]
     sketch_p = [min(max(x, 0.0), 1.0) for x in lo_p + hi_p]

@@ -79,14 +79,17 @@ def test_duplicates_treat_null_as_equal(spark):
     assert one(Q.duplicate_row_count(df.where("false"))).duplicate_rows == 0
 
 
-def test_quartiles_interpolate(spark):
+@pytest.mark.parametrize("direct_limit", [0, 10**6])
+def test_quartiles_interpolate(spark, direct_limit):
     df = spark.createDataFrame([(float(v),) for v in [1, 2, 3, 4]], "v double")
-    r = one(quantile_summary(df, [], "v", [0.25, 0.5, 0.75]))
+    r = one(quantile_summary(df, [], "v", [0.25, 0.5, 0.75], direct_limit=direct_limit))
     assert (r.q0, r.q1, r.q2) == (1.75, 2.5, 3.25)
+    empty = one(quantile_summary(df.where("v > 9"), [], "v", [0.5], direct_limit=direct_limit))
+    assert (empty.n, empty.q0) == (0, None)
 
 
-@pytest.mark.parametrize("accuracy", [100, 10_000])
-def test_exact_quantiles_match_numpy_under_skew(spark, accuracy):
+@pytest.mark.parametrize("accuracy,direct_limit", [(100, 0), (10_000, 0), (10_000, 10**6)])
+def test_exact_quantiles_match_numpy_under_skew(spark, accuracy, direct_limit):
     rng = np.random.default_rng(7)
     n = 30_000
     g = rng.choice(["hot", "warm", "cold"], size=n, p=[0.8, 0.15, 0.05])
@@ -95,7 +98,8 @@ def test_exact_quantiles_match_numpy_under_skew(spark, accuracy):
     pdf = pd.DataFrame({"g": g, "x": x})
     df = spark.createDataFrame(pdf).repartition(5)
     probs = [0.0, 0.1, 0.25, 0.5, 0.75, 0.9, 1.0]
-    got = quantile_summary(df, ["g"], "x", probs, accuracy=accuracy).toPandas().set_index("g")
+    got = quantile_summary(df, ["g"], "x", probs, accuracy=accuracy,
+                           direct_limit=direct_limit).toPandas().set_index("g")
     for key, sub in pdf.groupby("g"):
         expected = sub["x"].dropna().quantile(probs).to_numpy()
         actual = got.loc[key, [f"q{i}" for i in range(len(probs))]].to_numpy(dtype=float)
