@@ -139,7 +139,7 @@ def unpack_archives(archives: DataFrame, columns: Sequence[str] = tuple(n for n,
     return src.repartition(n, "archive_id").mapInPandas(run, UNPACKED_SCHEMA)
 
 
-def _typed_cell(cell: Column, dtype: T.DataType) -> tuple[Column, Column]:
+def typed_cell(cell: Column, dtype: T.DataType) -> tuple[Column, Column]:
     """(typed value, is_bad) for one raw text cell."""
     missing = cell.isNull() | cell.isin(list(MISSING_TOKENS))
     if isinstance(dtype, T.StringType):
@@ -169,7 +169,7 @@ def type_records(unpacked: DataFrame, fields: Sequence[tuple[str, T.DataType]] =
     recs = unpacked.where(F.col("record_number").isNotNull())
     typed, bad = [], []
     for i, (name, dtype) in enumerate(fields):
-        value, is_bad = _typed_cell(F.col("cells")[i], dtype)
+        value, is_bad = typed_cell(F.col("cells")[i], dtype)
         typed.append(value.cast(dtype).alias(name))
         bad.append(F.when(is_bad, F.struct(F.col("header_pos")[i].alias("pos"), F.lit(name).alias("name"))))
     first_bad = F.array_min(F.array_compact(F.array(*bad)))
