@@ -147,7 +147,9 @@ def expected_counts(table: DataFrame, row: str, col: str, count_name: str = "res
     r = Window.partitionBy(row)
     c = Window.partitionBy(col)
     everything = Window.partitionBy()
-    expected = (F.sum(count_name).over(r) * F.sum(count_name).over(c)).cast("double") / F.sum(count_name).over(everything)
+    # Totals multiply as doubles: two row counts of 1e10 would overflow a long.
+    expected = (F.sum(count_name).over(r).cast("double") * F.sum(count_name).over(c).cast("double")
+                / F.sum(count_name).over(everything))
     return table.select(row, col, F.col(count_name).cast("bigint").alias("observed"), expected.alias("expected"))
 
 
