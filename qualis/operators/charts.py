@@ -17,10 +17,18 @@ def bin_index(x: Column, lo: Column, w: Column, bins: int) -> Column:
     """0-based equal-width bin of x: [lo + i w, lo + (i + 1) w), the last bin closed.
 
     The floor of (x - lo) / w is corrected against the bin edges themselves, so
-    values on an edge land where the edge arithmetic puts them.
+    values on an edge land where the edge arithmetic puts them. Pass plain
+    column references: the arguments appear several times in the expression.
     """
+    return _bin_from_guess(x, lo, w, _bin_guess(x, lo, w, bins), bins)
+
+
+def _bin_guess(x: Column, lo: Column, w: Column, bins: int) -> Column:
+    return F.least(F.greatest(F.floor((x - lo) / w), F.lit(0)), F.lit(bins - 1))
+
+
+def _bin_from_guess(x: Column, lo: Column, w: Column, i0: Column, bins: int) -> Column:
     n = F.lit(bins)
-    i0 = F.least(F.greatest(F.floor((x - lo) / w), F.lit(0)), n - 1)
     i1 = (F.when(x < lo + i0 * w, i0 - 1)
            .when((i0 < n - 1) & (x >= lo + (i0 + 1) * w), i0 + 1)
            .otherwise(i0))
@@ -50,9 +58,16 @@ def histogram(df: DataFrame, bins: Mapping[str, int], name_col: str | None = "co
 
     s = scalar_struct(ext)
     row_edges = edges(s.getField)
+    # Staged projections: each column's value, edges and first bin guess are
+    # computed once per row and referenced by name afterwards.
+    staged = df.select(*[a for i, c in enumerate(cols) for a in (
+        vals[c].alias(f"_x{i}"), row_edges[c][0].alias(f"_lo{i}"), row_edges[c][2].alias(f"_w{i}"))])
+    staged = staged.select("*", *[_bin_guess(F.col(f"_x{i}"), F.col(f"_lo{i}"), F.col(f"_w{i}"), bins[c])
+                                  .alias(f"_g{i}") for i, c in enumerate(cols)])
     parts = [F.struct(F.lit(c).alias("_name"),
-                      bin_index(vals[c], row_edges[c][0], row_edges[c][2], bins[c]).alias("_bin")) for c in cols]
-    binned = df.select(F.inline(F.array(*parts))).where(F.col("_bin").isNotNull())
+                      _bin_from_guess(F.col(f"_x{i}"), F.col(f"_lo{i}"), F.col(f"_w{i}"), F.col(f"_g{i}"), bins[c])
+                      .alias("_bin")) for i, c in enumerate(cols)]
+    binned = staged.select(F.inline(F.array(*parts))).where(F.col("_bin").isNotNull())
     counts = binned.groupBy("_name", "_bin").agg(F.count(F.lit(1)).cast("bigint").alias("rows"))
     grid_edges = edges(F.col)
     grid_parts = [F.when(grid_edges[c][0].isNotNull(), _bin_grid(c, bins[c], *grid_edges[c])) for c in cols]

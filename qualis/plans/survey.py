@@ -292,7 +292,8 @@ def histograms_clean(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---- chart sample --------------------------------------------------------------
 
 def chart_sample(spark: SparkSession, data_dir: str) -> DataFrame:
-    return sample_n(_clean(spark, data_dir), SAMPLE_SIZE, SAMPLE_SEED)
+    """Exactly min(3000, rows) cleaned responses, the same ones on every run."""
+    return sample_n(clean_survey(spark, data_dir), SAMPLE_SIZE, SAMPLE_SEED)
 
 
 def scatter_points(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -317,4 +318,5 @@ def pair_grid_points(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def pair_grid_histograms(spark: SparkSession, data_dir: str) -> DataFrame:
-    return V.histogram(chart_sample(spark, data_dir), {c: 20 for c in S.PAIR_GRID_COLUMNS})
+    # The histogram reads its input twice (extent, then bins): write the small sample once.
+    return V.histogram(materialize(chart_sample(spark, data_dir)), {c: 20 for c in S.PAIR_GRID_COLUMNS})

@@ -34,6 +34,6 @@ def materialize(df: DataFrame) -> DataFrame:
     recomputing the lineage. Without a configured checkpoint folder the lazy
     plan is returned unchanged.
     """
-    if checkpoint_dir(df.sparkSession):
-        return df.checkpoint(eager=True)
-    return df
+    if not checkpoint_dir(df.sparkSession):
+        return df
+    return df.checkpoint(eager=True)
