@@ -155,9 +155,10 @@ def category_value_counts(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Per column and distinct non-null value (as stored): responses and share of the column's non-null rows."""
     counts = _categorical_long(df, columns).groupBy("column_name", "value").agg(
         F.count(F.lit(1)).cast("bigint").alias("responses"))
-    totals = Window.partitionBy("column_name")
-    return counts.select("column_name", "value", "responses",
-                         (F.col("responses") / F.sum("responses").over(totals)).alias("share"))
+    # Column totals: one row per requested column, joined back by name.
+    totals = counts.groupBy("column_name").agg(F.sum("responses").alias("_total"))
+    joined = attach_by_keys(counts, totals, ["column_name"], how="inner", known_rows=len(columns))
+    return joined.select("column_name", "value", "responses", (F.col("responses") / F.col("_total")).alias("share"))
 
 
 def categorical_levels(df: DataFrame, columns: Sequence[str]) -> DataFrame:
