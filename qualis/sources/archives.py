@@ -123,8 +123,10 @@ def unpack_archives(archives: DataFrame, columns: Sequence[str] = tuple(n for n,
                     member: str = MEMBER_NAME) -> DataFrame:
     """One row per archive marker and per CSV record, produced on the executors.
 
-    Each archive is one unit of work (a zip cannot be split); repartitioning by
-    archive_id spreads archives over tasks before unpacking.
+    Each archive is one unit of work (a zip member is one compressed stream and
+    cannot be split); repartitioning by archive_id spreads archives over tasks
+    before unpacking, and the records are hashed over tasks again afterwards so
+    that one very large archive does not leave all later work to one task.
     """
     cols = list(columns)
 
@@ -136,7 +138,8 @@ def unpack_archives(archives: DataFrame, columns: Sequence[str] = tuple(n for n,
 
     src = archives.select("archive_id", "content")
     n = max(1, src.sparkSession.sparkContext.defaultParallelism)
-    return src.repartition(n, "archive_id").mapInPandas(run, UNPACKED_SCHEMA)
+    unpacked = src.repartition(n, "archive_id").mapInPandas(run, UNPACKED_SCHEMA)
+    return unpacked.repartition("archive_id", "record_number")
 
 
 def typed_cell(cell: Column, dtype: T.DataType) -> tuple[Column, Column]:
