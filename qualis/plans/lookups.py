@@ -8,13 +8,13 @@ from pyspark.sql import functions as F
 from qualis import schema as S
 from qualis.operators import aggregates as A
 from qualis.operators import lookups as L
-from qualis.plans.survey import clean_survey
+from qualis.plans.survey import shared_clean_survey
 from qualis.sources.tables import read_survey, read_table
 
 
 def country_adoption_with_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """High-adoption rate per survey country beside the country's readiness index and GDP."""
-    rates = A.rate_by_group(clean_survey(spark, data_dir), "country", S.TARGET_COLUMN).drop("rank")
+    rates = A.rate_by_group(shared_clean_survey(spark, data_dir), "country", S.TARGET_COLUMN).drop("rank")
     index = read_table(spark, data_dir, "country_index")
     out = L.attach_lookup(rates, "country", index, "country", ["ai_readiness_index", "gdp_per_capita_usd"])
     return out.select("country", "responses", "high_adoption_responses", "rate", "matched",
@@ -23,7 +23,7 @@ def country_adoption_with_index(spark: SparkSession, data_dir: str) -> DataFrame
 
 def industry_benchmark_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean adoption rate per survey industry against the external industry benchmark."""
-    prof = A.group_profile(clean_survey(spark, data_dir), "industry", ["ai_adoption_rate"])
+    prof = A.group_profile(shared_clean_survey(spark, data_dir), "industry", ["ai_adoption_rate"])
     prof = prof.withColumnRenamed("ai_adoption_rate", "mean_adoption_rate")
     bench = read_table(spark, data_dir, "industry_summary")
     out = L.attach_lookup(prof, "industry", bench, "industry", ["benchmark_adoption_rate"])

@@ -20,8 +20,8 @@ from qualis.operators import profiling as Q
 from qualis.operators import rules as R
 from qualis.operators.attach import attach_scalars
 from qualis.operators.sampling import sample_n
-from qualis.session import materialize
-from qualis.sources.tables import read_survey
+from qualis.session import materialize, shared_materialized
+from qualis.sources.tables import read_survey, table_path
 
 SAMPLE_SIZE = 3000
 SAMPLE_SEED = 42
@@ -37,9 +37,10 @@ def clean_survey(spark: SparkSession, data_dir: str) -> DataFrame:
     return C.clean(_raw(spark, data_dir), S.SURVEY_CLEANING)
 
 
-def _clean(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The cleaned survey written once, as input of multi-pass analyses."""
-    return materialize(clean_survey(spark, data_dir))
+def shared_clean_survey(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cleaned survey, written once per session and input version and shared by the reports."""
+    return shared_materialized(spark, "clean_survey", table_path(data_dir, "survey_responses"),
+                               lambda: clean_survey(spark, data_dir))
 
 
 # ---- raw audit -------------------------------------------------------------
@@ -147,12 +148,12 @@ def imputation_medians(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cleaning_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     raw = _raw(spark, data_dir)
-    return C.cleaning_audit(raw, C.clean(raw, S.SURVEY_CLEANING), S.SURVEY_CLEANING)
+    return C.cleaning_audit(raw, shared_clean_survey(spark, data_dir), S.SURVEY_CLEANING)
 
 
 def mean_adoption_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     raw = _raw(spark, data_dir)
-    clean = C.clean(raw, S.SURVEY_CLEANING)
+    clean = shared_clean_survey(spark, data_dir)
     r = A.means(raw, ["ai_adoption_rate"]).select(F.col("ai_adoption_rate").alias("raw_mean"))
     c = A.means(clean, ["ai_adoption_rate"]).select(F.col("ai_adoption_rate").alias("clean_mean"))
     return attach_scalars(r, c)
@@ -160,13 +161,13 @@ def mean_adoption_rate(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def raw_vs_clean_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
     raw = _raw(spark, data_dir)
-    return Q.compare_ranges(raw, C.clean(raw, S.SURVEY_CLEANING), S.COMPARED_RANGE_COLUMNS)
+    return Q.compare_ranges(raw, shared_clean_survey(spark, data_dir), S.COMPARED_RANGE_COLUMNS)
 
 
 def stage_counts_clean(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean rows per stage over the raw stage levels (emptied levels show 0), with display names."""
     raw = _raw(spark, data_dir)
-    clean = C.clean(raw, S.SURVEY_CLEANING)
+    clean = shared_clean_survey(spark, data_dir)
     levels = raw.select(S.STAGE_COLUMN)
     counts = Q.value_counts(clean, S.STAGE_COLUMN, name="stage", levels=levels)
     names = F.create_map(*[x for k, v in S.STAGE_DISPLAY_NAMES.items() for x in (F.lit(k), F.lit(v))])
@@ -177,19 +178,19 @@ def stage_counts_clean(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---- exploration on the cleaned survey -------------------------------------
 
 def describe_clean(spark: SparkSession, data_dir: str) -> DataFrame:
-    return A.describe(_clean(spark, data_dir), S.HEADLINE_MEASURES)
+    return A.describe(shared_clean_survey(spark, data_dir), S.HEADLINE_MEASURES)
 
 
 def skewness_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    return A.skewness_summary(clean_survey(spark, data_dir), S.HEADLINE_MEASURES)
+    return A.skewness_summary(shared_clean_survey(spark, data_dir), S.HEADLINE_MEASURES)
 
 
 def high_adoption_share(spark: SparkSession, data_dir: str) -> DataFrame:
-    return A.value_shares(clean_survey(spark, data_dir), S.TARGET_COLUMN)
+    return A.value_shares(shared_clean_survey(spark, data_dir), S.TARGET_COLUMN)
 
 
 def _rate(spark: SparkSession, data_dir: str, by: str, order: str) -> DataFrame:
-    return A.rate_by_group(clean_survey(spark, data_dir), by, S.TARGET_COLUMN, order)
+    return A.rate_by_group(shared_clean_survey(spark, data_dir), by, S.TARGET_COLUMN, order)
 
 
 def high_adoption_rate_by_size(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -210,7 +211,7 @@ def high_adoption_rate_by_region(spark: SparkSession, data_dir: str) -> DataFram
 
 
 def stage_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    return A.group_profile(clean_survey(spark, data_dir), S.STAGE_COLUMN, S.PROFILE_MEASURES, name="stage")
+    return A.group_profile(shared_clean_survey(spark, data_dir), S.STAGE_COLUMN, S.PROFILE_MEASURES, name="stage")
 
 
 def standardized_stage_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -218,7 +219,7 @@ def standardized_stage_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
-    return A.correlation_matrix(clean_survey(spark, data_dir), S.CORRELATION_COLUMNS)
+    return A.correlation_matrix(shared_clean_survey(spark, data_dir), S.CORRELATION_COLUMNS)
 
 
 def strongest_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -226,7 +227,7 @@ def strongest_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def size_adoption_crosstab(spark: SparkSession, data_dir: str) -> DataFrame:
-    return A.crosstab(clean_survey(spark, data_dir), "company_size", S.TARGET_COLUMN)
+    return A.crosstab(shared_clean_survey(spark, data_dir), "company_size", S.TARGET_COLUMN)
 
 
 def expected_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -242,13 +243,13 @@ def chi_square_size_adoption(spark: SparkSession, data_dir: str) -> DataFrame:
 def welch_t_test_maturity(spark: SparkSession, data_dir: str) -> DataFrame:
     from qualis.operators.inference import welch_t_test
 
-    return welch_t_test(clean_survey(spark, data_dir), "ai_maturity_score", S.TARGET_COLUMN)
+    return welch_t_test(shared_clean_survey(spark, data_dir), "ai_maturity_score", S.TARGET_COLUMN)
 
 
 # ---- outliers ----------------------------------------------------------------
 
 def iqr_fences(spark: SparkSession, data_dir: str) -> DataFrame:
-    f = O.iqr_fences(_clean(spark, data_dir), S.FIRMOGRAPHIC_COLUMNS)
+    f = O.iqr_fences(shared_clean_survey(spark, data_dir), S.FIRMOGRAPHIC_COLUMNS)
     return f.select("column_name", "q1", "q3", "iqr", "lower", "upper", "flagged")
 
 
@@ -256,7 +257,7 @@ _FLAG_NAMES = ("revenue_flag", "employees_flag", "investment_flag")
 
 
 def _flagged_clean(spark: SparkSession, data_dir: str) -> DataFrame:
-    return O.with_iqr_flags(_clean(spark, data_dir), S.FIRMOGRAPHIC_COLUMNS, _FLAG_NAMES)
+    return O.with_iqr_flags(shared_clean_survey(spark, data_dir), S.FIRMOGRAPHIC_COLUMNS, _FLAG_NAMES)
 
 
 def iqr_outlier_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -272,11 +273,11 @@ def iqr_outlier_count(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def investment_zscore_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
-    return O.zscore_outliers(_clean(spark, data_dir), "ai_investment_per_employee")
+    return O.zscore_outliers(shared_clean_survey(spark, data_dir), "ai_investment_per_employee")
 
 
 def sensitivity_capped_view(spark: SparkSession, data_dir: str) -> DataFrame:
-    return O.cap_at_fences(_clean(spark, data_dir), S.FIRMOGRAPHIC_COLUMNS)
+    return O.cap_at_fences(shared_clean_survey(spark, data_dir), S.FIRMOGRAPHIC_COLUMNS)
 
 
 def box_stats(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -286,14 +287,14 @@ def box_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def histograms_clean(spark: SparkSession, data_dir: str) -> DataFrame:
-    return V.histogram(_clean(spark, data_dir), {"ai_adoption_rate": 20, "revenue_per_employee": 30})
+    return V.histogram(shared_clean_survey(spark, data_dir), {"ai_adoption_rate": 20, "revenue_per_employee": 30})
 
 
 # ---- chart sample --------------------------------------------------------------
 
 def chart_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exactly min(3000, rows) cleaned responses, the same ones on every run."""
-    return sample_n(_clean(spark, data_dir), SAMPLE_SIZE, SAMPLE_SEED)
+    return sample_n(shared_clean_survey(spark, data_dir), SAMPLE_SIZE, SAMPLE_SEED)
 
 
 def scatter_points(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -37,3 +37,28 @@ def materialize(df: DataFrame) -> DataFrame:
     if not checkpoint_dir(df.sparkSession):
         return df
     return df.checkpoint(eager=True)
+
+
+_SHARED: dict[tuple, DataFrame] = {}
+
+
+def input_signature(spark: SparkSession, path: str) -> tuple:
+    """(bytes, files, modification time) of a file or folder, read through Hadoop's file system."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    summary = fs.getContentSummary(hpath)
+    return summary.getLength(), summary.getFileCount(), fs.getFileStatus(hpath).getModificationTime()
+
+
+def shared_materialized(spark: SparkSession, name: str, source: str, build) -> DataFrame:
+    """One written copy of ``build()`` per session, input version and name.
+
+    Several reports derive from the same expensive table (the cleaned survey);
+    the first one writes it to the checkpoint folder and the others read that
+    copy. A changed input (size, file count or modification time) builds anew.
+    """
+    key = (spark.sparkContext.applicationId, name, source, input_signature(spark, source))
+    if key not in _SHARED:
+        _SHARED[key] = materialize(build())
+    return _SHARED[key]
