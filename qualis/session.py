@@ -58,7 +58,7 @@ def shared_materialized(spark: SparkSession, name: str, source: str, build) -> D
     the first one writes it to the checkpoint folder and the others read that
     copy. A changed input (size, file count or modification time) builds anew.
     """
-    key = (spark.sparkContext.applicationId, name, source, input_signature(spark, source))
+    key = (spark.sparkContext.applicationId, id(spark), name, source, input_signature(spark, source))
     if key not in _SHARED:
         _SHARED[key] = materialize(build())
     return _SHARED[key]
