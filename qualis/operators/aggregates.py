@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from qualis.functions.columns import col_of, nan_to_null
 from qualis.operators.quantiles import long_values, quantile_summary
+from qualis.operators.ranking import rank_rows
 
 DESCRIBE_PROBS = (0.25, 0.5, 0.75)
 
@@ -104,7 +105,7 @@ def rate_by_group(df: DataFrame, by: str, flag: str, order: str = "rate_asc") ->
     ordering = {"rate_asc": [F.col("rate").asc(), F.col(by).asc()],
                 "rate_desc": [F.col("rate").desc(), F.col(by).asc()],
                 "key": [F.col(by).asc()]}[order]
-    return g.select("*", F.row_number().over(Window.orderBy(*ordering)).cast("int").alias("rank"))
+    return rank_rows(g, ordering)
 
 
 def group_profile(df: DataFrame, by: str, columns: Sequence[str], name: str | None = None) -> DataFrame:

@@ -12,6 +12,7 @@ from pyspark.sql import types as T
 from qualis.functions.columns import col_of, is_missing, nan_to_null, sql_type_name
 from qualis.operators.attach import attach_by_keys
 from qualis.operators.dedup import candidate_rows
+from qualis.operators.ranking import rank_rows
 
 
 def table_shape(df: DataFrame) -> DataFrame:
@@ -73,9 +74,8 @@ def _missing_long(df: DataFrame) -> DataFrame:
 
 def missing_counts(df: DataFrame) -> DataFrame:
     """Per column with gaps (null, or NaN in a float column): missing count and rank, most first."""
-    long = _missing_long(df).where(F.col("missing") > 0)
-    w = Window.orderBy(F.col("missing").desc(), F.col("column_name").asc())
-    return long.select("column_name", "missing", F.row_number().over(w).cast("int").alias("rank"))
+    long = _missing_long(df).where(F.col("missing") > 0).select("column_name", "missing")
+    return rank_rows(long, [F.col("missing").desc(), F.col("column_name").asc()], known_rows=len(df.columns))
 
 
 def missing_percent(df: DataFrame) -> DataFrame:
@@ -83,8 +83,7 @@ def missing_percent(df: DataFrame) -> DataFrame:
     long = _missing_long(df).where(F.col("missing") > 0)
     pct = (F.lit(100.0) * F.col("missing") / F.col("_rows")).alias("missing_percent")
     long = long.select("column_name", pct)
-    w = Window.orderBy(F.col("missing_percent").desc(), F.col("column_name").asc())
-    return long.select("column_name", "missing_percent", F.row_number().over(w).cast("int").alias("rank"))
+    return rank_rows(long, [F.col("missing_percent").desc(), F.col("column_name").asc()], known_rows=len(df.columns))
 
 
 def rows_with_missing(df: DataFrame) -> DataFrame:
@@ -164,8 +163,8 @@ def category_value_counts(df: DataFrame, columns: Sequence[str]) -> DataFrame:
 def categorical_levels(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Sorted level set (binary code-point order) of each column, with a 0-based level_index."""
     levels = _categorical_long(df, columns).distinct().withColumnRenamed("value", "level")
-    w = Window.partitionBy("column_name").orderBy(F.col("level").asc())
-    return levels.select("column_name", "level", (F.row_number().over(w) - 1).cast("int").alias("level_index"))
+    ranked = rank_rows(levels, [F.col("level").asc()], name="_r", partition_by=["column_name"])
+    return ranked.select("column_name", "level", (F.col("_r") - 1).cast("int").alias("level_index"))
 
 
 def value_counts(df: DataFrame, column: str, name: str = "value", levels: DataFrame | None = None) -> DataFrame:
@@ -180,8 +179,7 @@ def value_counts(df: DataFrame, column: str, name: str = "value", levels: DataFr
         lv = levels.select(F.col(levels.columns[0]).alias(name)).where(F.col(name).isNotNull()).distinct()
         counts = lv.join(counts, name, "left").select(name, F.coalesce("responses", F.lit(0)).cast("bigint")
                                                       .alias("responses"))
-    w = Window.orderBy(F.col("responses").desc(), F.col(name).asc())
-    return counts.select(name, "responses", F.row_number().over(w).cast("int").alias("rank"))
+    return rank_rows(counts.select(name, "responses"), [F.col("responses").desc(), F.col(name).asc()])
 
 
 def head(df: DataFrame, n: int, order_by: Sequence[str], rank_name: str = "row_rank") -> DataFrame:

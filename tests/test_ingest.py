@@ -8,7 +8,6 @@ import re
 import zipfile
 
 import pytest
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from qualis.schema import SURVEY_FIELDS

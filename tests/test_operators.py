@@ -235,3 +235,22 @@ def test_standardized_profile_unweighted(spark):
     prof = spark.createDataFrame([("a", 1.0), ("b", 3.0), ("c", None)], "g string, m double")
     got = {r.g: r.z for r in A.standardized_profile(prof, "g", ["m"]).collect()}
     assert math.isclose(got["a"], -1 / math.sqrt(2)) and math.isclose(got["b"], 1 / math.sqrt(2)) and got["c"] is None
+
+
+@pytest.mark.parametrize("single_task_rows", [0, 10**6])
+def test_rank_rows_paths_agree(spark, single_task_rows):
+    from qualis.operators.ranking import rank_rows
+
+    rng = np.random.default_rng(5)
+    pdf = pd.DataFrame({"g": rng.choice(["a", "b", "c"], 3000), "k": np.arange(3000),
+                        "v": rng.integers(0, 50, 3000)})
+    df = spark.createDataFrame(pdf).repartition(7)
+    out = rank_rows(df, [F.col("v").desc(), F.col("k").asc()], partition_by=["g"],
+                    single_task_rows=single_task_rows).toPandas()
+    exp = pdf.sort_values(["g", "v", "k"], ascending=[True, False, True])
+    exp["rank"] = exp.groupby("g").cumcount() + 1
+    merged = out.merge(exp, on=["g", "k", "v"], suffixes=("", "_exp"))
+    assert len(merged) == 3000 and (merged["rank"] == merged["rank_exp"]).all()
+    glob = rank_rows(df, [F.col("v").asc(), F.col("k").asc()], single_task_rows=single_task_rows).toPandas()
+    assert sorted(glob["rank"]) == list(range(1, 3001))
+    assert (glob.sort_values("rank")[["v", "k"]].to_numpy() == pdf.sort_values(["v", "k"])[["v", "k"]].to_numpy()).all()
