@@ -14,6 +14,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from qualis.sources import archives as Z
 from qualis.schema import SURVEY_SCHEMA
+from qualis.streaming.sources import with_trigger
 
 _REJECTED_SCHEMA = "archive_id bigint, record_number bigint, reason string, column_name string"
 
@@ -33,8 +34,7 @@ def start_archive_ingest(stream: DataFrame, output_dir: str, checkpoint: str,
             typed.unpersist()
 
     writer = stream.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint)
-    writer = writer.trigger(processingTime=processing_time) if processing_time else writer.trigger(availableNow=True)
-    return writer.start()
+    return with_trigger(writer, available_now, processing_time).start()
 
 
 def _read_batches(spark: SparkSession, path: str, schema: str) -> DataFrame:

@@ -16,6 +16,7 @@ from pyspark.sql.streaming import StreamingQuery
 from qualis import schema as S
 from qualis.functions.columns import is_missing
 from qualis.operators.rules import any_violation
+from qualis.streaming.sources import with_trigger
 
 
 def _start(result: DataFrame, output_dir: str, checkpoint: str, available_now: bool,
@@ -25,8 +26,7 @@ def _start(result: DataFrame, output_dir: str, checkpoint: str, available_now: b
 
     writer = (result.writeStream.outputMode("complete").foreachBatch(write_batch)
                     .option("checkpointLocation", checkpoint))
-    writer = writer.trigger(processingTime=processing_time) if processing_time else writer.trigger(availableNow=True)
-    return writer.start()
+    return with_trigger(writer, available_now, processing_time).start()
 
 
 def start_stage_counts(stream: DataFrame, output_dir: str, checkpoint: str, available_now: bool = True,
