@@ -81,12 +81,13 @@ def clean(raw: DataFrame, spec: CleaningSpec) -> DataFrame:
 
 def cleaning_audit(raw: DataFrame, clean_df: DataFrame, spec: CleaningSpec) -> DataFrame:
     """One row verifying the cleaning: shapes, rows removed, schema checks, repeats left."""
-    raw_rows = raw.agg(F.count(F.lit(1)).alias("raw_rows"))
-    after_rules = rows_after_rules(raw, spec).agg(F.count(F.lit(1)).alias("rows_after_rules"))
+    # Rule removal keeps exactly the rows without a violation, so one scan gives both counts.
+    raw_counts = raw.agg(F.count(F.lit(1)).alias("raw_rows"),
+                         F.count_if(~any_violation(spec.rules)).alias("rows_after_rules"))
     clean_counts = clean_df.agg(F.count(F.lit(1)).alias("clean_rows"))
     repeats = duplicate_row_count(clean_df)
     cols = clean_df.columns
-    out = attach_scalars(attach_scalars(attach_scalars(raw_rows, after_rules), clean_counts), repeats)
+    out = attach_scalars(attach_scalars(raw_counts, clean_counts), repeats)
     return out.select(
         F.col("raw_rows").cast("bigint"),
         F.lit(len(raw.columns)).cast("bigint").alias("raw_columns"),

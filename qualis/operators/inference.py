@@ -6,9 +6,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from qualis.functions.columns import col_of, nan_to_null
+from qualis.functions.columns import nan_to_null
 from qualis.functions.distributions import chi_square_upper_p, student_t_two_sided_p
 from qualis.operators.attach import attach_scalars
+from qualis.operators.transforms import split_by_flag
 
 
 def welch_t_test(df: DataFrame, value: str, flag: str, alpha: float = 0.05) -> DataFrame:
@@ -18,9 +19,7 @@ def welch_t_test(df: DataFrame, value: str, flag: str, alpha: float = 0.05) -> D
     than two values in a group, or no variance in either, t, dof and p are null
     and the null hypothesis is kept.
     """
-    x = nan_to_null(col_of(value).cast("double"))
-    f = col_of(flag)
-    g1, g2 = F.when(f, x), F.when(~f, x)
+    g1, g2 = (nan_to_null(g.cast("double")) for g in split_by_flag(value, flag))
     s = df.agg(F.count(g1).alias("n1"), F.count(g2).alias("n2"), F.avg(g1).alias("m1"), F.avg(g2).alias("m2"),
                F.var_samp(g1).alias("v1"), F.var_samp(g2).alias("v2"))
     s1 = F.col("v1") / F.col("n1")

@@ -46,3 +46,9 @@ def sort_by(df: DataFrame, column: str, ascending: bool = True, tie_breakers: Se
     """Sort on ``column`` in either direction with missing values last, then by ``tie_breakers``."""
     first = col_of(column).asc_nulls_last() if ascending else col_of(column).desc_nulls_last()
     return df.orderBy(first, *[col_of(t).asc() for t in tie_breakers])
+
+
+def split_by_flag(value: str, flag: str) -> tuple:
+    """(value where flag is true, value where flag is false) as two columns, so one scan serves both groups."""
+    f = col_of(flag)
+    return F.when(f, col_of(value)), F.when(~f, col_of(value))
