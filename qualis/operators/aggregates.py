@@ -88,8 +88,8 @@ def skewness_summary(df: DataFrame, columns: Sequence[str]) -> DataFrame:
 def value_shares(df: DataFrame, column: str) -> DataFrame:
     """Rows per value of ``column`` (nulls included as a value) and its share of all rows."""
     counts = df.groupBy(col_of(column)).agg(F.count(F.lit(1)).cast("bigint").alias("responses"))
-    return counts.select(col_of(column), "responses",
-                         (F.col("responses") / F.sum("responses").over(Window.partitionBy())).alias("share"))
+    total = df.agg(F.count(F.lit(1)).alias("n")).scalar()
+    return counts.select(col_of(column), "responses", (F.col("responses") / total).alias("share"))
 
 
 def rate_by_group(df: DataFrame, by: str, flag: str, order: str = "rate_asc") -> DataFrame:
