@@ -1,4 +1,4 @@
-"""Comparison of Spark results with reference results, order-insensitive and
+"""Comparison of Spark results with expected results, order-insensitive and
 with a tolerance for floating point."""
 
 from __future__ import annotations
