@@ -152,7 +152,7 @@ def typed_cell(cell: Column, dtype: T.DataType) -> tuple[Column, Column]:
     elif isinstance(dtype, T.DoubleType):
         value = F.when(cell.rlike(_DECIMAL), cell.try_cast("double"))
     elif isinstance(dtype, T.BooleanType):
-        value = F.when(cell.isin("True", "true"), F.lit(True)).when(cell.isin("False", "false"), F.lit(False))
+        value = F.when(cell == "True", F.lit(True)).when(cell == "False", F.lit(False))
     elif isinstance(dtype, T.TimestampType):
         value = F.when(cell.rlike(_TIMESTAMP),
                        F.try_to_timestamp(F.concat(cell, F.lit("+00:00")), F.lit("yyyy-MM-dd HH:mm:ssXXX")))

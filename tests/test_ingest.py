@@ -30,8 +30,7 @@ def _parse(text, dtype):
         ok = re.fullmatch(r"[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?", text)
         return (True, float(text)) if ok else (False, None)
     if isinstance(dtype, T.BooleanType):
-        return {"True": (True, True), "true": (True, True), "False": (True, False), "false": (True, False)}.get(
-            text, (False, None))
+        return {"True": (True, True), "False": (True, False)}.get(text, (False, None))
     try:
         return True, dt.datetime.strptime(text, "%Y-%m-%d %H:%M:%S").replace(tzinfo=dt.timezone.utc)
     except ValueError:
