@@ -254,3 +254,20 @@ def test_rank_rows_paths_agree(spark, single_task_rows):
     glob = rank_rows(df, [F.col("v").asc(), F.col("k").asc()], single_task_rows=single_task_rows).toPandas()
     assert sorted(glob["rank"]) == list(range(1, 3001))
     assert (glob.sort_values("rank")[["v", "k"]].to_numpy() == pdf.sort_values(["v", "k"])[["v", "k"]].to_numpy()).all()
+
+
+@pytest.mark.parametrize("bound", [0, 10**6])
+def test_dedup_and_attach_fallbacks(spark, bound):
+    from qualis.operators.attach import attach_by_keys
+    from qualis.operators.dedup import candidate_rows, distinct_rows
+
+    rows = [(i % 50, float(i % 7) if i % 11 else None, "x" if i % 3 else None) for i in range(600)]
+    df = spark.createDataFrame(rows, "a long, b double, c string").repartition(5)
+    want = sorted(set(rows), key=str)
+    got = sorted(map(tuple, distinct_rows(df, max_broadcast_rows=bound).collect()), key=str)
+    assert got == want
+    cand = candidate_rows(df, max_broadcast_rows=bound)
+    assert cand.count() >= len(rows) - len(set(rows))
+    stats = df.groupBy("a").count()
+    joined = attach_by_keys(df, stats, ["a"], how="left", max_broadcast_rows=bound)
+    assert joined.count() == 600 and joined.where("count is null").count() == 0
