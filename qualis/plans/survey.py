@@ -1,8 +1,8 @@
 """Survey audit, cleaning and exploration jobs.
 
-Each function reads ``survey_responses`` (and lookups where stated) from a data
-folder and returns one report as a lazy DataFrame. Jobs on the cleaned survey
-share ``clean_survey``'s plan; Spark reuses its exchanges within one job.
+Each function reads ``survey_responses`` from a data folder and returns one
+report as a lazy DataFrame. Reports on the cleaned survey read one written copy
+of it (``shared_clean_survey``), made once per session and input version.
 """
 
 from __future__ import annotations
@@ -194,7 +194,7 @@ def _rate(spark: SparkSession, data_dir: str, by: str, order: str) -> DataFrame:
 
 
 def high_adoption_rate_by_size(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Share of high-adoption responses per company size, lowest rate first (the entry job)."""
+    """Share of high-adoption responses per company size, lowest rate first (the flagship report)."""
     return _rate(spark, data_dir, "company_size", "rate_asc")
 
 
