@@ -18,7 +18,7 @@ WITH v AS (
     FROM v, m
 )
 , r AS (
-    SELECT country, count(*) AS responses, count_if(high_adoption) AS high_adoption_responses,
+    SELECT country, count(*) AS responses, count_if(high_adoption)::BIGINT AS high_adoption_responses,
            count_if(high_adoption) / count(*) AS rate
     FROM clean WHERE country IS NOT NULL GROUP BY country
 )

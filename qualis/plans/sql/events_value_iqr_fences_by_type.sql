@@ -4,5 +4,5 @@ WITH f AS (
 )
 SELECT f.event_type, any_value(f.count) AS count, any_value(q1) AS q1, any_value(q3) AS q3,
        any_value(q1 - 1.5 * (q3 - q1)) AS lower, any_value(q3 + 1.5 * (q3 - q1)) AS upper,
-       count_if(e.value < q1 - 1.5 * (q3 - q1) OR e.value > q3 + 1.5 * (q3 - q1)) AS flagged
+       count_if(e.value < q1 - 1.5 * (q3 - q1) OR e.value > q3 + 1.5 * (q3 - q1))::BIGINT AS flagged
 FROM f JOIN events e ON e.event_type = f.event_type GROUP BY f.event_type

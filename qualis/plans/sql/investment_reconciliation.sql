@@ -3,7 +3,7 @@ WITH x AS (
            ai_investment_per_employee AS rep
     FROM survey_responses
 )
-SELECT count_if(coalesce((den <> 0 AND abs(num / den - rep) > 1.0) OR (den = 0 AND num <> 0 AND rep IS NOT NULL), false)) AS mismatches,
-       count_if(coalesce(den = 0 AND num <> 0 AND rep IS NOT NULL, false)) AS zero_divisor_mismatches,
+SELECT count_if(coalesce((den <> 0 AND abs(num / den - rep) > 1.0) OR (den = 0 AND num <> 0 AND rep IS NOT NULL), false))::BIGINT AS mismatches,
+       count_if(coalesce(den = 0 AND num <> 0 AND rep IS NOT NULL, false))::BIGINT AS zero_divisor_mismatches,
        count(*) AS row_count
 FROM x

@@ -27,6 +27,6 @@ SELECT count_if(coalesce(annual_revenue_usd_millions < r[1] - 1.5 * (r[2] - r[1]
                          OR annual_revenue_usd_millions > r[2] + 1.5 * (r[2] - r[1]), false)
              OR coalesce(num_employees < e[1] - 1.5 * (e[2] - e[1]) OR num_employees > e[2] + 1.5 * (e[2] - e[1]), false)
              OR coalesce(ai_investment_per_employee < i[1] - 1.5 * (i[2] - i[1])
-                         OR ai_investment_per_employee > i[2] + 1.5 * (i[2] - i[1]), false)) AS flagged_rows,
+                         OR ai_investment_per_employee > i[2] + 1.5 * (i[2] - i[1]), false))::BIGINT AS flagged_rows,
        count(*) AS clean_rows
 FROM clean, f
