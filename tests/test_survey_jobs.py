@@ -185,3 +185,16 @@ def test_standardized_profile(spark, clean_pd):
     zz = (prof - prof.mean()) / prof.std()
     for r in z[z.measure.isin(zz.columns)].itertuples():
         assert math.isclose(r.z, zz.loc[r.stage, r.measure], rel_tol=1e-9, abs_tol=1e-12)
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_events_histogram_matches_numpy(spark, folder):
+    import os
+
+    from qualis.plans import shared
+
+    d = os.path.join(os.path.dirname(D), folder)
+    got = spark_result(shared.events_value_histogram(spark, d)).sort_values("bin")
+    values = pd.read_parquet(f"{d}/events.parquet")["value"].dropna()
+    assert got.rows.tolist() == _np_hist(values, 30)
+    assert got.bin.tolist() == list(range(30)) and got.bin_end.iloc[-1] == values.max()
