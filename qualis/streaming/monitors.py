@@ -16,26 +16,31 @@ from pyspark.sql.streaming import StreamingQuery
 from qualis import schema as S
 from qualis.functions.columns import is_missing
 from qualis.operators.rules import any_violation
-from qualis.streaming.sources import with_trigger
+from qualis.streaming.sources import start_with_state_partitions, with_trigger
 
 
 def _start(result: DataFrame, output_dir: str, checkpoint: str, available_now: bool,
-           processing_time: str | None) -> StreamingQuery:
+           processing_time: str | None, state_partitions: int | None) -> StreamingQuery:
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(output_dir)
 
     writer = (result.writeStream.outputMode("complete").foreachBatch(write_batch)
                     .option("checkpointLocation", checkpoint))
-    return with_trigger(writer, available_now, processing_time).start()
+    return start_with_state_partitions(with_trigger(writer, available_now, processing_time), result.sparkSession,
+                                       state_partitions)
 
 
 def start_stage_counts(stream: DataFrame, output_dir: str, checkpoint: str, available_now: bool = True,
-                       processing_time: str | None = None) -> StreamingQuery:
-    """Running responses per (quarter, stage), null quarter or stage excluded."""
+                       processing_time: str | None = None, state_partitions: int | None = None) -> StreamingQuery:
+    """Running responses per (quarter, stage), null quarter or stage excluded.
+
+    ``state_partitions`` sets the width of the aggregation state when the
+    query first starts (the session's shuffle partitions otherwise).
+    """
     counts = (stream.where(F.col("quarter").isNotNull() & F.col(S.STAGE_COLUMN).isNotNull())
                     .groupBy(F.col("quarter"), F.col(S.STAGE_COLUMN).alias("stage"))
                     .agg(F.count(F.lit(1)).cast("bigint").alias("responses")))
-    return _start(counts, output_dir, checkpoint, available_now, processing_time)
+    return _start(counts, output_dir, checkpoint, available_now, processing_time, state_partitions)
 
 
 def row_fingerprint(df: DataFrame) -> Column:
@@ -54,7 +59,8 @@ def row_fingerprint(df: DataFrame) -> Column:
 
 
 def start_quality_monitor(stream: DataFrame, output_dir: str, checkpoint: str, available_now: bool = True,
-                          processing_time: str | None = None) -> list[StreamingQuery]:
+                          processing_time: str | None = None,
+                          state_partitions: int | None = None) -> list[StreamingQuery]:
     """Two queries: per-quarter volume, rule violations and gaps; and distinct rows per quarter."""
     stage_missing = is_missing(F.col(S.STAGE_COLUMN), T.StringType())
     maturity_missing = is_missing(F.col("ai_maturity_score"), T.DoubleType())
@@ -66,8 +72,10 @@ def start_quality_monitor(stream: DataFrame, output_dir: str, checkpoint: str, a
     distinct = (stream.select("quarter", row_fingerprint(stream).alias("fp"))
                       .dropDuplicates(["quarter", "fp"])
                       .groupBy("quarter").agg(F.count(F.lit(1)).cast("bigint").alias("distinct_rows")))
-    return [_start(counts, f"{output_dir}/counts", f"{checkpoint}/counts", available_now, processing_time),
-            _start(distinct, f"{output_dir}/distinct", f"{checkpoint}/distinct", available_now, processing_time)]
+    return [_start(counts, f"{output_dir}/counts", f"{checkpoint}/counts", available_now, processing_time,
+                   state_partitions),
+            _start(distinct, f"{output_dir}/distinct", f"{checkpoint}/distinct", available_now, processing_time,
+                   state_partitions)]
 
 
 def read_stage_counts(spark: SparkSession, output_dir: str) -> DataFrame:
