@@ -33,3 +33,21 @@ def test_categorical_metadata_and_strict_mapping(spark):
     assert {r.s: r.m for r in mapped.collect()} == {"a": "A", "b": None}
     with pytest.raises(Exception):
         map_values(df, "m", "s", {"a": "A"}, strict=True).collect()
+
+
+def test_csv_with_given_schema_nulls_bad_cells(spark, scratch_dir):
+    # Made-up rows: a junk number and a lowercase boolean are not of their column's type.
+    path = os.path.join(scratch_dir, "typed.csv")
+    with open(path, "w", encoding="utf-8", newline="") as fh:
+        fh.write("n,x,b\n1,2.5,True\n12 000,abc,true\n")
+    df = read_csv(spark, path, [("n", T.LongType()), ("x", T.DoubleType()), ("b", T.BooleanType())])
+    assert [tuple(r) for r in df.collect()] == [(1, 2.5, True), (None, None, None)]
+
+
+def test_sort_by_missing_last_and_drop_missing(spark):
+    from qualis.operators.transforms import drop_missing, sort_by
+
+    df = spark.createDataFrame([(1, 2.0), (2, None), (3, float("nan")), (4, 1.0)], "k long, v double")
+    assert [r.k for r in sort_by(df, "v", ascending=False, tie_breakers=["k"]).collect()][-1] == 2
+    assert [r.k for r in sort_by(df.where("k <> 3"), "v").collect()] == [4, 1, 2]
+    assert sorted(r.k for r in drop_missing(df, "v").collect()) == [1, 4]
