@@ -11,10 +11,10 @@ one buffer, so a hot group (a third of all rows) would land in a single task.
    bracket the exact order statistics.
 2. One aggregation folds, per group and target, the values below the bracket
    into one counted row and reduces the values inside it to (value, copies)
-   pairs. Equal values collapse,
-   so the bracket holds at most about 6 n / accuracy distinct values however
-   the data is skewed. Groups under 4 * accuracy values use [min, max] as the
-   bracket, which the same bound covers.
+   pairs. Equal values collapse, so the bracket holds at most about
+   6 n / accuracy distinct values however the data is skewed. Groups under
+   4 * accuracy values use [min, max] as the bracket, which bounds it by
+   4 * accuracy distinct values.
 3. A running sum over the sorted distinct bracket values locates the two
    order statistics around each target position and interpolates.
 
@@ -74,8 +74,6 @@ def quantile_summary(df: DataFrame, keys: Sequence[str], value: str, probs: Sequ
             F.percentile(F.col("_v"), F.array(*[F.lit(p) for p in probs])).alias("_q"),
             *extra_aggs)
         extras = [c for c in stats.columns if c not in set(keys) | {"n", "_q"}]
-        if not keys:
-            stats = stats.select("n", "_q", *extras)
         return stats.select(*keys, "n", *[F.col("_q")[i].alias(f"q{i}") for i in range(k)], *extras)
 
     lo_p = [p - d for p in probs]
