@@ -43,7 +43,7 @@ def describe(df: DataFrame, columns: Sequence[str], keys: Sequence[str] = (),
     if with_skewness:
         extras.append(adjusted_skewness(F.col("_v")).alias("skewness"))
     summary = quantile_summary(long, group, "value", DESCRIBE_PROBS, extra_aggs=extras,
-                               max_groups=None if keys else len(columns))
+                               few_groups=not keys)
     # Every (group, column) appears, with count 0 and null statistics when it has no values.
     names = F.explode(F.array(*[F.lit(c) for c in columns])).alias("column_name")
     if keys:

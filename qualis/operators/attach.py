@@ -3,7 +3,7 @@
 Statistics are computed by aggregation and reach the rows without a trip
 through the driver: a single-row result becomes a scalar subquery (one small
 job, its value inlined into the row plan), and per-group results are joined on
-the group keys, broadcast only after their row count has been checked.
+the group keys.
 """
 
 from __future__ import annotations
@@ -13,11 +13,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Above this many rows a per-group statistics table is joined by shuffle
-# instead of being broadcast to every task.
-MAX_BROADCAST_ROWS = 2_000_000
-
-
 def scalar_struct(one_row: DataFrame):
     """A struct column holding the single row of ``one_row`` (a scalar subquery)."""
     return one_row.select(F.struct(*[F.col(f"`{c}`") for c in one_row.columns]).alias("s")).scalar()
@@ -30,18 +25,15 @@ def attach_scalars(df: DataFrame, one_row: DataFrame, prefix: str = "") -> DataF
 
 
 def attach_by_keys(df: DataFrame, stats: DataFrame, keys: Sequence[str], how: str = "left",
-                   max_broadcast_rows: int = MAX_BROADCAST_ROWS, known_rows: int | None = None) -> DataFrame:
+                   few: bool = False) -> DataFrame:
     """Join per-group ``stats`` onto ``df`` by ``keys``.
 
     With no keys, ``stats`` must hold one row and is attached as a scalar
-    subquery. Otherwise the statistics side is counted first and broadcast only
-    when it holds at most ``max_broadcast_rows`` rows; beyond that the join
-    shuffles both sides and adaptive execution splits skewed keys.
-    ``known_rows`` is an upper bound on the statistics rows fixed by the call
-    (such as the number of columns summarised), which makes the count unneeded.
+    subquery. Otherwise Spark picks the join from the measured size of the
+    statistics, and splits skewed keys when both sides are shuffled. ``few``
+    says that the call itself fixes the number of statistics rows (such as one
+    per summarised column): they are then always broadcast.
     """
     if not keys:
         return attach_scalars(df, stats)
-    n = known_rows if known_rows is not None else stats.count()
-    side = F.broadcast(stats) if n <= max_broadcast_rows else stats
-    return df.join(side, list(keys), how)
+    return df.join(F.broadcast(stats) if few else stats, list(keys), how)

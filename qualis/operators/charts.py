@@ -91,7 +91,7 @@ def box_stats(df: DataFrame, columns: Sequence[str], k: float = 1.5) -> DataFram
     """Per column: q1, median, q3, whiskers (most extreme values inside the fences, never
     inside the box) and the count of fliers beyond the whiskers."""
     long = long_values(df, columns)
-    summ = quantile_summary(long, ["column_name"], "value", [0.25, 0.5, 0.75], max_groups=len(columns))
+    summ = quantile_summary(long, ["column_name"], "value", [0.25, 0.5, 0.75], few_groups=True)
     iqr = F.col("q2") - F.col("q0")
     bounds = summ.select("column_name", F.col("q0").alias("q1"), F.col("q1").alias("median"),
                          F.col("q2").alias("q3"), (F.col("q0") - F.lit(k) * iqr).alias("_lower"),

@@ -37,7 +37,7 @@ def column_medians(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     Rows: column_name, median_value (null if the column has no values), filled.
     """
     long = long_values(df, columns)
-    summary = quantile_summary(long, ["column_name"], "value", [0.5], max_groups=len(columns))
+    summary = quantile_summary(long, ["column_name"], "value", [0.5], few_groups=True)
     gaps = df.agg(*[F.count_if(is_missing(col_of(c), df.schema[c].dataType)).alias(c) for c in columns])
     gaps_long = gaps.select(F.inline(F.array(*[
         F.struct(F.lit(c).alias("column_name"), F.col(f"`{c}`").cast("bigint").alias("filled")) for c in columns])))
@@ -51,7 +51,7 @@ def impute_median(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     The medians are one small aggregate, attached to the rows as a scalar
     subquery; an all-null column stays null.
     """
-    summary = quantile_summary(long_values(df, columns), ["column_name"], "value", [0.5], max_groups=len(columns))
+    summary = quantile_summary(long_values(df, columns), ["column_name"], "value", [0.5], few_groups=True)
     one_row = summary.agg(*[F.max(F.when(F.col("column_name") == c, F.col("q0"))).alias(c) for c in columns])
     s = scalar_struct(one_row)
     filled = {c: F.coalesce(nan_to_null(col_of(c), df.schema[c].dataType), s.getField(c)) for c in columns}

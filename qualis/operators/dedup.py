@@ -4,8 +4,6 @@ Every row gets a 64-bit hash of all its columns. A row whose hash occurs once
 is certainly distinct, so only rows sharing a hash with another row (a small
 set in practice: the repeats plus rare collisions) are compared on their full
 content. The first pass shuffles 8 bytes per row instead of the row itself.
-The set of repeated hashes is counted before it is broadcast; beyond the
-broadcast bound the plain full-row grouping is used.
 """
 
 from __future__ import annotations
@@ -17,7 +15,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from qualis.functions.columns import col_of
-from qualis.operators.attach import MAX_BROADCAST_ROWS
 
 _H = "_row_hash"
 
@@ -33,30 +30,8 @@ def row_hash(df: DataFrame, columns: Sequence[str] | None = None) -> Column:
     return F.xxhash64(*parts)
 
 
-def _split(df: DataFrame, max_broadcast_rows: int):
-    """(hashed rows, repeated hashes) or None when the repeated set is too large to broadcast."""
+def candidate_rows(df: DataFrame) -> DataFrame:
+    """Rows that may have an exact repeat (all repeats included)."""
     hashed = df.select("*", row_hash(df).alias(_H))
     repeated = hashed.groupBy(_H).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 1).select(_H)
-    if repeated.count() > max_broadcast_rows:
-        return None
-    return hashed, F.broadcast(repeated)
-
-
-def candidate_rows(df: DataFrame, max_broadcast_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """Rows that may have an exact repeat (all repeats included); ``df`` itself beyond the bound."""
-    split = _split(df, max_broadcast_rows)
-    if split is None:
-        return df
-    hashed, repeated = split
     return hashed.join(repeated, _H, "left_semi").drop(_H)
-
-
-def distinct_rows(df: DataFrame, max_broadcast_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """One copy of each distinct row (nulls equal), shuffling full rows only for possible repeats."""
-    split = _split(df, max_broadcast_rows)
-    if split is None:
-        return df.dropDuplicates()
-    hashed, repeated = split
-    single = hashed.join(repeated, _H, "left_anti").drop(_H)
-    multi = hashed.join(repeated, _H, "left_semi").drop(_H).dropDuplicates()
-    return single.unionByName(multi)

@@ -12,7 +12,7 @@ from pyspark.sql import types as T
 from qualis.functions.columns import col_of, is_missing, nan_to_null, sql_type_name
 from qualis.operators.attach import attach_by_keys
 from qualis.operators.dedup import candidate_rows
-from qualis.operators.ranking import rank_rows
+from qualis.operators.ranking import rank_few, rank_rows
 
 
 def table_shape(df: DataFrame) -> DataFrame:
@@ -75,7 +75,7 @@ def _missing_long(df: DataFrame) -> DataFrame:
 def missing_counts(df: DataFrame) -> DataFrame:
     """Per column with gaps (null, or NaN in a float column): missing count and rank, most first."""
     long = _missing_long(df).where(F.col("missing") > 0).select("column_name", "missing")
-    return rank_rows(long, [F.col("missing").desc(), F.col("column_name").asc()], known_rows=len(df.columns))
+    return rank_few(long, [F.col("missing").desc(), F.col("column_name").asc()])
 
 
 def missing_percent(df: DataFrame) -> DataFrame:
@@ -83,7 +83,7 @@ def missing_percent(df: DataFrame) -> DataFrame:
     long = _missing_long(df).where(F.col("missing") > 0)
     pct = (F.lit(100.0) * F.col("missing") / F.col("_rows")).alias("missing_percent")
     long = long.select("column_name", pct)
-    return rank_rows(long, [F.col("missing_percent").desc(), F.col("column_name").asc()], known_rows=len(df.columns))
+    return rank_few(long, [F.col("missing_percent").desc(), F.col("column_name").asc()])
 
 
 def rows_with_missing(df: DataFrame) -> DataFrame:
@@ -115,8 +115,7 @@ def duplicate_keys(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Each repeated key with its copies and the number of distinct full rows among them.
 
     Copies come from grouping on the key alone; only rows of repeated keys are
-    then grouped on their full content to count versions. The repeated-key set
-    is counted before it is broadcast.
+    then grouped on their full content to count versions.
     """
     key_cols = [col_of(k) for k in keys]
     copies = (df.groupBy(*key_cols).agg(F.count(F.lit(1)).cast("bigint").alias("copies"))
@@ -156,7 +155,7 @@ def category_value_counts(df: DataFrame, columns: Sequence[str]) -> DataFrame:
         F.count(F.lit(1)).cast("bigint").alias("responses"))
     # Column totals: one row per requested column, joined back by name.
     totals = counts.groupBy("column_name").agg(F.sum("responses").alias("_total"))
-    joined = attach_by_keys(counts, totals, ["column_name"], how="inner", known_rows=len(columns))
+    joined = attach_by_keys(counts, totals, ["column_name"], how="inner", few=True)
     return joined.select("column_name", "value", "responses", (F.col("responses") / F.col("_total")).alias("share"))
 
 

@@ -5,25 +5,19 @@ one buffer, so a hot group (a third of all rows) would land in a single task.
 ``quantile_summary`` computes the same exact, linearly interpolated quantiles
 (position p * (n - 1), as pandas and NumPy do) in three bounded steps:
 
-1. One aggregation per group: count, min, max and a mergeable
-   ``percentile_approx`` sketch at p - d and p + d (d = 3 / accuracy). The
-   sketch's rank error is at most n / accuracy, so the two sketch values
-   bracket the exact order statistics.
+1. One aggregation per group: count and a mergeable ``percentile_approx``
+   sketch at p - d and p + d (d = 3 / accuracy). The sketch's rank error is at
+   most n / accuracy, so the two sketch values bracket the wanted ranks.
 2. One aggregation folds, per group and target, the values below the bracket
-   into one counted row and reduces the values inside it to (value, copies)
-   pairs. Equal values collapse, so the bracket holds at most about
-   6 n / accuracy distinct values however the data is skewed. Groups under
-   4 * accuracy values use [min, max] as the bracket, which bounds it by
-   4 * accuracy distinct values.
-3. A running sum over the sorted distinct bracket values locates the two
-   order statistics around each target position and interpolates.
+   into one counted row that keeps their maximum, the values above it into one
+   that keeps their minimum, and the values inside it into (value, copies)
+   pairs. Equal values collapse, so at most about 6 n / accuracy rows remain
+   per target however the data is skewed.
+3. A running sum over those rows locates the two order statistics around each
+   target position and interpolates.
 
 A bracket that misses its target (which the sketch guarantee rules out) raises
 an error rather than returning a wrong value.
-
-The largest group size is measured first (one small aggregation); when every
-group holds at most ``DIRECT_LIMIT`` values, Spark's exact ``percentile`` is
-used directly, as its per-group buffer is then bounded too.
 """
 
 from __future__ import annotations
@@ -37,10 +31,7 @@ from qualis.operators.attach import attach_by_keys
 
 DEFAULT_ACCURACY = 10_000
 APPROX_ACCURACY = 10_000
-# Groups with at most this many values are ranked by Spark's exact percentile
-# aggregate, whose buffer holds a group's values; larger groups take the
-# bracketed path.
-DIRECT_LIMIT = 1_000_000
+_BELOW, _INSIDE, _ABOVE = 0, 1, 2
 
 
 def _values(df: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
@@ -50,94 +41,58 @@ def _values(df: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
 
 
 def quantile_summary(df: DataFrame, keys: Sequence[str], value: str, probs: Sequence[float],
-                     accuracy: int = DEFAULT_ACCURACY,
-                     extra_aggs: Sequence[Column] = (), max_groups: int | None = None,
-                     direct_limit: int = DIRECT_LIMIT) -> DataFrame:
+                     accuracy: int = DEFAULT_ACCURACY, extra_aggs: Sequence[Column] = (),
+                     few_groups: bool = False) -> DataFrame:
     """Exact quantiles of ``value`` per group of ``keys``.
 
     Returns one row per group (one row in total without keys) with ``n`` (the
     count of non-null, non-NaN values), ``q0..q{k-1}`` aligned with ``probs``
     (null when n = 0) and any ``extra_aggs`` computed in the same first pass.
-    ``max_groups`` is a bound on the number of groups known from the call; the
-    bracket table is otherwise counted before it is broadcast.
+    ``few_groups`` says that the call itself fixes the number of groups.
     """
     keys = list(keys)
     probs = [float(p) for p in probs]
-    k = len(probs)
-    d = 3.0 / accuracy
+    k, d = len(probs), 3.0 / accuracy
     vals = _values(df, keys, value)
+    sketch_at = [max(p - d, 0.0) for p in probs] + [min(p + d, 1.0) for p in probs]
+    stats = vals.groupBy(*keys).agg(F.count("_v").alias("n"),
+                                    F.percentile_approx("_v", sketch_at, accuracy).alias("_sketch"), *extra_aggs)
+    joined = attach_by_keys(vals, stats.where("n > 0").select(*keys, "n", "_sketch"), keys, how="inner", few=few_groups)
 
-    largest = vals.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n")).agg(F.max("_n")).first()[0]
-    if largest is None or largest <= direct_limit:
-        stats = vals.groupBy(*keys).agg(
-            F.count("_v").alias("n"),
-            F.percentile(F.col("_v"), F.array(*[F.lit(p) for p in probs])).alias("_q"),
-            *extra_aggs)
-        extras = [c for c in stats.columns if c not in set(keys) | {"n", "_q"}]
-        return stats.select(*keys, "n", *[F.col("_q")[i].alias(f"q{i}") for i in range(k)], *extras)
-
-    lo_p = [p - d for p in probs]
-    hi_p = [p + d for p in probs]
-    sketch_p = [min(max(x, 0.0), 1.0) for x in lo_p + hi_p]
-    stats = vals.groupBy(*keys).agg(
-        F.count("_v").alias("n"),
-        F.min("_v").alias("_min"),
-        F.max("_v").alias("_max"),
-        F.percentile_approx("_v", sketch_p, accuracy).alias("_qa"),
-        *extra_aggs,
-    )
-    # Small groups (under 4 * accuracy values) take the whole range as bracket,
-    # which bounds it by 4 * accuracy distinct values.
-    small = F.col("n") < F.lit(4 * accuracy)
-    lo = [F.col("_min") if lo_p[i] <= 0.0 else F.when(small, F.col("_min")).otherwise(F.col("_qa")[i])
-          for i in range(k)]
-    hi = [F.col("_max") if hi_p[i] >= 1.0 else F.when(small, F.col("_max")).otherwise(F.col("_qa")[k + i])
-          for i in range(k)]
-    brackets = stats.where(F.col("n") > 0).select(*keys, "n", F.array(*lo).alias("_lo"), F.array(*hi).alias("_hi"))
-
-    joined = attach_by_keys(vals, brackets, keys, how="inner", known_rows=max_groups)
-    # Each value meets each target once: values below the bracket fold into one
-    # counted "below" row, values inside keep their own (value, copies) row,
-    # values above are dropped.
     def place(i: int) -> Column:
-        v, lo_i, hi_i = F.col("_v"), F.col("_lo")[i], F.col("_hi")[i]
-        return (F.when(v < lo_i, F.struct(F.lit(i).alias("_i"), F.lit(0).alias("_in"), F.lit(None).cast("double").alias("_x")))
-                 .when(v <= hi_i, F.struct(F.lit(i).alias("_i"), F.lit(1).alias("_in"), v.alias("_x"))))
-    placed = joined.select(*keys, "n", F.inline(F.array_compact(F.array(*[place(i) for i in range(k)]))))
-    cells = placed.groupBy(*keys, "_i", "_in", "_x").agg(F.count(F.lit(1)).alias("_c"), F.first("n").alias("n"))
-    w = (Window.partitionBy(*keys, "_i").orderBy(F.col("_in").asc(), F.col("_x").asc())
-               .rowsBetween(Window.unboundedPreceding, 0))
-    ranked = cells.select("*", F.sum("_c").over(w).alias("_end"))
-    ranked = ranked.select("*", (F.col("_end") - F.col("_c")).alias("_start"))
-    pos = F.element_at(F.array(*[F.lit(p) for p in probs]), F.col("_i") + 1) * (F.col("n") - 1)
-    ranked = ranked.select("*", pos.alias("_pos")).select("*", F.floor("_pos").alias("_f"), F.ceil("_pos").alias("_cl"))
-    inside = F.col("_in") == 1
-    picked = ranked.groupBy(*keys, "_i").agg(
-        F.first("_pos").alias("_pos"),
-        F.first("_f").alias("_f"),
-        F.max(F.when(inside & (F.col("_start") <= F.col("_f")) & (F.col("_f") < F.col("_end")), F.col("_x"))).alias("_vf"),
-        F.max(F.when(inside & (F.col("_start") <= F.col("_cl")) & (F.col("_cl") < F.col("_end")), F.col("_x"))).alias("_vc"),
-    )
-    checked = F.when(F.col("_vf").isNull() | F.col("_vc").isNull(),
-                     F.raise_error(F.lit("quantile bracket missed its target rank"))) \
-               .otherwise(F.col("_vf") + (F.col("_pos") - F.col("_f")) * (F.col("_vc") - F.col("_vf")))
+        v = F.col("_v")
+        zone = (F.when(v < F.col("_sketch")[i], _BELOW).when(v > F.col("_sketch")[k + i], _ABOVE).otherwise(_INSIDE))
+        return F.struct(F.lit(i).alias("_i"), zone.alias("_zone"), F.when(zone == _INSIDE, v).alias("_x"))
+
+    placed = joined.select(*keys, "n", "_v", F.inline(F.array(*[place(i) for i in range(k)])))
+    cells = placed.groupBy(*keys, "_i", "_zone", "_x").agg(
+        F.count(F.lit(1)).alias("_c"), F.min("_v").alias("_least"), F.max("_v").alias("_most"), F.first("n").alias("n"))
+    w = (Window.partitionBy(*keys, "_i").orderBy("_zone", "_x").rowsBetween(Window.unboundedPreceding, 0))
+    position = F.element_at(F.array(*[F.lit(p) for p in probs]), F.col("_i") + 1) * (F.col("n") - 1)
+    ranked = (cells.select("*", F.sum("_c").over(w).alias("_end"), position.alias("_pos"))
+                   .select("*", (F.col("_end") - F.col("_c")).alias("_start")))
+
+    def value_at(rank: Column) -> Column:
+        """The value of the given 0-based rank, from the row that covers it."""
+        known = (F.when(F.col("_zone") == _INSIDE, F.col("_x"))
+                  .when((F.col("_zone") == _BELOW) & (rank == F.col("_end") - 1), F.col("_most"))
+                  .when((F.col("_zone") == _ABOVE) & (rank == F.col("_start")), F.col("_least")))
+        return F.max(F.when((F.col("_start") <= rank) & (rank < F.col("_end")), known))
+
+    picked = ranked.groupBy(*keys, "_i").agg(F.first("_pos").alias("_pos"), value_at(F.floor("_pos")).alias("_lo"),
+                                             value_at(F.ceil("_pos")).alias("_hi"))
+    exact = F.when(F.col("_lo").isNull() | F.col("_hi").isNull(),
+                   F.raise_error(F.lit("quantile bracket missed its target rank"))) \
+             .otherwise(F.col("_lo") + (F.col("_pos") - F.floor("_pos")) * (F.col("_hi") - F.col("_lo")))
     wide = picked.groupBy(*keys).agg(*[
-        F.max(F.when(F.col("_i") == i, checked)).cast("double").alias(f"q{i}") for i in range(k)])
+        F.max(F.when(F.col("_i") == i, exact)).cast("double").alias(f"q{i}") for i in range(k)])
 
-    base = stats.select(*[F.col(c) for c in stats.columns if not c.startswith("_")])
-    if keys:
-        result = base.join(wide, keys, "left")
-    else:
-        result = attach_by_keys(base, _one_row(wide, k), [])
+    base = stats.drop("_sketch")
+    result = base.join(wide, keys, "left") if keys else attach_by_keys(base, wide, [])
     return result.select(*keys, "n", *[F.col(f"q{i}") for i in range(k)],
                          *[c for c in base.columns if c not in set(keys) | {"n"}])
 
 
-def _one_row(wide: DataFrame, k: int) -> DataFrame:
-    """The single result row of a global quantile (nulls when there were no values)."""
-    return wide.agg(*[F.max(f"q{i}").alias(f"q{i}") for i in range(k)])
-
-
 def approx_quantile_summary(df: DataFrame, keys: Sequence[str], value: str, probs: Sequence[float],
                             accuracy: int = APPROX_ACCURACY,
                             extra_aggs: Sequence[Column] = ()) -> DataFrame:

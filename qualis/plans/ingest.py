@@ -11,7 +11,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from qualis.session import materialize
+from qualis.session import write_once
 from qualis.sources import archives as Z
 from qualis.sources.catalog import read_table, write_table
 from qualis.sources.tables import read_table as read_parquet
@@ -33,7 +33,7 @@ def ingest_archives(archives: DataFrame, targets: IngestTargets = DEFAULT_TARGET
     The unpacked records are written once to the checkpoint folder, so the
     archive bytes are decompressed and parsed a single time for all outputs.
     """
-    unpacked = materialize(Z.unpack_archives(archives))
+    unpacked = write_once(Z.unpack_archives(archives))
     typed = Z.type_records(unpacked)
     write_table(Z.accepted_records(typed), targets.responses)
     write_table(Z.rejected_records(typed), targets.quarantine)

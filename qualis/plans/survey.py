@@ -20,7 +20,7 @@ from qualis.operators import profiling as Q
 from qualis.operators import rules as R
 from qualis.operators.attach import attach_scalars
 from qualis.operators.sampling import sample_n
-from qualis.session import materialize, shared_materialized
+from qualis.session import shared_result, write_once
 from qualis.sources.tables import read_survey, table_path
 
 SAMPLE_SIZE = 3000
@@ -39,7 +39,7 @@ def clean_survey(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def shared_clean_survey(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cleaned survey, written once per session and input version and shared by the reports."""
-    return shared_materialized(spark, "clean_survey", table_path(data_dir, "survey_responses"),
+    return shared_result(spark, "clean_survey", table_path(data_dir, "survey_responses"),
                                lambda: clean_survey(spark, data_dir))
 
 
@@ -281,7 +281,7 @@ def sensitivity_capped_view(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def box_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    capped = materialize(sensitivity_capped_view(spark, data_dir))
+    capped = write_once(sensitivity_capped_view(spark, data_dir))
     series = ["ai_investment_per_employee"] + [c + "_capped" for c in S.FIRMOGRAPHIC_COLUMNS]
     return V.box_stats(capped, series)
 
@@ -320,4 +320,4 @@ def pair_grid_points(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def pair_grid_histograms(spark: SparkSession, data_dir: str) -> DataFrame:
     # The histogram reads its input twice (extent, then bins): write the small sample once.
-    return V.histogram(materialize(chart_sample(spark, data_dir)), {c: 20 for c in S.PAIR_GRID_COLUMNS})
+    return V.histogram(write_once(chart_sample(spark, data_dir)), {c: 20 for c in S.PAIR_GRID_COLUMNS})

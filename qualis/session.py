@@ -1,42 +1,33 @@
-"""Session-level helpers: the shared checkpoint folder and lineage cuts."""
+"""Session-level helpers: the folder all executors share, and tables written there once."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import uuid
 
+from pyspark.sql import DataFrame, SparkSession
 
-def checkpoint_dir(spark: SparkSession) -> str | None:
-    """The shared checkpoint folder the session names (``spark.checkpoint.dir``), if any."""
-    sc = spark.sparkContext
-    current = sc.getCheckpointDir()
-    if current:
-        return current
-    configured = spark.conf.get("spark.checkpoint.dir", None)
-    if configured:
-        sc.setCheckpointDir(configured)
-        return sc.getCheckpointDir()
-    return None
 
+def shared_folder(spark: SparkSession) -> str:
+    """Folder for intermediate tables on storage that the whole cluster shares.
 
-def require_checkpoint_dir(spark: SparkSession) -> str:
-    d = checkpoint_dir(spark)
-    if not d:
-        raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
-    return d
+    The session's ``spark.checkpoint.dir`` (or the checkpoint folder set on its
+    context) if there is one, else a folder inside the SQL warehouse, which a
+    cluster shares as well.
+    """
+    folder = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    return (folder or spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_intermediate").rstrip("/")
 
 
-def materialize(df: DataFrame) -> DataFrame:
-    """Write ``df`` once to the checkpoint folder and continue from the written copy.
+def write_once(df: DataFrame, name: str = "table") -> DataFrame:
+    """Write ``df`` to a new folder in the shared folder and return the written copy.
 
-    Multi-pass statistics read an expensive input (the cleaned survey: a median
-    pass and a full deduplication shuffle) several times; reading the written
-    copy instead keeps plans small and survives executor loss without
-    recomputing the lineage. Without a configured checkpoint folder the lazy
-    plan is returned unchanged.
+    Used where several passes read one expensive result: it is computed once,
+    later plans start at the files (so a lost executor costs no recomputation),
+    and each pass reads only the columns it needs.
     """
-    if not checkpoint_dir(df.sparkSession):
-        return df
-    return df.checkpoint(eager=True)
+    path = f"{shared_folder(df.sparkSession)}/{name}-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 _SHARED: dict[tuple, DataFrame] = {}
@@ -51,14 +42,14 @@ def input_signature(spark: SparkSession, path: str) -> tuple:
     return summary.getLength(), summary.getFileCount(), fs.getFileStatus(hpath).getModificationTime()
 
 
-def shared_materialized(spark: SparkSession, name: str, source: str, build) -> DataFrame:
+def shared_result(spark: SparkSession, name: str, source: str, build) -> DataFrame:
     """One written copy of ``build()`` per session, input version and name.
 
     Several reports derive from the same expensive table (the cleaned survey);
-    the first one writes it to the checkpoint folder and the others read that
-    copy. A changed input (size, file count or modification time) builds anew.
+    the first one writes it and the others read that copy. A changed input
+    (size, file count or modification time) builds anew.
     """
     key = (spark.sparkContext.applicationId, id(spark), name, source, input_signature(spark, source))
     if key not in _SHARED:
-        _SHARED[key] = materialize(build())
+        _SHARED[key] = write_once(build(), name)
     return _SHARED[key]

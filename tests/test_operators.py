@@ -1,6 +1,7 @@
 """Operator behaviour on small frames built here, including nulls and edge values."""
 
 import math
+from collections import Counter
 
 import numpy as np
 import pandas as pd
@@ -79,17 +80,16 @@ def test_duplicates_treat_null_as_equal(spark):
     assert one(Q.duplicate_row_count(df.where("false"))).duplicate_rows == 0
 
 
-@pytest.mark.parametrize("direct_limit", [0, 10**6])
-def test_quartiles_interpolate(spark, direct_limit):
+def test_quartiles_interpolate(spark):
     df = spark.createDataFrame([(float(v),) for v in [1, 2, 3, 4]], "v double")
-    r = one(quantile_summary(df, [], "v", [0.25, 0.5, 0.75], direct_limit=direct_limit))
+    r = one(quantile_summary(df, [], "v", [0.25, 0.5, 0.75]))
     assert (r.q0, r.q1, r.q2) == (1.75, 2.5, 3.25)
-    empty = one(quantile_summary(df.where("v > 9"), [], "v", [0.5], direct_limit=direct_limit))
+    empty = one(quantile_summary(df.where("v > 9"), [], "v", [0.5]))
     assert (empty.n, empty.q0) == (0, None)
 
 
-@pytest.mark.parametrize("accuracy,direct_limit", [(100, 0), (10_000, 0), (10_000, 10**6)])
-def test_exact_quantiles_match_numpy_under_skew(spark, accuracy, direct_limit):
+@pytest.mark.parametrize("accuracy", [100, 10_000])
+def test_exact_quantiles_match_numpy_under_skew(spark, accuracy):
     rng = np.random.default_rng(7)
     n = 30_000
     g = rng.choice(["hot", "warm", "cold"], size=n, p=[0.8, 0.15, 0.05])
@@ -98,8 +98,7 @@ def test_exact_quantiles_match_numpy_under_skew(spark, accuracy, direct_limit):
     pdf = pd.DataFrame({"g": g, "x": x})
     df = spark.createDataFrame(pdf).repartition(5)
     probs = [0.0, 0.1, 0.25, 0.5, 0.75, 0.9, 1.0]
-    got = quantile_summary(df, ["g"], "x", probs, accuracy=accuracy,
-                           direct_limit=direct_limit).toPandas().set_index("g")
+    got = quantile_summary(df, ["g"], "x", probs, accuracy=accuracy).toPandas().set_index("g")
     for key, sub in pdf.groupby("g"):
         expected = sub["x"].dropna().quantile(probs).to_numpy()
         actual = got.loc[key, [f"q{i}" for i in range(len(probs))]].to_numpy(dtype=float)
@@ -237,37 +236,37 @@ def test_standardized_profile_unweighted(spark):
     assert math.isclose(got["a"], -1 / math.sqrt(2)) and math.isclose(got["b"], 1 / math.sqrt(2)) and got["c"] is None
 
 
-@pytest.mark.parametrize("single_task_rows", [0, 10**6])
-def test_rank_rows_paths_agree(spark, single_task_rows):
+def test_rank_rows_matches_pandas(spark):
     from qualis.operators.ranking import rank_rows
 
     rng = np.random.default_rng(5)
     pdf = pd.DataFrame({"g": rng.choice(["a", "b", "c"], 3000), "k": np.arange(3000),
                         "v": rng.integers(0, 50, 3000)})
     df = spark.createDataFrame(pdf).repartition(7)
-    out = rank_rows(df, [F.col("v").desc(), F.col("k").asc()], partition_by=["g"],
-                    single_task_rows=single_task_rows).toPandas()
+    out = rank_rows(df, [F.col("v").desc(), F.col("k").asc()], partition_by=["g"]).toPandas()
     exp = pdf.sort_values(["g", "v", "k"], ascending=[True, False, True])
     exp["rank"] = exp.groupby("g").cumcount() + 1
     merged = out.merge(exp, on=["g", "k", "v"], suffixes=("", "_exp"))
     assert len(merged) == 3000 and (merged["rank"] == merged["rank_exp"]).all()
-    glob = rank_rows(df, [F.col("v").asc(), F.col("k").asc()], single_task_rows=single_task_rows).toPandas()
+    glob = rank_rows(df, [F.col("v").asc(), F.col("k").asc()]).toPandas()
     assert sorted(glob["rank"]) == list(range(1, 3001))
     assert (glob.sort_values("rank")[["v", "k"]].to_numpy() == pdf.sort_values(["v", "k"])[["v", "k"]].to_numpy()).all()
 
 
-@pytest.mark.parametrize("bound", [0, 10**6])
-def test_dedup_and_attach_fallbacks(spark, bound):
-    from qualis.operators.attach import attach_by_keys
-    from qualis.operators.dedup import candidate_rows, distinct_rows
+def test_rank_rows_over_a_million_groups(spark):
+    from qualis.operators.ranking import rank_rows
+
+    n = 1_200_000
+    df = spark.range(n).select(F.col("id").alias("k"), (F.hash("id") % 1000).alias("v"), F.lit("extra").alias("x"))
+    ranks = rank_rows(df, [F.col("v").desc(), F.col("k").asc()]).agg(
+        F.count_distinct("rank"), F.min("rank"), F.max("rank"), F.count("x")).first()
+    assert tuple(ranks) == (n, 1, n, n)
+
+
+def test_candidate_rows_hold_every_repeat(spark):
+    from qualis.operators.dedup import candidate_rows
 
     rows = [(i % 50, float(i % 7) if i % 11 else None, "x" if i % 3 else None) for i in range(600)]
     df = spark.createDataFrame(rows, "a long, b double, c string").repartition(5)
-    want = sorted(set(rows), key=str)
-    got = sorted(map(tuple, distinct_rows(df, max_broadcast_rows=bound).collect()), key=str)
-    assert got == want
-    cand = candidate_rows(df, max_broadcast_rows=bound)
-    assert cand.count() >= len(rows) - len(set(rows))
-    stats = df.groupBy("a").count()
-    joined = attach_by_keys(df, stats, ["a"], how="left", max_broadcast_rows=bound)
-    assert joined.count() == 600 and joined.where("count is null").count() == 0
+    got = Counter(map(tuple, candidate_rows(df).collect()))
+    assert got == {r: n for r, n in Counter(rows).items() if n > 1}
