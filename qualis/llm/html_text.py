@@ -49,6 +49,14 @@ class _Element:
         self.tags, self.link_tags, self.holds_blocks = 1, int(tag == "a"), False
 
 
+def _is_furniture(tag: str, attributes: dict[str, str | None]) -> bool:
+    names = f"{attributes.get('class') or ''} {attributes.get('id') or ''}"
+    if tag == "article":
+        return "comment" in names.lower()
+    return (attributes.get("role") in DROPPED_ROLES or "hidden" in attributes
+            or tag not in ("html", "body", "main") and bool(FURNITURE.search(names)))
+
+
 class _Page(HTMLParser):
     """Elements in the order they close, each with its range in ``pieces`` (texts, and None between blocks)."""
 
@@ -87,13 +95,9 @@ class _Page(HTMLParser):
         if tag in BLOCKS:
             self._close_last({"p"}, BLOCKS - {"p"})
             self.pieces.append(None)
-        above, named = self.stack[-1], dict(attrs)
-        in_article = any(x.tag in ("article", "main") for x in self.stack)
-        dropped = (above.dropped or tag in DROPPED or tag == "header" and not in_article
-                   or named.get("role") in DROPPED_ROLES or "hidden" in named
-                   or tag not in ("html", "body", "article", "main")
-                   and bool(FURNITURE.search(f"{named.get('class') or ''} {named.get('id') or ''}"))
-                   or tag == "article" and "comment" in (named.get("class") or "").lower())
+        above = self.stack[-1]
+        dropped = (above.dropped or tag in DROPPED or bool(attrs) and _is_furniture(tag, dict(attrs))
+                   or tag == "header" and not any(x.tag in ("article", "main") for x in self.stack))
         self.stack.append(_Element(tag, above, dropped, len(self.pieces)))
 
     def handle_endtag(self, tag: str) -> None:

@@ -105,12 +105,14 @@ def plan_mix(docs: DataFrame, seed: int = 17, schedules: Sequence[tuple[float, f
         .withColumn("need", F.col("target") - F.col("passes") * F.col("source_size"))
         .withColumn("fits", F.col("offset") + F.col("size") <= F.col("need")), "mix")
 
-    gaps = rows.groupBy("source_no").agg(
+    # One row per source, written so that Spark knows their size and joins them without moving a large source's rows.
+    gaps = write_once(rows.groupBy("source_no").agg(
         (F.first("need") - F.coalesce(F.max(F.when(F.col("fits"), F.col("offset") + F.col("size"))), F.lit(0)))
-        .alias("gap"))
+        .alias("gap")), "gaps")
     miss = F.abs(F.col("size") - F.col("gap"))
-    fillers = (rows.where("NOT fits").join(gaps, "source_no").where(miss < F.col("gap"))
-                   .groupBy("source_no").agg(F.min(F.struct(miss.alias("miss"), "draw", "doc_id")).alias("filler")))
+    fillers = write_once(
+        rows.where("NOT fits").join(gaps, "source_no").where(miss < F.col("gap"))
+            .groupBy("source_no").agg(F.min(F.struct(miss.alias("miss"), "draw", "doc_id")).alias("filler")), "fillers")
     out = rows.join(fillers, "source_no", "left")
     is_filler = F.coalesce((F.col("filler.draw") == F.col("draw")) & (F.col("filler.doc_id") == F.col("doc_id"))
                            & ~F.col("fits"), F.lit(False))
