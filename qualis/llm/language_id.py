@@ -231,7 +231,11 @@ def language(docs: DataFrame, model: LanguageModel | None):
     return label(docs["text"])
 
 
-def keep_determined(docs: DataFrame, model: LanguageModel | None, min_score: float = 0.5) -> DataFrame:
-    """The rows of ``docs`` whose language is determined with at least ``min_score``."""
+def keep_determined(docs: DataFrame, model: LanguageModel | None, min_score: float = 0.3) -> DataFrame:
+    """The rows of ``docs`` whose language is determined and makes up at least ``min_score`` of the text.
+
+    Short texts of few common words score low without being bad, so the default
+    turns away only texts without letters and mixtures without a main language.
+    """
     found = language(docs, model)
     return docs.where((found["lang_pred"] != UNDETERMINED) & (found["score"] >= min_score))
