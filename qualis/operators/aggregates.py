@@ -20,7 +20,7 @@ def adjusted_skewness(v: Column) -> Column:
 
     0 when all values are equal, null below three values.
     """
-    n = F.count(v)
+    n = F.count(v).cast("double")  # n * (n - 1) exceeds a long above three billion values
     g1 = F.skewness(v)
     return (F.when(n < 3, F.lit(None).cast("double"))
              .when(F.max(v) == F.min(v), F.lit(0.0))

@@ -101,7 +101,7 @@ def box_stats(df: DataFrame, columns: Sequence[str], k: float = 1.5) -> DataFram
     whiskers = joined.groupBy("column_name").agg(
         F.least(F.min(F.when(F.col("value") >= F.col("_lower"), F.col("value"))), F.first("q1")).alias("whisker_low"),
         F.greatest(F.max(F.when(F.col("value") <= F.col("_upper"), F.col("value"))), F.first("q3")).alias("whisker_high"))
-    fl = joined.join(whiskers, "column_name", "inner").groupBy("column_name").agg(
+    fl = joined.join(F.broadcast(whiskers), "column_name", "inner").groupBy("column_name").agg(
         F.count_if((F.col("value") < F.col("whisker_low")) | (F.col("value") > F.col("whisker_high")))
          .cast("bigint").alias("fliers"))
     names = df.sparkSession.range(1).select(F.explode(F.array(*[F.lit(c) for c in columns])).alias("column_name"))

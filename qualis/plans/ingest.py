@@ -1,7 +1,7 @@
 """Archive ingestion jobs: unpack delivered zip extracts into a typed raw
 response table, a quarantine of rejected records and a per-archive inventory.
 
-A rerun replaces all three tables; re-delivered archives are read again under
+A rerun replaces the table that it stores; re-delivered archives are read again under
 their own archive_id.
 """
 
@@ -11,10 +11,12 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from qualis.session import write_once
+from qualis.session import shared_result, write_once
 from qualis.sources import archives as Z
 from qualis.sources.catalog import read_table, write_table
+from qualis.sources.csvfiles import CSV_MISSING_TOKENS, unpack_extracts
 from qualis.sources.tables import read_table as read_parquet
+from qualis.sources.tables import table_path
 
 
 @dataclass(frozen=True)
@@ -22,39 +24,47 @@ class IngestTargets:
     responses: str = "ingest.survey_responses"
     quarantine: str = "ingest.quarantine"
     inventory: str = "ingest.archive_inventory"
+    extract_quarantine: str = "ingest.extract_quarantine"
 
 
 DEFAULT_TARGETS = IngestTargets()
 
 
-def ingest_archives(archives: DataFrame, targets: IngestTargets = DEFAULT_TARGETS) -> None:
-    """Unpack ``archives`` (archive_id, file_name, content, ...) and store the three outputs.
-
-    The unpacked records are written once to the checkpoint folder, so the
-    archive bytes are decompressed and parsed a single time for all outputs.
-    """
-    unpacked = write_once(Z.unpack_archives(archives))
-    typed = Z.type_records(unpacked)
-    write_table(Z.accepted_records(typed), targets.responses)
-    write_table(Z.rejected_records(typed), targets.quarantine)
-    write_table(Z.inventory(archives, unpacked, typed), targets.inventory)
+def _unpacked(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The archives' records, unpacked once per session and input version for all outputs."""
+    return shared_result(spark, "unpacked_archives", table_path(data_dir, "survey_archives"),
+                         lambda: Z.unpack_archives(read_parquet(spark, data_dir, "survey_archives")))
 
 
-def _run(spark: SparkSession, data_dir: str, targets: IngestTargets = DEFAULT_TARGETS) -> IngestTargets:
-    ingest_archives(read_parquet(spark, data_dir, "survey_archives"), targets)
-    return targets
+def _stored(df: DataFrame, name: str) -> DataFrame:
+    write_table(df, name)
+    return read_table(df.sparkSession, name)
 
 
-def ingest_survey_archives(spark: SparkSession, data_dir: str) -> DataFrame:
+def ingest_survey_archives(spark: SparkSession, data_dir: str, targets: IngestTargets = DEFAULT_TARGETS) -> DataFrame:
     """Every accepted response record of every readable archive, typed, keyed by (archive_id, record_number)."""
-    return read_table(spark, _run(spark, data_dir).responses)
+    return _stored(Z.accepted_records(Z.type_records(_unpacked(spark, data_dir))), targets.responses)
 
 
-def quarantined_survey_records(spark: SparkSession, data_dir: str) -> DataFrame:
+def quarantined_survey_records(spark: SparkSession, data_dir: str, targets: IngestTargets = DEFAULT_TARGETS) -> DataFrame:
     """Every rejected record with its reason and, for bad values, the first offending column."""
-    return read_table(spark, _run(spark, data_dir).quarantine)
+    return _stored(Z.rejected_records(Z.type_records(_unpacked(spark, data_dir))), targets.quarantine)
 
 
-def archive_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
+def archive_inventory(spark: SparkSession, data_dir: str, targets: IngestTargets = DEFAULT_TARGETS) -> DataFrame:
     """Per delivered archive: readable, member path and accepted / rejected record counts."""
-    return read_table(spark, _run(spark, data_dir).inventory)
+    unpacked = _unpacked(spark, data_dir)
+    archives = read_parquet(spark, data_dir, "survey_archives")
+    return _stored(Z.inventory(archives, unpacked, Z.type_records(unpacked)), targets.inventory)
+
+
+def survey_csv_extract_read(spark: SparkSession, data_dir: str, targets: IngestTargets = DEFAULT_TARGETS) -> DataFrame:
+    """Every accepted record of the loose CSV extracts, typed, keyed by (extract_id, record_number).
+
+    Rejected records, those of files with a wrong header included, go to the
+    extracts' own quarantine table with their reason.
+    """
+    unpacked = write_once(unpack_extracts(read_parquet(spark, data_dir, "survey_extracts")), "extracts")
+    typed = Z.type_records(unpacked, missing_tokens=CSV_MISSING_TOKENS)
+    write_table(Z.rejected_records(typed).withColumnRenamed("archive_id", "extract_id"), targets.extract_quarantine)
+    return Z.accepted_records(typed).withColumnRenamed("archive_id", "extract_id")

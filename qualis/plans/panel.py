@@ -7,7 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from qualis import schema as S
+from qualis.operators.cleaning import clean
 from qualis.operators.panel import latest_versions, stage_transitions
+from qualis.session import write_once
 from qualis.sources.tables import read_survey
 
 # The survey's anonymous-respondent placeholder: its rows belong to many
@@ -20,7 +22,13 @@ def latest_response_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     return latest_versions(read_survey(spark, data_dir), [S.ID_COLUMN], "received_at")
 
 
-def company_stage_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
+def clean_latest_survey(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cleaned survey from the latest version of each response, so corrections replace what they correct."""
+    latest = write_once(latest_response_versions(spark, data_dir), "latest")
+    return clean(latest, S.SURVEY_CLEANING)
+
+
+def company_stage_transitions(spark: SparkSession, data_dir: str, anonymous_company: int = ANONYMOUS_COMPANY) -> DataFrame:
     """How companies move between adoption stages from one quarter to the next."""
-    raw = read_survey(spark, data_dir).where(F.col("company_id") != F.lit(ANONYMOUS_COMPANY))
+    raw = read_survey(spark, data_dir).where(F.col("company_id") != F.lit(anonymous_company))
     return stage_transitions(raw, "company_id", "quarter", S.STAGE_COLUMN, "received_at")

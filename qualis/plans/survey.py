@@ -281,9 +281,8 @@ def sensitivity_capped_view(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def box_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    capped = write_once(sensitivity_capped_view(spark, data_dir))
     series = ["ai_investment_per_employee"] + [c + "_capped" for c in S.FIRMOGRAPHIC_COLUMNS]
-    return V.box_stats(capped, series)
+    return V.box_stats(write_once(sensitivity_capped_view(spark, data_dir).select(*series), "series"), series)
 
 
 def histograms_clean(spark: SparkSession, data_dir: str) -> DataFrame:

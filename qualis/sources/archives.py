@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import csv
 import io
+import re
 import sys
 import zipfile
 from collections.abc import Iterator, Sequence
@@ -44,13 +45,17 @@ UNPACKED_SCHEMA = T.StructType([
     T.StructField("header_ok", T.BooleanType()),
     T.StructField("record_number", T.LongType()),
     T.StructField("field_count_ok", T.BooleanType()),
+    T.StructField("encoding_ok", T.BooleanType()),
     T.StructField("cells", T.ArrayType(T.StringType())),
     T.StructField("header_pos", T.ArrayType(T.IntegerType())),
 ])
 
-_INTEGER = r"^[+-]?[0-9]+$"
-_DECIMAL = r"^[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)([eE][+-]?[0-9]+)?$"
-_TIMESTAMP = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
+# What an undecodable byte becomes when a text is read.
+_ESCAPED_BYTE = re.compile("[\udc80-\udcff]")
+
+_INTEGER = r"^[+-]?[0-9]+\z"
+_DECIMAL = r"^[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)([eE][+-]?[0-9]+)?\z"
+_TIMESTAMP = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
 
 
 def _find_member(zf: zipfile.ZipFile, member: str) -> zipfile.ZipInfo | None:
@@ -73,7 +78,7 @@ def _decompresses(zf: zipfile.ZipFile, info: zipfile.ZipInfo) -> bool:
 
 def _marker(archive_id: int, readable: bool, member_path: str | None, header_ok: bool | None) -> dict:
     return {"archive_id": archive_id, "readable": readable, "member_path": member_path, "header_ok": header_ok,
-            "record_number": None, "field_count_ok": None, "cells": None, "header_pos": None}
+            "record_number": None, "field_count_ok": None, "encoding_ok": None, "cells": None, "header_pos": None}
 
 
 def unpack_archive(archive_id: int, content: bytes, columns: Sequence[str],
@@ -92,31 +97,64 @@ def unpack_archive(archive_id: int, content: bytes, columns: Sequence[str],
         yield [_marker(archive_id, False, None, None)]
         return
     with zf.open(info) as raw:
-        text = io.TextIOWrapper(raw, encoding="utf-8-sig", errors="replace", newline="")
-        reader = csv.reader(text)
-        header = next(reader, None)
-        header_ok = header is not None and len(header) == len(columns) and set(header) == set(columns)
-        yield [_marker(archive_id, True, info.filename, header_ok)]
-        if header is None:
-            return
-        index = {name: i for i, name in enumerate(header)}
-        positions = [index.get(c, -1) for c in columns]
-        batch: list[dict] = []
-        number = 0
-        for record in reader:
-            if not record:
-                continue
-            number += 1
-            ok = header_ok and len(record) == len(header)
-            batch.append({"archive_id": archive_id, "readable": True, "member_path": info.filename,
-                          "header_ok": header_ok, "record_number": number, "field_count_ok": ok,
-                          "cells": [record[p] for p in positions] if ok else None,
-                          "header_pos": positions if ok else None})
-            if len(batch) >= BATCH_RECORDS:
-                yield batch
-                batch = []
-        if batch:
+        yield from csv_records(archive_id, info.filename, raw, columns)
+
+
+class _Lines:
+    """Lines of a text, remembering those that the current record took."""
+
+    def __init__(self, text: io.TextIOWrapper) -> None:
+        self.text, self.quotes, self.ended = text, 0, False
+
+    def __iter__(self) -> "_Lines":
+        return self
+
+    def __next__(self) -> str:
+        line = self.text.readline()
+        if not line:
+            self.ended = True
+            raise StopIteration
+        self.quotes += line.count('"')
+        return line
+
+
+def csv_records(file_id: int, path: str | None, raw, columns: Sequence[str]) -> Iterator[list[dict]]:
+    """Batches of record dicts for one CSV file: a marker row, then one row per data record.
+
+    Cells may have any length. A quote that is never closed makes the rest of
+    the file one record with a wrong field count; bytes that are not UTF-8
+    spoil only their own record.
+    """
+    csv.field_size_limit(sys.maxsize)
+    lines = _Lines(io.TextIOWrapper(raw, encoding="utf-8-sig", errors="surrogateescape", newline=""))
+    reader = csv.reader(lines)
+    header = next(reader, None)
+    header_ok = header is not None and len(header) == len(columns) and set(header) == set(columns)
+    yield [_marker(file_id, True, path, header_ok)]
+    if header is None:
+        return
+    index = {name: i for i, name in enumerate(header)}
+    positions = [index.get(c, -1) for c in columns]
+    batch: list[dict] = []
+    number = 0
+    lines.quotes = 0
+    for record in reader:
+        open_quote = lines.ended and lines.quotes % 2 == 1
+        lines.quotes = 0
+        if not record:
+            continue
+        number += 1
+        readable = not any(_ESCAPED_BYTE.search(cell) for cell in record)
+        count_ok = header_ok and len(record) == len(header) and not open_quote
+        ok = count_ok and readable
+        batch.append({"archive_id": file_id, "readable": True, "member_path": path, "header_ok": header_ok,
+                      "record_number": number, "field_count_ok": count_ok, "encoding_ok": readable,
+                      "cells": [record[p] for p in positions] if ok else None, "header_pos": positions if ok else None})
+        if len(batch) >= BATCH_RECORDS:
             yield batch
+            batch = []
+    if batch:
+        yield batch
 
 
 def unpack_archives(archives: DataFrame, columns: Sequence[str] = tuple(n for n, _ in SURVEY_FIELDS),
@@ -136,15 +174,13 @@ def unpack_archives(archives: DataFrame, columns: Sequence[str] = tuple(n for n,
                 for rows in unpack_archive(int(aid), bytes(content), cols, member):
                     yield pd.DataFrame(rows, columns=UNPACKED_SCHEMA.fieldNames())
 
-    src = archives.select("archive_id", "content")
-    n = max(1, src.sparkSession.sparkContext.defaultParallelism)
-    unpacked = src.repartition(n, "archive_id").mapInPandas(run, UNPACKED_SCHEMA)
+    unpacked = archives.select("archive_id", "content").repartition("archive_id").mapInPandas(run, UNPACKED_SCHEMA)
     return unpacked.repartition("archive_id", "record_number")
 
 
-def typed_cell(cell: Column, dtype: T.DataType) -> tuple[Column, Column]:
+def typed_cell(cell: Column, dtype: T.DataType, missing_tokens: Sequence[str] = MISSING_TOKENS) -> tuple[Column, Column]:
     """(typed value, is_bad) for one raw text cell."""
-    missing = cell.isNull() | cell.isin(list(MISSING_TOKENS))
+    missing = cell.isNull() | cell.isin(list(missing_tokens))
     if isinstance(dtype, T.StringType):
         return F.when(~missing, cell), F.lit(False)
     if isinstance(dtype, T.LongType):
@@ -162,23 +198,27 @@ def typed_cell(cell: Column, dtype: T.DataType) -> tuple[Column, Column]:
     return value, ~missing & value.isNull()
 
 
-def type_records(unpacked: DataFrame, fields: Sequence[tuple[str, T.DataType]] = SURVEY_FIELDS) -> DataFrame:
+def type_records(unpacked: DataFrame, fields: Sequence[tuple[str, T.DataType]] = SURVEY_FIELDS,
+                 missing_tokens: Sequence[str] = MISSING_TOKENS) -> DataFrame:
     """Typed records with their verdict.
 
-    Adds the typed columns, ``status`` ('accepted', 'field_count', 'bad_value',
-    or 'bad_header' when the member's header does not name the expected columns) and ``bad_column`` (the first unparseable column in header
-    order) to every record row (marker rows are dropped).
+    Adds the typed columns, ``status`` and ``bad_column`` (the first unparseable
+    column in header order) to every record row; marker rows are dropped. The
+    status is 'accepted', 'bad_header' (the file's header does not name the
+    expected columns), 'field_count', 'bad_encoding' (bytes that are not UTF-8)
+    or 'bad_value'.
     """
     recs = unpacked.where(F.col("record_number").isNotNull())
     typed, bad = [], []
     for i, (name, dtype) in enumerate(fields):
-        value, is_bad = typed_cell(F.col("cells")[i], dtype)
+        value, is_bad = typed_cell(F.col("cells")[i], dtype, missing_tokens)
         typed.append(value.cast(dtype).alias(name))
         bad.append(F.when(is_bad, F.struct(F.col("header_pos")[i].alias("pos"), F.lit(name).alias("name"))))
     first_bad = F.array_min(F.array_compact(F.array(*bad)))
-    out = recs.select("archive_id", "record_number", "header_ok", "field_count_ok", first_bad.alias("_bad"), *typed)
+    out = recs.select("archive_id", "record_number", "header_ok", "field_count_ok", "encoding_ok", first_bad.alias("_bad"), *typed)
     status = (F.when(~F.col("header_ok"), F.lit("bad_header"))
                .when(~F.col("field_count_ok"), F.lit("field_count"))
+               .when(~F.col("encoding_ok"), F.lit("bad_encoding"))
                .when(F.col("_bad").isNotNull(), F.lit("bad_value"))
                .otherwise(F.lit("accepted")))
     return out.select("archive_id", "record_number", status.alias("status"),

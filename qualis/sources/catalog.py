@@ -1,13 +1,14 @@
 """Catalog tables as the load target of ETL and ELT jobs.
 
-Tables are Parquet, stored at their database's location and registered as
+Tables are Parquet folders below their database's location, registered as
 external tables, so a rerun (even from a new session whose catalog has not
-seen the table) replaces the content instead of appending or failing on the
-existing folder.
+seen the table) replaces the content instead of appending to it.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,14 +19,23 @@ def ensure_database(spark: SparkSession, database: str) -> str:
     return spark.catalog.getDatabase(database).locationUri.rstrip("/")
 
 
-def write_table(df: DataFrame, name: str, partition_by: list[str] | None = None) -> None:
-    """Store ``df`` as table ``database.table``, replacing earlier content."""
+def write_table(df: DataFrame, name: str) -> None:
+    """Store ``df`` as table ``database.table``, replacing earlier content.
+
+    Every call writes a new folder and then points the table at it, so readers
+    and other writers of the table are never disturbed; the last switch wins.
+    Folders of earlier content stay until the table's owner removes them.
+    """
+    spark = df.sparkSession
     database, table = name.split(".", 1)
-    location = ensure_database(df.sparkSession, database) + "/" + table
-    writer = df.write.mode("overwrite").format("parquet").option("path", location)
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.saveAsTable(f"`{database}`.`{table}`")
+    folder = f"{ensure_database(spark, database)}/{table}/{uuid.uuid4().hex}"
+    df.write.parquet(folder)
+    full_name = f"`{database}`.`{table}`"
+    if (spark.catalog.tableExists(f"{database}.{table}")
+            and spark.table(full_name).schema.simpleString() != df.schema.simpleString()):
+        spark.sql(f"DROP TABLE IF EXISTS {full_name}")
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {full_name} USING parquet LOCATION '{folder}'")
+    spark.sql(f"ALTER TABLE {full_name} SET LOCATION '{folder}'")
 
 
 def read_table(spark: SparkSession, name: str) -> DataFrame:

@@ -9,13 +9,20 @@ aggregation.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import io
+from collections.abc import Iterator, Sequence
 
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from qualis.sources.archives import MISSING_TOKENS, typed_cell
+from qualis.schema import SURVEY_FIELDS
+from qualis.sources.archives import UNPACKED_SCHEMA, csv_records, typed_cell
+
+# Cell texts of loose CSV files that mean a missing value (exact, case-sensitive match).
+CSV_MISSING_TOKENS = ("", "#N/A", "#N/A N/A", "#NA", "-1.#IND", "-1.#QNAN", "-NaN", "-nan", "1.#IND", "1.#QNAN", "<NA>",
+                      "N/A", "NA", "NULL", "NaN", "None", "n/a", "nan", "null")
 
 _KINDS = (("bigint", T.LongType()), ("double", T.DoubleType()), ("boolean", T.BooleanType()))
 
@@ -26,7 +33,7 @@ def read_csv_text(spark: SparkSession, path: str, multi_line: bool = True) -> Da
                 .option("inferSchema", False).option("nullValue", None).option("emptyValue", "")
                 .option("encoding", "UTF-8").csv(path))
     raw = raw.toDF(*[c.lstrip("\ufeff") for c in raw.columns])
-    return raw.select(*[F.when(~F.col(f"`{c}`").isin(list(MISSING_TOKENS)), F.col(f"`{c}`")).alias(c)
+    return raw.select(*[F.when(~F.col(f"`{c}`").isin(list(CSV_MISSING_TOKENS)), F.col(f"`{c}`")).alias(c)
                         for c in raw.columns])
 
 
@@ -52,3 +59,21 @@ def read_csv(spark: SparkSession, path: str, fields: Sequence[tuple[str, T.DataT
     cols = [typed_cell(F.col(f"`{c}`"), types.get(c, T.StringType()))[0].cast(types.get(c, T.StringType())).alias(c)
             for c in text.columns]
     return text.select(*cols)
+
+
+def unpack_extracts(extracts: DataFrame, columns: Sequence[str] = tuple(n for n, _ in SURVEY_FIELDS)) -> DataFrame:
+    """The records of CSV files held in a table (extract_id, content), in the form that archives unpack to.
+
+    A file is one unit of work, since a quoted cell may span any of its lines;
+    its records are spread over tasks afterwards.
+    """
+    cols = list(columns)
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for extract, content in zip(batch["extract_id"], batch["content"]):
+                for rows in csv_records(int(extract), None, io.BytesIO(bytes(content)), cols):
+                    yield pd.DataFrame(rows, columns=UNPACKED_SCHEMA.fieldNames())
+
+    files = extracts.select("extract_id", "content").repartition("extract_id")
+    return files.mapInPandas(run, UNPACKED_SCHEMA).repartition("archive_id", "record_number")

@@ -54,6 +54,8 @@ def row_fingerprint(df: DataFrame) -> Column:
         c = F.col(f"`{f.name}`")
         if isinstance(f.dataType, (T.DoubleType, T.FloatType)):
             c = c + F.lit(0.0)
+        elif isinstance(f.dataType, T.TimestampType):
+            c = F.unix_micros(c)  # the JSON form would cut it to milliseconds
         cols.append(c.alias(f.name))
     return F.sha2(F.to_json(F.struct(*cols)), 256)
 
