@@ -168,7 +168,7 @@ def train(docs: DataFrame, docs_per_language: int = DOCS_PER_LANGUAGE) -> Langua
     chosen = (labelled.select("doc_id", "lang").withColumn("n", F.row_number().over(drawn))
                       .where(F.col("n") <= docs_per_language).select("doc_id").distinct())
     sample = labelled.join(F.broadcast(chosen), "doc_id", "left_semi").select("doc_id", "text", "lang").toPandas()
-    sample = sample[[bool(_words(t)) for t in sample["text"]]].sort_values(["doc_id", "text"])
+    sample = sample[sample["text"].map(_words).map(bool).astype(bool)].sort_values(["doc_id", "text"])
     return fit(sample) if len(sample) else None
 
 
