@@ -137,3 +137,27 @@ def test_odd_records_in_hand_built_archives(spark):
     inv = {r.archive_id: (r.readable, r.member_path, r.records, r.accepted, r.rejected)
            for r in Z.inventory(archives, unpacked, typed).collect()}
     assert inv == {1: (True, "drop/responses.csv", 4, 2, 2), 2: (False, None, 0, 0, 0), 3: (True, None, 0, 0, 0)}
+
+
+def test_one_bad_record_spoils_nothing_else(spark):
+    # Made-up survey records for the test: a huge cell, wrong bytes, a number with a line break, an open quote.
+    from qualis.sources.csvfiles import unpack_extracts
+
+    row = {n: "" for n in NAMES}
+
+    def line(**cells):
+        return ",".join((row | cells)[n] for n in NAMES)
+
+    huge = "y" * 300_000
+    body = "\n".join([",".join(NAMES), line(company_id="1", respondent_notes=huge), line(company_id="2", country="\udcff"),
+                      line(company_id='"3\n"'), line(company_id="4"), line(company_id="5", respondent_notes='"never closed'),
+                      line(company_id="6")]).encode("utf-8", "surrogateescape")
+    archives = spark.createDataFrame([(1, "a.zip", _zip({"responses.csv": body})), (2, "b.zip", _zip({"responses.csv": body}))],
+                                     "archive_id long, file_name string, content binary")
+    extracts = spark.createDataFrame([(1, body), (2, body)], "extract_id long, content binary")
+    for unpacked in (Z.unpack_archives(archives), unpack_extracts(extracts)):
+        typed = Z.type_records(unpacked)
+        assert {(r.archive_id, r.company_id) for r in Z.accepted_records(typed).collect()} == {(a, c) for a in (1, 2) for c in (1, 4)}
+        rejected = {(r.archive_id, r.record_number): r.reason for r in Z.rejected_records(typed).collect()}
+        assert rejected == {(a, n): why for a in (1, 2)
+                            for n, why in ((2, "bad_encoding"), (3, "bad_value"), (5, "field_count"))}

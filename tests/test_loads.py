@@ -1,5 +1,7 @@
 """ETL and ELT store the same clean table; reruns replace instead of appending."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 from qualis.plans import ingest, loads
 from qualis.sources.catalog import read_table
 from tests.conftest import data_dir
@@ -34,3 +36,12 @@ def test_ingest_rerun_replaces(spark):
     assert ingest.ingest_survey_archives(spark, d).count() == first
     inv = ingest.archive_inventory(spark, d).collect()
     assert sum(r.accepted for r in inv) == first
+
+
+def test_jobs_that_store_the_same_tables_run_together(spark):
+    d = data_dir("sf0.001")
+    jobs = [ingest.ingest_survey_archives, ingest.quarantined_survey_records, ingest.archive_inventory,
+            loads.etl_clean_load, loads.etl_clean_load]
+    alone = [job(spark, d).count() for job in jobs]
+    with ThreadPoolExecutor(len(jobs)) as pool:
+        assert list(pool.map(lambda job: job(spark, d).count(), jobs)) == alone

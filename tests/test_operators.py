@@ -270,3 +270,19 @@ def test_candidate_rows_hold_every_repeat(spark):
     df = spark.createDataFrame(rows, "a long, b double, c string").repartition(5)
     got = Counter(map(tuple, candidate_rows(df).collect()))
     assert got == {r: n for r, n in Counter(rows).items() if n > 1}
+
+
+def test_corrections_replace_what_they_correct(spark):
+    from qualis.operators.panel import latest_versions
+
+    # Made-up submissions for the test: one answer is corrected later, one row is repeated.
+    rows = [(1, "first", 10), (1, "corrected", 20), (2, "only", 5), (2, "only", 5)]
+    df = spark.createDataFrame(rows, "id long, answer string, received int")
+    assert sorted(map(tuple, latest_versions(df, ["id"], "received").collect())) == [(1, "corrected", 20), (2, "only", 5)]
+
+
+def test_fingerprint_tells_microseconds_apart(spark):
+    from qualis.streaming.monitors import row_fingerprint
+
+    df = spark.sql("SELECT timestamp_micros(id) AS t FROM range(5)")
+    assert df.select(row_fingerprint(df)).distinct().count() == 5
