@@ -12,6 +12,7 @@ from pyspark.sql import types as T
 
 from qualis.functions.columns import col_of
 from qualis.operators.attach import attach_by_keys
+from qualis.session import write_once
 
 
 @F.pandas_udf(T.StringType())
@@ -27,6 +28,23 @@ def attach_lookup(df: DataFrame, key: str, lookup: DataFrame, lookup_key: str, c
     return out.withColumn("matched", F.coalesce("matched", F.lit(False)))
 
 
+def attach_lookup_by_spelling(df: DataFrame, key: str, lookup: DataFrame, lookup_key: str) -> DataFrame:
+    """Append the columns of ``lookup`` to the rows whose ``key`` matches its key but for case, outer space or Unicode form.
+
+    An exactly equal key comes first, else the smallest one, so no row is
+    doubled. Rows without a match, or without a ``key``, get nulls. Only the
+    distinct spellings are normalised and compared; their matches are written
+    once and joined back to the rows.
+    """
+    spellings = df.select(col_of(key).alias("_spelling")).where("_spelling IS NOT NULL").distinct()
+    entries = lookup.where(col_of(lookup_key).isNotNull()).select(
+        normalized_text(col_of(lookup_key)).alias("_norm"), F.struct("*").alias("_entry"))
+    best = F.min_by("_entry", F.struct(F.col("_entry")[lookup_key] != F.col("_spelling"), F.col("_entry")[lookup_key]))
+    matches = (spellings.withColumn("_norm", normalized_text(F.col("_spelling"))).join(entries, "_norm")
+                        .groupBy("_spelling").agg(best.alias("_entry")).select("_spelling", "_entry.*"))
+    return df.join(write_once(matches, "spellings"), col_of(key) == F.col("_spelling"), "left").drop("_spelling")
+
+
 def unmatched_values(df: DataFrame, column: str, lookup: DataFrame, lookup_key: str) -> DataFrame:
     """Distinct non-null values of ``column`` with no exactly equal lookup key.
 

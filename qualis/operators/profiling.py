@@ -13,6 +13,7 @@ from qualis.functions.columns import col_of, is_missing, nan_to_null, sql_type_n
 from qualis.operators.attach import attach_by_keys
 from qualis.operators.dedup import candidate_rows
 from qualis.operators.ranking import rank_few, rank_rows
+from qualis.operators.transforms import drop_missing, sort_by
 
 
 def table_shape(df: DataFrame) -> DataFrame:
@@ -172,7 +173,7 @@ def value_counts(df: DataFrame, column: str, name: str = "value", levels: DataFr
     With ``levels`` (a one-column DataFrame of expected values), levels without
     rows are listed with 0.
     """
-    counts = df.where(col_of(column).isNotNull()).groupBy(col_of(column).alias(name)).agg(
+    counts = drop_missing(df, column).groupBy(col_of(column).alias(name)).agg(
         F.count(F.lit(1)).cast("bigint").alias("responses"))
     if levels is not None:
         lv = levels.select(F.col(levels.columns[0]).alias(name)).where(F.col(name).isNotNull()).distinct()
@@ -183,6 +184,6 @@ def value_counts(df: DataFrame, column: str, name: str = "value", levels: DataFr
 
 def head(df: DataFrame, n: int, order_by: Sequence[str], rank_name: str = "row_rank") -> DataFrame:
     """The first ``n`` rows by ``order_by`` ascending, with a 1-based rank (a top-n, not a full sort)."""
-    top = df.orderBy(*[col_of(c).asc() for c in order_by]).limit(n)
-    w = Window.orderBy(*[col_of(c).asc() for c in order_by])
+    top = sort_by(df, *order_by).limit(n)
+    w = Window.orderBy(*[col_of(c).asc_nulls_last() for c in order_by])
     return top.select("*", F.row_number().over(w).cast("int").alias(rank_name))

@@ -23,6 +23,21 @@ def categorical_columns(df: DataFrame) -> list[str]:
     return [f.name for f in df.schema.fields if f.metadata.get("role") == "categorical"]
 
 
+def encode_levels(df: DataFrame, levels: DataFrame) -> DataFrame:
+    """Replace each value of the categorical columns by its ``level_index`` in ``levels``; null stays null.
+
+    ``levels`` holds (column_name, level, level_index) with every value that
+    occurs. Spark picks each join from the size of the level table, so a
+    column with very many levels is no special case.
+    """
+    out = df
+    for c in categorical_columns(df):
+        codes = levels.where(F.col("column_name") == c).select(F.col("level").alias("_level"), F.col("level_index").alias("_code"))
+        coded = out.join(codes, out[c] == codes["_level"], "left")
+        out = coded.select(*[F.col("_code").alias(c) if c == name else col_of(name) for name in df.columns])
+    return out
+
+
 def map_values(df: DataFrame, name: str, column: str, mapping: Mapping[str, str], strict: bool = False) -> DataFrame:
     """name = mapping[column]; unknown values give null, or fail the job when ``strict``."""
     m = F.create_map(*[x for k, v in mapping.items() for x in (F.lit(k), F.lit(v))])
@@ -42,10 +57,10 @@ def drop_missing(df: DataFrame, column: str) -> DataFrame:
     return df.where(c.isNotNull())
 
 
-def sort_by(df: DataFrame, column: str, ascending: bool = True, tie_breakers: Sequence[str] = ()) -> DataFrame:
-    """Sort on ``column`` in either direction with missing values last, then by ``tie_breakers``."""
+def sort_by(df: DataFrame, column: str, *tie_breakers: str, ascending: bool = True) -> DataFrame:
+    """Sort on ``column`` in either direction, then up by ``tie_breakers``, missing values last."""
     first = col_of(column).asc_nulls_last() if ascending else col_of(column).desc_nulls_last()
-    return df.orderBy(first, *[col_of(t).asc() for t in tie_breakers])
+    return df.orderBy(first, *[col_of(t).asc_nulls_last() for t in tie_breakers])
 
 
 def split_by_flag(value: str, flag: str) -> tuple:

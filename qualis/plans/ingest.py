@@ -11,12 +11,14 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from qualis.operators.panel import latest_versions
+from qualis.schema import ID_COLUMN
 from qualis.session import shared_result, write_once
 from qualis.sources import archives as Z
 from qualis.sources.catalog import read_table, write_table
 from qualis.sources.csvfiles import CSV_MISSING_TOKENS, unpack_extracts
 from qualis.sources.tables import read_table as read_parquet
-from qualis.sources.tables import table_path
+from qualis.sources.tables import read_survey, table_path
 
 
 @dataclass(frozen=True)
@@ -25,6 +27,7 @@ class IngestTargets:
     quarantine: str = "ingest.quarantine"
     inventory: str = "ingest.archive_inventory"
     extract_quarantine: str = "ingest.extract_quarantine"
+    merged: str = "ingest.merged_responses"
 
 
 DEFAULT_TARGETS = IngestTargets()
@@ -68,3 +71,14 @@ def survey_csv_extract_read(spark: SparkSession, data_dir: str, targets: IngestT
     typed = Z.type_records(unpacked, missing_tokens=CSV_MISSING_TOKENS)
     write_table(Z.rejected_records(typed).withColumnRenamed("archive_id", "extract_id"), targets.extract_quarantine)
     return Z.accepted_records(typed).withColumnRenamed("archive_id", "extract_id")
+
+
+def merge_survey_extracts(spark: SparkSession, data_dir: str, targets: IngestTargets = DEFAULT_TARGETS) -> DataFrame:
+    """The survey brought up to date with the CSV extracts: each response once, in its latest version.
+
+    Versions are taken whole, from whichever source holds the latest, so files
+    may arrive in any order or twice. Records without a response id are left out.
+    """
+    delivered = survey_csv_extract_read(spark, data_dir, targets).drop("extract_id", "record_number")
+    versions = read_survey(spark, data_dir).unionByName(delivered).where(f"{ID_COLUMN} IS NOT NULL")
+    return _stored(latest_versions(versions, [ID_COLUMN], "received_at"), targets.merged)

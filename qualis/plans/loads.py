@@ -11,12 +11,16 @@ from pyspark.sql import DataFrame, SparkSession
 
 from qualis import schema as S
 from qualis.operators.cleaning import clean
+from qualis.operators.profiling import categorical_levels
+from qualis.operators.transforms import as_categorical, categorical_columns, encode_levels
 from qualis.sources.catalog import list_tables, read_table, table_shapes, write_table
 from qualis.sources.tables import read_survey
 
 ETL_CLEAN = "etl.clean"
 ELT_RAW = "elt.raw"
 ELT_CLEAN = "elt.clean"
+TYPED_SURVEY = "typed.survey_responses"
+TYPED_LEVELS = "typed.survey_levels"
 
 
 def run_etl(raw: DataFrame, target: str = ETL_CLEAN) -> DataFrame:
@@ -62,3 +66,11 @@ def list_stored_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Permanent tables of the etl and elt databases after both loads."""
     _both_loads(spark, data_dir)
     return list_tables(spark, ["etl", "elt"])
+
+
+def categorize_survey(spark: SparkSession, data_dir: str, target: str = TYPED_SURVEY, levels_target: str = TYPED_LEVELS) -> DataFrame:
+    """Store the raw survey with its categorical columns as integer codes, and the levels that decode them beside it."""
+    typed = as_categorical(read_survey(spark, data_dir), S.CATEGORICAL_COLUMNS)
+    write_table(categorical_levels(typed, categorical_columns(typed)), levels_target)
+    write_table(encode_levels(typed, read_table(spark, levels_target)), target)
+    return read_table(spark, target)

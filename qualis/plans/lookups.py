@@ -37,3 +37,11 @@ def unmatched_lookup_values(spark: SparkSession, data_dir: str) -> DataFrame:
     countries = L.unmatched_values(raw, "country", read_table(spark, data_dir, "country_index"), "country")
     industries = L.unmatched_values(raw, "industry", read_table(spark, data_dir, "industry_summary"), "industry")
     return countries.unionByName(industries)
+
+
+def survey_with_lookups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every cleaned response with its country's and its industry's reference figures, whatever the spelling."""
+    countries = read_table(spark, data_dir, "country_index").withColumnsRenamed({"country": "index_country", "region": "index_region"})
+    industries = read_table(spark, data_dir, "industry_summary").withColumnRenamed("industry", "summary_industry")
+    merged = L.attach_lookup_by_spelling(shared_clean_survey(spark, data_dir), "country", countries, "index_country")
+    return L.attach_lookup_by_spelling(merged, "industry", industries, "summary_industry")

@@ -19,7 +19,9 @@ from qualis.operators import outliers as O
 from qualis.operators import profiling as Q
 from qualis.operators import rules as R
 from qualis.operators.attach import attach_scalars
+from qualis.operators.drift import category_drift
 from qualis.operators.sampling import sample_n
+from qualis.operators.transforms import map_values
 from qualis.session import shared_result, write_once
 from qualis.sources.tables import read_survey, table_path
 
@@ -118,6 +120,11 @@ def category_value_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return Q.category_value_counts(_raw(spark, data_dir), S.CATEGORICAL_COLUMNS)
 
 
+def category_drift_by_quarter(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each categorical column's mix of answers moved from one survey quarter to the next."""
+    return category_drift(_raw(spark, data_dir), [c for c in S.CATEGORICAL_COLUMNS if c != "quarter"], "quarter")
+
+
 def categorical_levels(spark: SparkSession, data_dir: str) -> DataFrame:
     return Q.categorical_levels(_raw(spark, data_dir), S.CATEGORICAL_COLUMNS)
 
@@ -170,9 +177,7 @@ def stage_counts_clean(spark: SparkSession, data_dir: str) -> DataFrame:
     clean = shared_clean_survey(spark, data_dir)
     levels = raw.select(S.STAGE_COLUMN)
     counts = Q.value_counts(clean, S.STAGE_COLUMN, name="stage", levels=levels)
-    names = F.create_map(*[x for k, v in S.STAGE_DISPLAY_NAMES.items() for x in (F.lit(k), F.lit(v))])
-    return counts.select("stage", F.try_element_at(names, F.col("stage")).alias("display_name"),
-                         "responses", "rank")
+    return map_values(counts, "display_name", "stage", S.STAGE_DISPLAY_NAMES).select("stage", "display_name", "responses", "rank")
 
 
 # ---- exploration on the cleaned survey -------------------------------------

@@ -90,6 +90,9 @@ CORRELATION_COLUMNS = ("ai_adoption_rate", "ai_maturity_score", "ai_training_hou
 # Outcome measures profiled per adoption stage.
 PROFILE_MEASURES = ("ai_maturity_score", "ai_training_hours", "productivity_change_percent",
                     "employee_satisfaction_score", "cost_reduction_percent")
+# Outcomes followed from before to after a company's adoption.
+OUTCOME_MEASURES = ("productivity_change_percent", "cost_reduction_percent", "revenue_growth_percent",
+                    "employee_satisfaction_score")
 # Measures of the sampled pair grid.
 PAIR_GRID_COLUMNS = ("ai_maturity_score", "ai_training_hours", "productivity_change_percent",
                      "employee_satisfaction_score")

@@ -2,13 +2,13 @@
 
 import pytest
 
-from qualis.plans import lookups, panel, shared, survey
+from qualis.plans import loads, lookups, panel, shared, survey
 from qualis.plans.sql import reference_sql
 from tests.conftest import data_dir
 from tests.frames import assert_same_rows, duckdb_result, spark_result
 
 JOBS = {}
-for module in (survey, lookups, shared, panel):
+for module in (survey, lookups, shared, panel, loads):
     for name in dir(module):
         if not name.startswith("_"):
             JOBS.setdefault(name, getattr(module, name))

@@ -48,6 +48,6 @@ def test_sort_by_missing_last_and_drop_missing(spark):
     from qualis.operators.transforms import drop_missing, sort_by
 
     df = spark.createDataFrame([(1, 2.0), (2, None), (3, float("nan")), (4, 1.0)], "k long, v double")
-    assert [r.k for r in sort_by(df, "v", ascending=False, tie_breakers=["k"]).collect()][-1] == 2
+    assert [r.k for r in sort_by(df, "v", "k", ascending=False).collect()][-1] == 2
     assert [r.k for r in sort_by(df.where("k <> 3"), "v").collect()] == [4, 1, 2]
     assert sorted(r.k for r in drop_missing(df, "v").collect()) == [1, 4]
