@@ -5,7 +5,7 @@ WITH cells AS (
         data_privacy_level, ai_ethics_committee, survey_source, data_collection_method))
 ), shares AS (
     SELECT column_name, quarter, value, count(*) / sum(count(*)) OVER (PARTITION BY column_name, quarter) AS share
-    FROM cells GROUP BY ALL
+    FROM cells GROUP BY column_name, quarter, value
 ), steps AS (
     SELECT quarter, lag(quarter) OVER (ORDER BY quarter) AS previous_quarter FROM (SELECT DISTINCT quarter FROM cells)
 ), pairs AS (  -- every value of a column in every step
