@@ -142,12 +142,13 @@ def contaminated_documents(docs: DataFrame, benchmark: DataFrame, gram_words: in
     seeds = write_once(_item_seeds(benchmark, gram_words), "seeds")
     margin = seeds.agg(F.max("item_words")).first()[0] or 0
     passages = write_once(_passages(docs, _bitmap(seeds), gram_words, margin), "passages")
-    hits = passages.select("doc_id", "first_word", F.explode("grams").alias("seed")).join(
-        seeds.select("item_id", "seed"), "seed")
-    seen = write_once(hits.groupBy("item_id", "seed").agg(F.count(F.lit(1)).alias("hits")), "seen")
+    grams = passages.select("doc_id", "first_word", F.explode("grams").alias("seed"))
+    # Counted before they meet the items: a phrase common to many texts and items never multiplies.
+    seen = write_once(grams.groupBy("seed").agg(F.count(F.lit(1)).alias("hits")).join(
+        seeds.select("item_id", "seed").distinct(), "seed"), "seen")
     usual = seen.groupBy("item_id").agg(F.percentile_approx("hits", 0.5).alias("usual"))
     rare = seen.join(usual, "item_id").where(F.col("hits") <= RARE_FACTOR * F.col("usual")).select("item_id", "seed")
-    pairs = hits.join(rare, ["item_id", "seed"], "left_semi").select("doc_id", "first_word", "item_id").distinct()
+    pairs = grams.join(rare, "seed").select("doc_id", "first_word", "item_id").distinct()
     texts = benchmark.select("item_id", F.col("text").alias("item"))
     scored = pairs.join(passages.select("doc_id", "first_word", "passage"), ["doc_id", "first_word"]) \
                   .join(texts, "item_id").select("doc_id", "item_id", _score("item", "passage").alias("score"))
