@@ -38,6 +38,28 @@ def write_table(df: DataFrame, name: str) -> None:
     spark.sql(f"ALTER TABLE {full_name} SET LOCATION '{folder}'")
 
 
+def ensure_batch_table(spark: SparkSession, name: str, columns: str) -> None:
+    """Create table ``database.table`` with ``columns``, kept in one partition per batch, unless it exists.
+
+    A session whose catalog has not seen the table finds the batches stored before.
+    """
+    database, table = name.split(".", 1)
+    folder = f"{ensure_database(spark, database)}/{table}"
+    if not spark.catalog.tableExists(name):
+        spark.sql(f"CREATE TABLE `{database}`.`{table}` ({columns}, batch_id bigint) "
+                  f"USING parquet PARTITIONED BY (batch_id) LOCATION '{folder}'")
+        path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)  # must exist to be searched
+        path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).mkdirs(path)
+        spark.catalog.recoverPartitions(name)
+
+
+def store_batch(df: DataFrame, name: str, batch_id: int) -> None:
+    """Add ``df`` to a batch table; storing the same batch again replaces it."""
+    database, table = name.split(".", 1)
+    df.sparkSession.sql(f"INSERT OVERWRITE TABLE `{database}`.`{table}` PARTITION (batch_id = {int(batch_id)}) "
+                        "SELECT * FROM {batch}", batch=df)
+
+
 def read_table(spark: SparkSession, name: str) -> DataFrame:
     """Read a stored table back (a lazy scan)."""
     spark.catalog.refreshTable(name)
