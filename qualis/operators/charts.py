@@ -13,21 +13,17 @@ from qualis.operators.attach import scalar_struct
 from qualis.operators.quantiles import long_values, quantile_summary
 
 
-def bin_index(x: Column, lo: Column, w: Column, bins: int) -> Column:
-    """0-based equal-width bin of x: [lo + i w, lo + (i + 1) w), the last bin closed.
-
-    The floor of (x - lo) / w is corrected against the bin edges themselves, so
-    values on an edge land where the edge arithmetic puts them. Pass plain
-    column references: the arguments appear several times in the expression.
-    """
-    return _bin_from_guess(x, lo, w, _bin_guess(x, lo, w, bins), bins)
-
-
 def _bin_guess(x: Column, lo: Column, w: Column, bins: int) -> Column:
     return F.least(F.greatest(F.floor((x - lo) / w), F.lit(0)), F.lit(bins - 1))
 
 
 def _bin_from_guess(x: Column, lo: Column, w: Column, i0: Column, bins: int) -> Column:
+    """0-based equal-width bin of x: [lo + i w, lo + (i + 1) w), the last bin closed.
+
+    The guess ``i0`` is corrected against the bin edges themselves, so values
+    on an edge land where the edge arithmetic puts them. Pass plain column
+    references: the arguments appear several times in the expression.
+    """
     n = F.lit(bins)
     i1 = (F.when(x < lo + i0 * w, i0 - 1)
            .when((i0 < n - 1) & (x >= lo + (i0 + 1) * w), i0 + 1)

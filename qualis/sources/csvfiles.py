@@ -52,12 +52,17 @@ def infer_types(text: DataFrame) -> dict[str, T.DataType]:
 
 
 def read_csv(spark: SparkSession, path: str, fields: Sequence[tuple[str, T.DataType]] | None = None,
-             multi_line: bool = True) -> DataFrame:
-    """Read a headed CSV; cells that do not parse as their column's type become null."""
+             multi_line: bool = True, unreadable: str | None = None) -> DataFrame:
+    """Read a headed CSV; cells that do not parse as their column's type become null.
+
+    ``unreadable`` names an extra column that lists, per row, the columns with such a cell.
+    """
     text = read_csv_text(spark, path, multi_line)
     types = dict(fields) if fields else infer_types(text)
-    cols = [typed_cell(F.col(f"`{c}`"), types.get(c, T.StringType()))[0].cast(types.get(c, T.StringType())).alias(c)
-            for c in text.columns]
+    cells = {c: typed_cell(F.col(f"`{c}`"), types.get(c, T.StringType())) for c in text.columns}
+    cols = [value.cast(types.get(c, T.StringType())).alias(c) for c, (value, _) in cells.items()]
+    if unreadable:
+        cols.append(F.array_compact(F.array(*[F.when(bad, F.lit(c)) for c, (_, bad) in cells.items()])).alias(unreadable))
     return text.select(*cols)
 
 

@@ -42,6 +42,8 @@ def test_csv_with_given_schema_nulls_bad_cells(spark, scratch_dir):
         fh.write("n,x,b\n1,2.5,True\n12 000,abc,true\n")
     df = read_csv(spark, path, [("n", T.LongType()), ("x", T.DoubleType()), ("b", T.BooleanType())])
     assert [tuple(r) for r in df.collect()] == [(1, 2.5, True), (None, None, None)]
+    df = read_csv(spark, path, [("n", T.LongType()), ("x", T.DoubleType()), ("b", T.BooleanType())], unreadable="bad")
+    assert [r.bad for r in df.collect()] == [[], ["n", "x", "b"]]
 
 
 def test_sort_by_missing_last_and_drop_missing(spark):
