@@ -2,30 +2,32 @@
 
 1. Every word n-gram of the corpus is looked up in a fixed-size bitmap of the
    items' n-grams. Each stretch of text around the hits becomes a passage.
-2. The passages' n-grams join the items' n-grams (the seeds). A seed that turns
-   up far more often than its item's other seeds is a common phrase and proves
-   nothing, so only the rare ones pair a passage with an item.
+2. Each passage meets every item that shares an n-gram (a seed) with it, however
+   common that seed is: a widely copied item has common seeds as well. The items
+   come to the passages in blocks of bounded size, so a phrase common to many
+   texts and items never multiplies rows.
 3. Smith-Waterman alignment of the two word sequences scores each pair, which
-   tolerates replaced, inserted and dropped words.
+   tolerates replaced, inserted and dropped words. Pairs with too few words in
+   common to reach the minimum score are not aligned.
 """
 
 from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from functools import lru_cache, reduce
 
 import numpy as np
 import pandas as pd
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from qualis.session import write_once
 
 GRAM_WORDS = 5
 MIN_SCORE = 0.5
-RARE_FACTOR = 8
+BLOCK_SEEDS = 2_000_000  # of the items that a task holds at a time
 BITMAP_BITS = 1 << 24
 _SEGMENT_BITS = 1 << 15  # of one row of Spark's bitmap aggregate
 _words = re.compile(r"\w+").findall
@@ -93,14 +95,11 @@ def _passages(docs: DataFrame, bitmap: np.ndarray, n: int, margin: int) -> DataF
                 hits = np.flatnonzero(bits[bit >> 3] >> (bit & 7) & 1)
                 if len(hits):
                     for near in np.split(hits, np.flatnonzero(np.diff(hits) > margin) + 1):
-                        first = max(0, int(near[0]) - margin)
-                        rows.append((doc, first, " ".join(words[first:int(near[-1]) + n + margin]),
-                                     np.unique(grams[near]).tolist()))
-            yield pd.DataFrame(rows, columns=["doc_id", "first_word", "passage", "grams"])
+                        rows.append((doc, " ".join(words[max(0, int(near[0]) - margin):int(near[-1]) + n + margin])))
+            yield pd.DataFrame(rows, columns=["doc_id", "passage"])
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    return docs.select("doc_id", "text").where("text IS NOT NULL").mapInPandas(
-        cut, f"doc_id {kind}, first_word int, passage string, grams array<long>")
+    return docs.select("doc_id", "text").dropna().mapInPandas(cut, f"doc_id {kind}, passage string")
 
 
 def alignment_score(item: list[str], passage: list[str]) -> float:
@@ -122,9 +121,48 @@ def alignment_score(item: list[str], passage: list[str]) -> float:
     return best / len(item)
 
 
-@F.pandas_udf(T.DoubleType())
-def _score(items: pd.Series, passages: pd.Series) -> pd.Series:
-    return pd.Series([alignment_score(_words(i.lower()), p.split(" ")) for i, p in zip(items, passages)], dtype=float)
+class _Items:
+    """Test items that can be looked up by their n-grams."""
+
+    def __init__(self, items: pd.DataFrame, n: int) -> None:
+        self.n, self.known = n, _WordHashes()
+        self.ids, self.words = list(items["item_id"]), [_words(text.lower()) for text in items["text"]]
+        seeds = [np.unique(_gram_hashes(words, n, self.known)) for words in self.words]
+        owners = np.repeat(np.arange(len(seeds)), [len(s) for s in seeds])
+        seeds = np.concatenate([np.empty(0, np.int64), *seeds])
+        order = np.argsort(seeds)
+        self.seeds, self.owners = seeds[order], owners[order]
+
+    def found_in(self, passage: str, min_score: float) -> list[tuple[object, float]]:
+        """(item_id, score) of each item that shares an n-gram with the passage and scores at least ``min_score``."""
+        words = passage.split(" ")
+        grams = np.unique(_gram_hashes(words, self.n, self.known))
+        ranges = zip(np.searchsorted(self.seeds, grams), np.searchsorted(self.seeds, grams, "right"))
+        sharing = {i for first, end in ranges if first < end for i in self.owners[first:end].tolist()}
+        present, found = set(words), []
+        for i in sharing:
+            item = self.words[i]
+            # No alignment matches more words than the two have in common.
+            if sum(map(present.__contains__, item)) / len(item) >= min_score:
+                score = alignment_score(item, words)
+                if score >= min_score:
+                    found.append((self.ids[i], score))
+        return found
+
+
+def _leaks(passages: DataFrame, items: DataFrame, n: int, min_score: float) -> DataFrame:
+    """(doc_id, item_id, score) of the items found in each passage; ``items`` must fit in a task's memory."""
+    shared = passages.sparkSession.sparkContext.broadcast(items.toPandas())
+
+    def find(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        index = _Items(shared.value, n)
+        found_in = lru_cache(20_000)(lambda passage: index.found_in(passage, min_score))  # copies are aligned once
+        for batch in batches:
+            yield pd.DataFrame([(doc, item, score) for doc, passage in zip(batch["doc_id"], batch["passage"])
+                                for item, score in found_in(passage)], columns=["doc_id", "item_id", "score"])
+
+    kinds = [frame.schema[c].dataType.simpleString() for frame, c in ((passages, "doc_id"), (items, "item_id"))]
+    return passages.mapInPandas(find, "doc_id {}, item_id {}, score double".format(*kinds))
 
 
 def contaminated_documents(docs: DataFrame, benchmark: DataFrame, gram_words: int = GRAM_WORDS,
@@ -140,19 +178,15 @@ def contaminated_documents(docs: DataFrame, benchmark: DataFrame, gram_words: in
     Returns doc_id, item_id, score.
     """
     seeds = write_once(_item_seeds(benchmark, gram_words), "seeds")
-    margin = seeds.agg(F.max("item_words")).first()[0] or 0
-    passages = write_once(_passages(docs, _bitmap(seeds), gram_words, margin), "passages")
-    grams = passages.select("doc_id", "first_word", F.explode("grams").alias("seed"))
-    # Counted before they meet the items: a phrase common to many texts and items never multiplies.
-    seen = write_once(grams.groupBy("seed").agg(F.count(F.lit(1)).alias("hits")).join(
-        seeds.select("item_id", "seed").distinct(), "seed"), "seen")
-    usual = seen.groupBy("item_id").agg(F.percentile_approx("hits", 0.5).alias("usual"))
-    rare = seen.join(usual, "item_id").where(F.col("hits") <= RARE_FACTOR * F.col("usual")).select("item_id", "seed")
-    pairs = grams.join(rare, "seed").select("doc_id", "first_word", "item_id").distinct()
-    texts = benchmark.select("item_id", F.col("text").alias("item"))
-    scored = pairs.join(passages.select("doc_id", "first_word", "passage"), ["doc_id", "first_word"]) \
-                  .join(texts, "item_id").select("doc_id", "item_id", _score("item", "passage").alias("score"))
-    return scored.where(F.col("score") >= min_score).groupBy("doc_id", "item_id").agg(F.max("score").alias("score"))
+    margin, n_seeds = seeds.agg(F.max("item_words"), F.count("seed")).first()
+    # Dealt out evenly: aligning takes longer than reading, and passages may come from few of the files.
+    tasks = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    passages = write_once(_passages(docs, _bitmap(seeds), gram_words, margin or 0), "passages").repartition(tasks)
+    items = benchmark.select("item_id", "text").dropna().distinct()
+    blocks = n_seeds // BLOCK_SEEDS + 1
+    block = F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks))
+    found = [write_once(_leaks(passages, items.where(block == i), gram_words, min_score), "leaks") for i in range(blocks)]
+    return reduce(DataFrame.unionByName, found).groupBy("doc_id", "item_id").agg(F.max("score").alias("score"))
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, **parameters) -> DataFrame:

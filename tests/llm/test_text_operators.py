@@ -49,6 +49,25 @@ def test_leaks_are_found_through_edits(spark):
     assert decontamination.contaminated_documents(docs.limit(0), benchmark).count() == 0
 
 
+def test_widely_copied_items_are_found_beside_a_rare_whole_copy(spark):
+    # Made-up passages for the test: one whole copy, many edited ones, and many of the first half only.
+    item = [f"w{i}" for i in range(40)]
+    edited = [f"new{i}" if i % 8 == 7 else word for i, word in enumerate(item)]
+    texts = [item] + [[f"a{i}"] + edited for i in range(12)] + [item[:22] + [f"b{i}"] for i in range(200)] + [item[:12]] * 30
+    docs = spark.createDataFrame([(i, " ".join(text)) for i, text in enumerate(texts)], "doc_id long, text string")
+    benchmark = spark.createDataFrame([(1, " ".join(item))], "item_id long, text string")
+    got = {r.doc_id: r.score for r in decontamination.contaminated_documents(docs, benchmark).collect()}
+    assert got.keys() == set(range(213)) and got[0] == 1.0 and got[1] >= 0.7 and got[212] == 0.55
+
+
+def test_items_in_several_blocks_give_the_same_leaks(spark, monkeypatch):
+    items = [[f"w{i}-{k}" for k in range(10)] for i in range(20)]
+    docs = spark.createDataFrame([(i, " ".join(item)) for i, item in enumerate(items)], "doc_id long, text string")
+    monkeypatch.setattr(decontamination, "BLOCK_SEEDS", 150)
+    assert sorted((r.doc_id, r.item_id) for r in decontamination.contaminated_documents(
+        docs, docs.withColumnRenamed("doc_id", "item_id")).collect()) == [(i, i) for i in range(20)]
+
+
 def test_alignment_score_matches_a_plain_table():
     drawn = random.Random(1)
     for _ in range(200):
