@@ -27,11 +27,17 @@ BLOCKS = frozenset("address article aside blockquote body caption center dd deta
 DROPPED = frozenset("aside button datalist dialog footer form head iframe input menu nav noscript object script select "
                     "style svg template textarea".split())
 DROPPED_ROLES = frozenset("alert alertdialog banner complementary contentinfo dialog form navigation search".split())
+# Of these, the ones that hold no readable text at all.
+UNREADABLE = frozenset("datalist head iframe input noscript object script select style svg template textarea".split())
 # Words in class names and ids of page furniture and reader comments.
 FURNITURE = regex.compile(
     r"(?<![a-z])(ad|ads|advert|adverts|advertisement|banner|breadcrumb|breadcrumbs|comment|comments|consent|cookie|"
     r"cookies|disqus|footer|masthead|menu|modal|nav|navbar|navigation|newsletter|notice|popup|promo|related|share|sidebar|"
     r"social|sponsor|sponsored|subscribe|toolbar|widget)(?![a-z])", regex.IGNORECASE)
+COMMENTS = regex.compile(r"comment|disqus", regex.IGNORECASE)
+# Names that tell what the page has or lacks, such as has-sidebar or comments-open, not what the element is.
+STATE = regex.compile(r"(?:has|have|no|not|with|without|show|hide)[-_].*|.*[-_](?:open|closed|enabled|disabled|on|off)",
+                      regex.IGNORECASE)
 # An opening tag ends an open element of these kinds, unless a border lies between them.
 ENDED_BY = {"li": ({"li"}, {"ul", "ol", "menu"}), "dt": ({"dt", "dd"}, {"dl"}), "dd": ({"dt", "dd"}, {"dl"}),
             "tr": ({"tr", "td", "th"}, {"table"}), "td": ({"td", "th"}, {"tr", "table"}), "th": ({"td", "th"}, {"tr", "table"}),
@@ -40,28 +46,35 @@ ENDED_BY = {"li": ({"li"}, {"ul", "ol", "menu"}), "dt": ({"dt", "dd"}, {"dl"}),
 
 class _Element:
     __slots__ = ("tag", "parent", "dropped", "linked", "start", "end", "chars", "tags", "link_chars", "link_tags",
-                 "density", "density_sum", "holds_blocks")
+                 "density", "density_sum", "holds_blocks", "number", "furniture", "in_comments", "unreadable", "plain")
 
     def __init__(self, tag: str, parent: "_Element | None", dropped: bool, start: int) -> None:
         self.tag, self.parent, self.dropped, self.start, self.end = tag, parent, dropped, start, start
         self.linked = tag == "a" or parent is not None and parent.linked
         self.chars = self.link_chars = self.density_sum = self.density = 0
         self.tags, self.link_tags, self.holds_blocks = 1, int(tag == "a"), False
+        self.number, self.furniture, self.in_comments, self.unreadable = 0, False, False, False
+        self.plain = 0  # characters outside links, those of dropped elements included
 
 
-def _is_furniture(tag: str, attributes: dict[str, str | None]) -> bool:
-    names = f"{attributes.get('class') or ''} {attributes.get('id') or ''}"
-    if tag == "article":
-        return "comment" in names.lower()
-    return (attributes.get("role") in DROPPED_ROLES or "hidden" in attributes
-            or tag not in ("html", "body", "main") and bool(FURNITURE.search(names)))
+def _furniture_names(tag: str, attributes: dict[str, str | None]) -> str:
+    """The class names and id by which the element is page furniture or holds reader comments."""
+    if tag in ("html", "body", "main"):
+        return ""
+    names = f"{attributes.get('class') or ''} {attributes.get('id') or ''}".split()
+    kind = COMMENTS if tag == "article" else FURNITURE
+    return " ".join(name for name in names if kind.search(name) and not STATE.fullmatch(name))
 
 
 class _Page(HTMLParser):
-    """Elements in the order they close, each with its range in ``pieces`` (texts, and None between blocks)."""
+    """Elements in the order they close, each with its range in ``pieces`` (texts, and None between blocks).
 
-    def __init__(self) -> None:
+    ``kept`` holds the numbers of elements, in the order they open, that stay whatever their kind and names.
+    """
+
+    def __init__(self, kept: frozenset[int] = frozenset()) -> None:
         super().__init__(convert_charrefs=True)
+        self.kept, self.opened, self.furniture, self.articles = kept, 0, [], []
         self.root = _Element("", None, False, 0)
         self.stack, self.closed, self.pieces = [self.root], [], []
 
@@ -71,6 +84,7 @@ class _Page(HTMLParser):
             self.pieces.append(None)
         element.end = len(self.pieces)
         above = element.parent
+        above.plain += element.plain
         if not element.dropped:
             for part in ("chars", "tags", "link_chars", "link_tags"):
                 setattr(above, part, getattr(above, part) + getattr(element, part))
@@ -95,16 +109,30 @@ class _Page(HTMLParser):
         if tag in BLOCKS:
             self._close_last({"p"}, BLOCKS - {"p"})
             self.pieces.append(None)
-        above = self.stack[-1]
-        dropped = (above.dropped or tag in DROPPED or bool(attrs) and _is_furniture(tag, dict(attrs))
+        above, attributes = self.stack[-1], dict(attrs)
+        names = _furniture_names(tag, attributes) if attrs else ""
+        hidden = tag != "article" and "hidden" in attributes
+        dropped = (tag in DROPPED or bool(names) or hidden or tag != "article" and attributes.get("role") in DROPPED_ROLES
                    or tag == "header" and not any(x.tag in ("article", "main") for x in self.stack))
-        self.stack.append(_Element(tag, above, dropped, len(self.pieces)))
+        self.opened += 1
+        element = _Element(tag, above, above.dropped or dropped and self.opened not in self.kept, len(self.pieces))
+        element.number, element.furniture = self.opened, dropped
+        element.unreadable = above.unreadable or tag in UNREADABLE or hidden
+        element.in_comments = above.in_comments or bool(COMMENTS.search(names))
+        if not element.unreadable and not element.in_comments:
+            if names:
+                self.furniture.append(element)
+            if tag in ("article", "main"):
+                self.articles.append(element)
+        self.stack.append(element)
 
     def handle_endtag(self, tag: str) -> None:
         self._close_last({tag}, BLOCKS - {tag} if tag not in BLOCKS else frozenset())
 
     def handle_data(self, data: str) -> None:
         within = self.stack[-1]
+        if not within.unreadable and not within.linked:
+            within.plain += len(data.strip())
         if not within.dropped:
             self.pieces.append(data)
             n = len(data) - data.count(" ") if data.isspace() else len(data)
@@ -117,6 +145,20 @@ class _Page(HTMLParser):
             self._close()
         self.root.end = len(self.pieces)
 
+    def wrappers(self) -> frozenset[int]:
+        """Numbers of the dropped elements that hold the page's article or most of its text.
+
+        Teasers are articles too, so only those of at least half the longest one's text count.
+        """
+        longest = max((x.plain for x in self.articles), default=0)
+        found = {x.number for x in self.furniture if 2 * x.plain > self.root.plain}
+        for x in self.articles:
+            while 2 * x.plain > longest and x.parent is not None:
+                x = x.parent
+                if x.furniture:
+                    found.add(x.number)
+        return frozenset(found)
+
 
 def _density(x: _Element, link_share: float) -> float:
     """Composite text density: characters per tag, lowered as links make up more of the text and tags."""
@@ -132,6 +174,10 @@ def main_text(html: str) -> str:
     page = _Page()
     page.feed(html)
     page.finish()
+    if kept := page.wrappers():
+        page = _Page(kept)
+        page.feed(html)
+        page.finish()
     root = page.root
     link_share = root.link_chars / max(1, root.chars)
     for x in page.closed:  # children close before their parents

@@ -86,6 +86,12 @@ def test_alignment_score_matches_a_plain_table():
     ('<div class="menu"><a href=x>m</a></div><div id=c><h2>T</h2><p>Hello  <b>wor</b>ld.</p><ul><li>one<li>two</ul>'
      '<section class="comments"><p>A reader wrote this long remark.</p></section></div><form>f</form>', "T\nHello world.\none\ntwo"),
     ("<nav><a href=x>only a menu</a></nav>", ""),
+    ('<div class="layout has-sidebar"><div class="site-sidebar">Side</div><p>A story.</p></div>', "A story."),
+    ('<main><div class="page sidebar"><article class="post no-comments"><p>A story.</p></article></div></main>', "A story."),
+    ('<div class="page sidebar"><p>A long story without an article element.</p></div>',
+     "A long story without an article element."),
+    ('<article><p>A whole long story.</p></article><div class="related-posts"><article><p>Teaser</p></article></div>'
+     '<div id="comments"><article class="comment-body"><p>A reader wrote this long remark.</p></article></div>', "A whole long story."),
     ("<div>" * 3000 + "deep" + "</div>" * 3000, "deep")])
 def test_main_text(html, text):
     assert html_text.main_text(html) == text
