@@ -17,8 +17,17 @@ ROUNDS = 8
 MAIL = r"(?<![\w.%+-])[\w.%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)+"
 IPV4 = r"\d{1,3}(?:\.\d{1,3}){3}"
 DATE = r"\d{4}-\d{2}-\d{2}|\d{2}/\d{2}/\d{4}|\d{2}\.\d{2}\.\d{4}"
-PHONE = r"\+\d{1,3}[ .-]?\(?\d{3}\)?[ .-]?\d{3}[ .-]?\d{4}|\(\d{3}\) ?\d{3}[ .-]\d{4}|\d{3}[.-]\d{3}[.-]\d{4}"
-CARD = r"\d{13,19}|\d{4}(?:[ -]\d{4}){3}"
+# Country codes of one and two digits; all others have three.
+COUNTRY_CODE = r"[17]|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|\d{3}"
+# A digit of a phone number with what may separate it from the one before, and a trunk zero in brackets.
+NEXT = r"(?:(?: - | ?\(|\)[ -]?|[ \u00A0\u202F./-])?\d)"
+TRUNK = r"(?:[ \u00A0\u202F]?\(0\))?"
+# Numbers of fixed length end there, even if another number follows; the others have 8 to 15 digits in all.
+# Groups of three zeros are a sum such as +25 000 000.
+INTERNATIONAL = (rf"\+(?!\d{{1,3}}(?:[ .]000)+(?!\d))(?:[17]{NEXT}{{10}}|3[34]{TRUNK}{NEXT}{{9}}|44{TRUNK}{NEXT}{{9,10}}|"
+                 rf"(?![017]|3[34]|44)(?:\d{{2}}{TRUNK}{NEXT}{{6,13}}|\d{{3}}{TRUNK}{NEXT}{{5,12}}))")
+PHONE = r"\+\d{1,3}[ .-]?\(?\d{3}\)?[ .-]?\d{3}[ .-]?\d{4}|\(\d{3}\) ?\d{3}[ .-]\d{4}|\d{3}[.-]\d{3}[.-]\d{4}|" + INTERNATIONAL
+CARD = r"\d{13,19}|\d{4}(?:[ -]\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{4,5}"
 ANY = rf"{MAIL}|(?<![\p{{L}}\d.+])(?:{IPV4}|{DATE}|{PHONE}|{CARD})(?![\p{{L}}\d]|[.-]\d)"
 # 1900-01-01 to 2099-12-31 holds 17 * 4297 days.
 FIRST_DAY, DAY_HALVES = "1900-01-01", (17, 4297)
@@ -86,8 +95,10 @@ def pseudonym(value: Column, key: str) -> Column:
         other = F.date_add(F.lit(FIRST_DAY).cast("date"), permute(day, DAY_HALVES, "date", key).cast("int"))
         return F.when((day >= 0) & (day < DAY_HALVES[0] * DAY_HALVES[1]), F.date_format(other, pattern)).otherwise(value)
 
-    # A phone number keeps its country code: what stands before the last ten digits.
-    phone = F.concat(F.substr(digits, F.lit(1), n - 10), _permute_digits(F.right(digits, F.lit(10)), "phone", key))
+    # An international phone number keeps its country code and a trunk zero in brackets.
+    code = F.when(value.startswith("+"), F.length(F.regexp_extract(digits, f"^(?:{COUNTRY_CODE})", 0))
+                  + value.contains("(0)").cast("int")).otherwise(0)
+    phone = F.concat(F.substr(digits, F.lit(1), code), _permute_digits(F.substr(digits, code + 1, n - code), "phone", key))
     body = _permute_digits(F.substr(digits, F.lit(1), n - 1), "card", key)
     card = F.concat(body, F.pmod(-_luhn_sum(F.concat(body, F.lit("0"))), F.lit(10)).cast("string"))
 

@@ -114,6 +114,26 @@ def test_pseudonyms_keep_form_and_links(spark):
     assert tuple(moved.agg(F.count_distinct("p"), F.min("p"), F.max("p")).first()) == (days, 0, days - 1)
 
 
+def test_pseudonyms_of_phones_and_cards_in_any_grouping(spark):
+    # Made-up phone numbers and a test card number.
+    phones = {"+44 20 7946 0958": 2, "+33 1 23 45 67 89": 2, "+34 612 345 678": 2, "+49 30 901820": 2, "+49 (0)30 901820": 3,
+              "+351 21 123 4567": 3, "+1 487 555 7209": 1, "+442079460958": 2, "+49 30/901820": 2}
+    values = [*phones, "3782 822463 10005", "3782-822463-10005"]
+    kept = ["+25 000 000", "3782 822463 10006", "+12 345"]
+    docs = spark.createDataFrame([(i, f"x {v}, and {v}.") for i, v in enumerate(values + kept)], "doc_id long, text string")
+    got = {r.doc_id: r for r in pii.pseudonymise(docs, "key").collect()}
+    new = {}
+    for i, v in enumerate(values):
+        first, second = got[i].text[2:-1].split(", and ")
+        assert first == second != v and got[i].n_replaced == 2
+        new[v] = "".join(c for c in first if c.isdigit())
+        assert [c.isdigit() for c in first] == [c.isdigit() for c in v]
+        assert new[v][:phones.get(v, 0)] == "".join(c for c in v if c.isdigit())[:phones.get(v, 0)]
+    assert new["+44 20 7946 0958"] == new["+442079460958"] and new["+49 30 901820"] == new["+49 30/901820"]
+    assert new["+49 (0)30 901820"][3:] == new["+49 30 901820"][2:]
+    assert all(got[len(values) + i].n_replaced == 0 for i in range(len(kept)))
+
+
 def test_languages_of_held_out_documents(spark):
     for scale in ("sf0.01", "odd"):
         truth = {r.doc_id: r for r in spark.read.parquet(f"{data_dir(scale)}/documents.parquet").collect()}
