@@ -185,16 +185,13 @@ def main_text(html: str) -> str:
         x.parent.density_sum += x.density
     best = max((x for x in [*page.closed, root] if x.holds_blocks), key=lambda x: x.density_sum, default=root)
     way = [best]
-    while way[-1].parent is not None and way[-1].tag not in ("article", "main", "body"):
+    while way[-1].parent is not None and way[-1].tag != "body":
         way.append(way[-1].parent)
-    top = way[-1]
-    if top.tag in ("article", "main"):
-        chosen = [top]
-    else:
-        threshold = min((x.density for x in way if x.tag not in ("", "html")), default=0.0)
-        beside = {id(x) for x in way}
-        chosen = [x for x in page.closed if id(x.parent) in beside and id(x) not in beside and x.parent is not best
-                  and x.density >= threshold] + [best]
+    threshold = min((x.density for x in way if x.tag not in ("", "html")), default=0.0)
+    top = next((x for x in way if x.tag in ("article", "main")), best)  # an article stays whole
+    above = {id(x) for x in way[way.index(top) + 1:]}
+    chosen = [x for x in page.closed if id(x.parent) in above and id(x) not in above and x is not top
+              and x.density >= threshold] + [top]
     lines = []
     for x in sorted(chosen, key=lambda x: x.start):
         block: list[str] = []

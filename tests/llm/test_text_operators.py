@@ -92,6 +92,8 @@ def test_alignment_score_matches_a_plain_table():
      "A long story without an article element."),
     ('<article><p>A whole long story.</p></article><div class="related-posts"><article><p>Teaser</p></article></div>'
      '<div id="comments"><article class="comment-body"><p>A reader wrote this long remark.</p></article></div>', "A whole long story."),
+    ("<body>" + "<article><p>One part of the story.<p>Another part of it.<p>And one more part.</article>" * 2 + "<p>End.</p></body>",
+     "\n".join(["One part of the story.", "Another part of it.", "And one more part."] * 2)),
     ("<div>" * 3000 + "deep" + "</div>" * 3000, "deep")])
 def test_main_text(html, text):
     assert html_text.main_text(html) == text
