@@ -19,7 +19,6 @@ from pyspark.sql import functions as F
 from qualis.session import write_once
 
 DAMPING = 0.85
-MAX_STEPS = 30
 TOLERANCE = 1e-4
 # Targets of absolute links; relative ones stay on their host and carry no trust elsewhere.
 LINK = r"(?i)href\s*=\s*[\"']?(?:https?:)?//([^/?#\"'\s>]+)"
@@ -65,7 +64,7 @@ def host_links(pages: DataFrame) -> DataFrame:
                  .groupBy("source", "target").agg(F.count(F.lit(1)).alias("links")))
 
 
-def host_trust(seeds: DataFrame, links: DataFrame, damping: float = DAMPING, max_steps: int = MAX_STEPS,
+def host_trust(seeds: DataFrame, links: DataFrame, damping: float = DAMPING,
                tolerance: float = TOLERANCE) -> DataFrame:
     """Trust and distrust of every host that a seed reaches.
 
@@ -88,7 +87,7 @@ def host_trust(seeds: DataFrame, links: DataFrame, damping: float = DAMPING, max
     base = write_once(base.toDF("host", "trust", "distrust"), "seeds")
     scores, total = base, base.agg(F.sum(F.col("trust") + F.col("distrust"))).first()[0] or 0.0
     reached = total
-    for _ in range(max_steps):
+    while True:
         passed = scores.join(flows, "host").select(
             F.col("to").alias("host"), (damping * F.col("trust") * F.col("trust_share")).alias("trust"),
             (damping * F.col("distrust") * F.col("distrust_share")).alias("distrust"))
@@ -96,9 +95,8 @@ def host_trust(seeds: DataFrame, links: DataFrame, damping: float = DAMPING, max
             F.sum("trust").alias("trust"), F.sum("distrust").alias("distrust")), "trust")
         now = scores.agg(F.sum(F.col("trust") + F.col("distrust"))).first()[0] or 0.0
         if now - reached <= tolerance * total:  # scores only grow from step to step
-            break
+            return scores
         reached = now
-    return scores
 
 
 def judge_urls(pages: DataFrame, rules: Sequence[Rule], max_distrust: float = 0.5) -> DataFrame:

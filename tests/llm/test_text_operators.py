@@ -160,6 +160,13 @@ def test_url_rules_and_trust(spark):
                    7: ("notorg", "/", None, "allow"), 8: ("a.org", "/bad/1", "a.org/bad/", "block")}
 
 
+def test_trust_reaches_hosts_far_from_every_seed(spark):
+    links = spark.createDataFrame([(f"h{i}", f"h{i + 1}", 1) for i in range(35)], "source string, target string, links long")
+    seeds = spark.createDataFrame([("h0", 1, 0)], "host string, trust long, distrust long")
+    trust = {r.host: r.trust for r in url_filter.host_trust(seeds, links).collect()}
+    assert trust["h35"] == pytest.approx(0.15 * 0.85 ** 35)
+
+
 def test_every_stage_takes_odd_and_empty_tables(spark):
     docs = spark.read.parquet(f"{data_dir('odd')}/documents.parquet").withColumn("size", F.lit("extra"))
     for name, stage in corpus_pipeline.STAGES:
