@@ -8,8 +8,8 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from qualis.llm import (decontamination, exact_dedup, html_text, language_id, mixing, pii, sharding, simhash, token_counts,
-                        url_filter)
+from qualis.llm import (decontamination, exact_dedup, html_text, jaccard_join, language_id, lexical_search, mixing, pii, sharding,
+                        simhash, source_divergence, token_counts, url_filter)
 from qualis.llm.url_filter import Rule
 from qualis.sources.tables import table_path
 
@@ -80,3 +80,18 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     model = language_id.train(docs.where(~held_out))
     return docs.select("doc_id", held_out.alias("held_out"), language_id.language(docs, model).alias("found")) \
                .select("doc_id", "held_out", "found.lang_pred", "found.score")
+
+
+def source_wording(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each source's wording is from the other sources of its language, and the terms that mark it."""
+    return source_divergence.divergence_audit(_table(spark, data_dir, "documents"))
+
+
+def benchmark_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The documents that match each benchmark item best, by their words."""
+    return lexical_search.best_documents(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"))
+
+
+def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Classes of documents that share most of their word shingles."""
+    return jaccard_join.similar_documents(_table(spark, data_dir, "documents"))
