@@ -3,8 +3,8 @@
 1. Shingles have one order for all documents, frequent ones last. Two sets that
    are similar enough share one of their first shingles, so only those enter
    the index. The order comes from counts in a table of fixed size.
-2. Each index list is sorted by set size and position. A set skips the blocks of
-   a list whose sizes or positions rule out enough shared shingles.
+2. Each index list is sorted by the shingle's position in the sets. A set skips
+   the blocks of a list whose positions rule out enough shared shingles.
 3. In every list, one set of each size class is compared with the others first.
    Its answers settle most of theirs: sets that it links form one class and need
    no further comparison with each other, and a set that is clearly nearer to it
@@ -127,44 +127,46 @@ def _whole_lists(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield pd.concat(rest, ignore_index=True)
 
 
-def _needed(size: np.ndarray, other: np.ndarray, percent: int) -> np.ndarray:
-    """The shared shingles that make two sets of these sizes similar."""
-    return -(-percent * (size + other) // (100 + percent))
-
-
-def _leading_sets(batches: Iterator[pd.DataFrame], percent: int) -> Iterator[pd.DataFrame]:
-    """The lists that hold several sets, with the leading set of each row's size class and of the class below."""
+def _shared_postings(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """The index lists that hold more than one set, from rows sorted by ``shingle``."""
     for rows in _whole_lists(batches):
-        shingle = rows["shingle"].to_numpy()
-        repeated = np.zeros(len(rows), bool)
-        repeated[1:] = shingle[1:] == shingle[:-1]
-        repeated[:-1] |= repeated[1:]
-        rows = rows[repeated]
-        size_class = np.floor(np.log(rows["size"]) / np.log(100 / percent)).astype(int)
-        leads = rows.groupby([rows["shingle"], size_class])["number"].first().rename("lead")
-        own = leads.loc[pd.MultiIndex.from_arrays([rows["shingle"], size_class])].to_numpy() if len(rows) else []
-        below = leads.reindex(pd.MultiIndex.from_arrays([rows["shingle"], size_class - 1])).to_numpy()
-        yield rows.assign(lead=own, lower_lead=pd.array(below, "Int64"))
+        yield rows[rows.duplicated("shingle", keep=False)]
 
 
 def _open_pairs(batches: Iterator[pd.DataFrame], percent: int) -> Iterator[pd.DataFrame]:
-    """Pairs of a list that the leading sets' answers leave open, from rows sorted by shingle and size."""
+    """Pairs of a list that the leading sets' answers leave open, from rows sorted by shingle and position."""
     for rows in _whole_lists(batches):
         shingle, size, at, number, root, lead, near = (
             rows[c].to_numpy() for c in ("shingle", "size", "position", "number", "root", "lead", "similarity"))
+        reach = size * (100 - percent) // percent  # a similar set holds the shingle at most so many positions on
         step, found = 1, []
         while step < len(rows):
-            a = np.flatnonzero((shingle[step:] == shingle[:-step]) & (100 * size[:-step] >= percent * size[step:]))
-            if not len(a):  # sizes only grow along a list: all blocks further on are skipped
+            a = np.flatnonzero((shingle[step:] == shingle[:-step]) & (at[step:] - at[:-step] <= reach[:-step]))
+            if not len(a):  # positions only grow along a list: all blocks further on are skipped
                 break
             b = a + step
-            possible = np.minimum(size[a] - at[a], size[b] - at[b]) >= _needed(size[a], size[b], percent)
+            most = at[a] + np.minimum(size[a] - at[a], size[b] - at[b])
+            needed = -(-percent * (size[a] + size[b]) // (100 + percent))
             settled = (root[a] == root[b]) | (lead[a] == lead[b]) & (np.abs(near[a] - near[b]) > 1 - percent / 100 + 1e-9)
-            keep = possible & ~settled
-            found.append(np.stack([number[a[keep]], number[b[keep]]], axis=1))
+            keep = (most >= needed) & ~settled
+            found.append(np.stack([number[a[keep]], size[a[keep]], number[b[keep]], size[b[keep]]], axis=1))
             step += 1
-        pairs = np.concatenate(found) if found else np.empty((0, 2), np.int64)
-        yield pd.DataFrame({"a": pairs.min(axis=1), "b": pairs.max(axis=1)}).drop_duplicates()
+        pairs = np.concatenate(found) if found else np.empty((0, 4), np.int64)
+        turned = pairs[:, 0] > pairs[:, 2]
+        pairs[turned] = pairs[turned][:, [2, 3, 0, 1]]
+        yield pd.DataFrame(pairs, columns=["a", "a_size", "b", "b_size"])
+
+
+def _likely(pairs: DataFrame, percent: int) -> DataFrame:
+    """The pairs that meet in enough lists to be similar, from one row (a, a_size, b, b_size) for each list.
+
+    Of two similar sets, the one whose indexed shingles end first in the common
+    order has all that they share up to there in lists of both.
+    """
+    met = pairs.groupBy("a", "a_size", "b", "b_size").agg(F.count(F.lit(1)).alias("lists"))
+    needed = F.ceil((F.col("a_size") + F.col("b_size")) * percent / (100 + percent) - 1e-9)
+    beyond = F.ceil(F.greatest("a_size", "b_size") * percent / 100 - 1e-9) - 1
+    return met.where(F.col("lists") >= needed - beyond).select("a", "b")
 
 
 def _compare(batches: Iterator[pa.RecordBatch], words: int) -> Iterator[pa.RecordBatch]:
@@ -220,23 +222,31 @@ def similar_documents(docs: DataFrame, words_per_shingle: int = SHINGLE_WORDS, m
         .withColumn("number", F.monotonically_increasing_id()), "texts")
 
     postings = texts.select("number", "size", F.posexplode("prefix").alias("position", "shingle"))
-    row = "number long, size long, position int, shingle long"
-    lists = write_once(postings.repartition("shingle").sortWithinPartitions("shingle", "size", "number").mapInPandas(
-        lambda batches: _leading_sets(batches, min_percent), f"{row}, lead long, lower_lead long"), "lists")
-    led = lists.select(F.col("lead").alias("a"), F.col("number").alias("b")).unionByName(
-        lists.select(F.col("lower_lead").alias("a"), F.col("number").alias("b"))).where("a <> b").distinct()
-    answers = write_once(_similarities(docs, texts, write_once(led, "pairs"), words_per_shingle), "answers")
+    lists = write_once(postings.repartition("shingle").sortWithinPartitions("shingle").mapInPandas(
+        _shared_postings, "number long, size long, position int, shingle long")
+        .withColumn("size_class", F.floor(F.log("size") / F.log(F.lit(100 / min_percent)))), "lists")
+
+    # The set with the most shared shingles leads: copies resemble their original more than each other.
+    standing = lists.groupBy("number").agg(F.count(F.lit(1)).alias("standing"))
+    leads = write_once(lists.join(standing, "number").groupBy("shingle", "size_class").agg(
+        F.max_by(F.struct(F.col("number").alias("a"), F.col("size").alias("a_size")),
+                 F.struct("standing", "number")).alias("lead")).select("shingle", "size_class", "lead.*"), "leads")
+    members = lists.select("shingle", "size_class", F.col("number").alias("b"), F.col("size").alias("b_size"))
+    of_next_class = leads.withColumn("size_class", F.col("size_class") + 1)
+    led = members.join(leads.unionByName(of_next_class), ["shingle", "size_class"]).where("a <> b")
+    answers = write_once(_similarities(docs, texts, write_once(_likely(led, min_percent), "pairs"), words_per_shingle), "answers")
     similar = f"100 * shared >= {int(min_percent)} * united"
     roots = connected_components(answers.where(similar))
 
     known = answers.select(F.col("a").alias("lead"), F.col("b").alias("number"), (F.col("shared") / F.col("united")).alias("similarity"))
-    settled = lists.join(roots.withColumnRenamed("node", "number"), "number", "left").join(known, ["lead", "number"], "left")
-    settled = settled.withColumn("root", F.coalesce("root", "number")).withColumn(
+    own_lead = leads.select("shingle", "size_class", F.col("a").alias("lead"))
+    settled = lists.join(own_lead, ["shingle", "size_class"]).join(roots.withColumnRenamed("node", "number"), "number", "left") \
+                   .join(known, ["lead", "number"], "left").withColumn("root", F.coalesce("root", "number")).withColumn(
         "similarity", F.coalesce("similarity", F.when(F.col("lead") == F.col("number"), 1.0), F.lit(float("nan"))))
-    left = settled.repartition("shingle").sortWithinPartitions("shingle", "size", "number").mapInPandas(
-        lambda batches: _open_pairs(batches, min_percent), "a long, b long").distinct()
+    left = settled.repartition("shingle").sortWithinPartitions("shingle", "position").mapInPandas(
+        lambda batches: _open_pairs(batches, min_percent), "a long, a_size long, b long, b_size long")
     seen = answers.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-    more = _similarities(docs, texts, write_once(left.join(seen, ["a", "b"], "left_anti"), "pairs"), words_per_shingle)
+    more = _similarities(docs, texts, write_once(_likely(left, min_percent).join(seen, ["a", "b"], "left_anti"), "pairs"), words_per_shingle)
     links = answers.unionByName(write_once(more, "answers")).where(similar)
 
     classes = texts.join(connected_components(links).withColumnRenamed("node", "number"), "number", "left").select(
