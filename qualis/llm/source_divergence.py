@@ -32,6 +32,7 @@ from qualis.session import shared_folder, write_once
 MIN_DOCS = 10
 TOP_TERMS = 10
 _ALL_TERMS = 2**31 - 1
+_DOCS_AT_A_TIME = 500
 _MARK = "\x00"  # between a language and a term; no term contains it
 
 
@@ -44,19 +45,29 @@ def _counted(groups: np.ndarray, terms: pa.ListArray) -> tuple[np.ndarray, pa.Ar
     return group, words.dictionary.take(pa.array(word)), counts
 
 
+def _slices(*columns: pa.Array) -> Iterator[tuple[pa.Array, ...]]:
+    """The columns a few documents at a time, which keeps the arrays of their terms small."""
+    for start in range(0, len(columns[0]), _DOCS_AT_A_TIME):
+        yield tuple(column.slice(start, _DOCS_AT_A_TIME) for column in columns)
+
+
 @F.arrow_udf(T.ArrayType(T.StringType()))
 def _distinct_terms(lang: pa.Array, text: pa.Array) -> pa.Array:
     """The different terms of each text, each marked with the text's language."""
-    doc, term, _ = _counted(np.arange(len(text)), split_terms(text, LETTERS))
-    marked = pc.binary_join_element_wise(lang.take(pa.array(doc)), term, _MARK)
-    return pa.ListArray.from_arrays(pa.array(np.searchsorted(doc, np.arange(len(text) + 1)), pa.int32()), marked)
+    found = [pa.array([], pa.list_(pa.string()))]
+    for langs, texts in _slices(lang, text):
+        doc, term, _ = _counted(np.arange(len(texts)), split_terms(texts, LETTERS))
+        marked = pc.binary_join_element_wise(langs.take(pa.array(doc)), term, _MARK)
+        found.append(pa.ListArray.from_arrays(pa.array(np.searchsorted(doc, np.arange(len(texts) + 1)), pa.int32()), marked))
+    return pa.concat_arrays(found)
 
 
 def _term_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Occurrences of each term in each group of the documents (group, text) of a batch."""
+    """Occurrences of each term in each group, from documents (group, text) a few at a time."""
     for batch in batches:
-        group, term, counts = _counted(batch["group"].to_numpy(), split_terms(batch["text"], LETTERS))
-        yield pa.RecordBatch.from_arrays([pa.array(group), term, pa.array(counts)], ["group", "term", "n"])
+        for groups, texts in _slices(batch["group"], batch["text"]):
+            group, term, counts = _counted(groups.to_numpy(), split_terms(texts, LETTERS))
+            yield pa.RecordBatch.from_arrays([pa.array(group), term, pa.array(counts)], ["group", "term", "n"])
 
 
 def _vocabulary(docs: DataFrame, min_docs: int) -> DataFrame:
