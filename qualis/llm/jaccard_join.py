@@ -136,8 +136,8 @@ def _shared_postings(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 def _open_pairs(batches: Iterator[pd.DataFrame], percent: int) -> Iterator[pd.DataFrame]:
     """Pairs of a list that the leading sets' answers leave open, from rows sorted by shingle and position."""
     for rows in _whole_lists(batches):
-        shingle, size, at, number, root, lead, near = (
-            rows[c].to_numpy() for c in ("shingle", "size", "position", "number", "root", "lead", "similarity"))
+        shingle, size, at, number, standing, root, lead, near = (
+            rows[c].to_numpy() for c in ("shingle", "size", "position", "number", "standing", "root", "lead", "similarity"))
         reach = size * (100 - percent) // percent  # a similar set holds the shingle at most so many positions on
         step, found = 1, []
         while step < len(rows):
@@ -147,8 +147,9 @@ def _open_pairs(batches: Iterator[pd.DataFrame], percent: int) -> Iterator[pd.Da
             b = a + step
             most = at[a] + np.minimum(size[a] - at[a], size[b] - at[b])
             needed = -(-percent * (size[a] + size[b]) // (100 + percent))
+            lists = needed + 1 + -percent * np.maximum(size[a], size[b]) // 100  # that similar sets have in common
             settled = (root[a] == root[b]) | (lead[a] == lead[b]) & (np.abs(near[a] - near[b]) > 1 - percent / 100 + 1e-9)
-            keep = (most >= needed) & ~settled
+            keep = (most >= needed) & (np.minimum(standing[a], standing[b]) >= lists) & ~settled
             found.append(np.stack([number[a[keep]], size[a[keep]], number[b[keep]], size[b[keep]]], axis=1))
             step += 1
         pairs = np.concatenate(found) if found else np.empty((0, 4), np.int64)
@@ -187,7 +188,7 @@ def _compare(batches: Iterator[pa.RecordBatch], words: int) -> Iterator[pa.Recor
 def _similarities(docs: DataFrame, texts: DataFrame, pairs: DataFrame, words: int) -> DataFrame:
     """(a, b, shared, united): shingles in both and in either set of every pair of text numbers."""
     used = pairs.select(F.col("a").alias("number")).unionByName(pairs.select(F.col("b").alias("number"))).distinct()
-    first = texts.join(used, "number").select("number", F.col("first_doc").alias("doc_id"), "text_key")
+    first = write_once(texts.join(used, "number").select("number", F.col("first_doc").alias("doc_id"), "text_key"), "used")
     contents = write_once(docs.withColumn("text_key", _text_key()).join(first, ["doc_id", "text_key"]).select("number", "text"), "contents")
     blocks = pairs.groupBy("a").agg(F.ceil(F.count(F.lit(1)) / _MEMBERS).alias("blocks"))
     members = pairs.join(blocks, "a").select("a", F.pmod("b", "blocks").alias("block"), "b")
@@ -222,13 +223,14 @@ def similar_documents(docs: DataFrame, words_per_shingle: int = SHINGLE_WORDS, m
         .withColumn("number", F.monotonically_increasing_id()), "texts")
 
     postings = texts.select("number", "size", F.posexplode("prefix").alias("position", "shingle"))
-    lists = write_once(postings.repartition("shingle").sortWithinPartitions("shingle").mapInPandas(
-        _shared_postings, "number long, size long, position int, shingle long")
-        .withColumn("size_class", F.floor(F.log("size") / F.log(F.lit(100 / min_percent)))), "lists")
+    shared = write_once(postings.repartition("shingle").sortWithinPartitions("shingle").mapInPandas(
+        _shared_postings, "number long, size long, position int, shingle long"), "shared")
+    standing = shared.groupBy("number").agg(F.count(F.lit(1)).alias("standing"))
+    size_class = F.floor(F.log("size") / F.log(F.lit(100 / min_percent)))
+    lists = write_once(shared.join(standing, "number").withColumn("size_class", size_class), "lists")
 
     # The set with the most shared shingles leads: copies resemble their original more than each other.
-    standing = lists.groupBy("number").agg(F.count(F.lit(1)).alias("standing"))
-    leads = write_once(lists.join(standing, "number").groupBy("shingle", "size_class").agg(
+    leads = write_once(lists.groupBy("shingle", "size_class").agg(
         F.max_by(F.struct(F.col("number").alias("a"), F.col("size").alias("a_size")),
                  F.struct("standing", "number")).alias("lead")).select("shingle", "size_class", "lead.*"), "leads")
     members = lists.select("shingle", "size_class", F.col("number").alias("b"), F.col("size").alias("b_size"))
