@@ -117,10 +117,17 @@ def _search(batches: Iterator[pa.RecordBatch], index: _Index, weights: np.ndarra
     yield best
 
 
+def _no_ranks(docs: DataFrame, items: DataFrame) -> DataFrame:
+    kind = items.schema["item_id"].dataType.simpleString()
+    return docs.sparkSession.createDataFrame([], f"item_id {kind}, rank int, doc_id long, score long")
+
+
 def _search_block(docs: DataFrame, items: DataFrame, n: int) -> DataFrame:
     """Ranks (item_id, rank, doc_id, score) for a block of items, given as rows (item_id, term, count)."""
     spark = docs.sparkSession
     block = items.toPandas()  # at most BLOCK_POSTINGS rows or one item's terms
+    if block.empty:
+        return _no_ranks(docs, items)
     number, ids = pd.factorize(block["item_id"])
     index = _build_index(block.assign(item_no=number))
     notes = write_once(_note_documents(docs, index.terms), "notes")
@@ -161,6 +168,6 @@ def best_documents(docs: DataFrame, items: DataFrame, n: int = BEST) -> DataFram
     postings = write_once(terms.groupBy("item_id", "term").agg(F.count(F.lit(1)).alias("count")), "postings")
     blocks = -(-postings.count() // BLOCK_POSTINGS)
     if not blocks:
-        return docs.sparkSession.createDataFrame([], f"item_id {kind}, rank int, doc_id long, score long")
+        return _no_ranks(docs, postings)
     found = [_search_block(docs, postings.where(F.pmod(F.xxhash64("item_id"), F.lit(blocks)) == i), n) for i in range(blocks)]
     return reduce(DataFrame.unionByName, found)
