@@ -3,17 +3,19 @@
 Spark's exact ``percentile`` aggregate keeps every distinct value of a group in
 one buffer, so a hot group (a third of all rows) would land in a single task.
 ``quantile_summary`` computes the same exact, linearly interpolated quantiles
-(position p * (n - 1), as pandas and NumPy do) in three bounded steps:
+(position p * (n - 1), as pandas and NumPy do) in bounded steps:
 
 1. One aggregation per group: count and a mergeable ``percentile_approx``
    sketch at p - d and p + d (d = 3 / accuracy). The sketch's rank error is at
    most n / accuracy, so the two sketch values bracket the wanted ranks.
-2. One aggregation folds, per group and target, the values below the bracket
+2. While a bracket may still hold more than ``FEW_VALUES`` values, a sketch of
+   the values inside it narrows it to about 1 / 250 of them.
+3. One aggregation folds, per group and target, the values below the bracket
    into one counted row that keeps their maximum, the values above it into one
    that keeps their minimum, and the values inside it into (value, copies)
-   pairs. Equal values collapse, so at most about 6 n / accuracy rows remain
-   per target however the data is skewed.
-3. A running sum over those rows locates the two order statistics around each
+   pairs. So the rows that remain per target don't grow with the table, however
+   the data is skewed.
+4. A running sum over those rows locates the two order statistics around each
    target position and interpolates.
 
 A bracket that misses its target (which the sketch guarantee rules out) raises
@@ -28,9 +30,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from qualis.operators.attach import attach_by_keys
+from qualis.session import write_once
 
 DEFAULT_ACCURACY = 10_000
 APPROX_ACCURACY = 10_000
+FEW_VALUES = 1_000_000
+_GRID = 1000  # equal steps in which a bracket's values are sketched to narrow it
 _BELOW, _INSIDE, _ABOVE = 0, 1, 2
 
 
@@ -40,6 +45,36 @@ def _values(df: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
               .where(F.col("_v").isNotNull() & ~F.isnan(F.col("_v"))))
 
 
+def _narrowed(vals: DataFrame, stats: DataFrame, keys: Sequence[str], probs: Sequence[float], few_groups: bool) -> DataFrame:
+    """``stats`` with tighter brackets around the same target ranks.
+
+    The values inside a bracket are sketched on a grid of ranks. The target's
+    rank among them is known from the count below the bracket, and lies between
+    the grid values one step away on either side.
+    """
+    k = len(probs)
+    targets = F.array(*[F.struct(F.lit(i).alias("_i"), F.col("_sketch")[i].alias("_low"), F.col("_sketch")[k + i].alias("_high"))
+                        for i in range(k)])
+    placed = attach_by_keys(vals, stats.where("n > 0").select(*keys, "n", targets.alias("_targets")), keys, how="inner",
+                            few=few_groups).select(*keys, "n", "_v", F.inline("_targets"))
+    inside = F.when(F.col("_v").between(F.col("_low"), F.col("_high")), F.col("_v"))
+    grid = [step / _GRID for step in range(_GRID + 1)]
+    sketched = placed.groupBy(*keys, "_i").agg(
+        F.first("n").alias("n"), F.count_if(F.col("_v") < F.col("_low")).alias("_below"), F.count(inside).alias("_held"),
+        F.percentile_approx(inside, grid, 10 * _GRID).alias("_grid"), F.min("_v").alias("_least"), F.max("_v").alias("_most"))
+    rank = F.element_at(F.array(*[F.lit(p) for p in probs]), F.col("_i") + 1) * (F.col("n") - 1) - F.col("_below")
+
+    def edge(place: Column, steps: int) -> Column:
+        """The grid value ``steps`` away from the target, itself inside the old bracket."""
+        return F.col("_grid")[F.greatest(F.lit(0), F.least(F.lit(_GRID), place + steps)).cast("int")]
+
+    low, high = edge(F.floor(F.floor(rank) / F.col("_held") * _GRID), -2), edge(F.ceil((F.ceil(rank) + 1) / F.col("_held") * _GRID), 2)
+    bounds = sketched.groupBy(*keys).agg(F.array_sort(F.collect_list(F.struct("_i", low.alias("_low"), high.alias("_high")))).alias("_b"))
+    tighter = bounds.select(*keys, F.concat(F.col("_b._low"), F.col("_b._high")).alias("_sketch"))
+    rest = stats.drop("_sketch")
+    return rest.join(tighter, list(keys), "left") if keys else attach_by_keys(rest, tighter, [])
+
+
 def quantile_summary(df: DataFrame, keys: Sequence[str], value: str, probs: Sequence[float],
                      accuracy: int = DEFAULT_ACCURACY, extra_aggs: Sequence[Column] = (),
                      few_groups: bool = False) -> DataFrame:
@@ -57,6 +92,11 @@ def quantile_summary(df: DataFrame, keys: Sequence[str], value: str, probs: Sequ
     sketch_at = [max(p - d, 0.0) for p in probs] + [min(p + d, 1.0) for p in probs]
     stats = vals.groupBy(*keys).agg(F.count("_v").alias("n"),
                                     F.percentile_approx("_v", sketch_at, accuracy).alias("_sketch"), *extra_aggs)
+    stats = write_once(stats, "quantile_brackets")
+    held = (stats.agg(F.max("n")).first()[0] or 0) * 2 * d
+    while held > FEW_VALUES:
+        stats = write_once(_narrowed(vals, stats, keys, probs, few_groups), "quantile_brackets")
+        held *= 5 / _GRID
     joined = attach_by_keys(vals, stats.where("n > 0").select(*keys, "n", "_sketch"), keys, how="inner", few=few_groups)
 
     def place(i: int) -> Column:

@@ -286,3 +286,23 @@ def test_fingerprint_tells_microseconds_apart(spark):
 
     df = spark.sql("SELECT timestamp_micros(id) AS t FROM range(5)")
     assert df.select(row_fingerprint(df)).distinct().count() == 5
+
+
+def test_quantile_brackets_narrow_until_few_values_remain(spark, monkeypatch):
+    import numpy as np
+    import pandas as pd
+
+    from qualis.operators import quantiles
+
+    rng = np.random.default_rng(5)
+    values = np.concatenate([rng.lognormal(0, 2, 30_000), np.full(9_000, 3.0), rng.integers(0, 9, 6_000)])
+    table = pd.DataFrame({"g": rng.integers(0, 2, len(values)), "x": values})
+    probs = [0.0, 0.01, 0.5, 0.999, 1.0]
+    passes = []
+    narrowed = quantiles._narrowed
+    monkeypatch.setattr(quantiles, "FEW_VALUES", 1)
+    monkeypatch.setattr(quantiles, "_narrowed", lambda *args: passes.append(1) or narrowed(*args))
+    got = quantile_summary(spark.createDataFrame(table), ["g"], "x", probs, accuracy=100).toPandas().set_index("g")
+    assert len(passes) > 1
+    for g, rows in table.groupby("g"):
+        assert np.allclose(got.loc[g, [f"q{i}" for i in range(5)]].astype(float), np.quantile(rows["x"], probs), rtol=1e-12)
