@@ -11,11 +11,12 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from qualis.operators.cleaning import clean
 from qualis.operators.panel import latest_versions
-from qualis.schema import ID_COLUMN
+from qualis.schema import ID_COLUMN, SURVEY_CLEANING, SURVEY_COLUMNS
 from qualis.session import shared_result, write_once
 from qualis.sources import archives as Z
-from qualis.sources.catalog import read_table, write_table
+from qualis.sources.catalog import read_parts, read_table, store_by_part, write_table
 from qualis.sources.csvfiles import CSV_MISSING_TOKENS, unpack_extracts
 from qualis.sources.tables import read_table as read_parquet
 from qualis.sources.tables import read_survey, table_path
@@ -28,6 +29,7 @@ class IngestTargets:
     inventory: str = "ingest.archive_inventory"
     extract_quarantine: str = "ingest.extract_quarantine"
     merged: str = "ingest.merged_responses"
+    clean: str = "ingest.clean_responses"
 
 
 DEFAULT_TARGETS = IngestTargets()
@@ -78,7 +80,30 @@ def merge_survey_extracts(spark: SparkSession, data_dir: str, targets: IngestTar
 
     Versions are taken whole, from whichever source holds the latest, so files
     may arrive in any order or twice. Records without a response id are left out.
+    The stored table is divided by quarter, and only quarters that changed are
+    written again.
     """
     delivered = survey_csv_extract_read(spark, data_dir, targets).drop("extract_id", "record_number")
     versions = read_survey(spark, data_dir).unionByName(delivered).where(f"{ID_COLUMN} IS NOT NULL")
-    return _stored(latest_versions(versions, [ID_COLUMN], "received_at"), targets.merged)
+    store_by_part(latest_versions(versions, [ID_COLUMN], "received_at"), targets.merged, "quarter")
+    return read_parts(spark, targets.merged)
+
+
+def refresh_clean_survey(spark: SparkSession, data_dir: str, targets: IngestTargets = DEFAULT_TARGETS) -> DataFrame:
+    """The daily refresh: clean the newest version of each response from all sources, stored by quarter.
+
+    Sources are the stored responses, the delivered archives and the loose
+    extracts. Rejected records go to the quarantine tables and archives that
+    don't open show in the inventory. Only quarters whose clean rows changed are
+    written again.
+    """
+    archived = ingest_survey_archives(spark, data_dir, targets)
+    quarantined_survey_records(spark, data_dir, targets)
+    archive_inventory(spark, data_dir, targets)
+    extracts = survey_csv_extract_read(spark, data_dir, targets)
+    versions = read_survey(spark, data_dir).select(*SURVEY_COLUMNS)
+    for delivered in (archived, extracts):
+        versions = versions.unionByName(delivered.select(*SURVEY_COLUMNS))
+    latest = write_once(latest_versions(versions.where(f"{ID_COLUMN} IS NOT NULL"), [ID_COLUMN], "received_at"), "latest")
+    store_by_part(write_once(clean(latest, SURVEY_CLEANING), "clean"), targets.clean, "quarter")
+    return read_parts(spark, targets.clean)

@@ -10,10 +10,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from qualis import schema as S
+from qualis.functions.columns import numeric_columns
 from qualis.operators.cleaning import clean
+from qualis.operators.profiles import merge_profiles, profile_columns, profile_figures
 from qualis.operators.profiling import categorical_levels
 from qualis.operators.transforms import as_categorical, categorical_columns, encode_levels
-from qualis.sources.catalog import list_tables, read_table, table_shapes, write_table
+from qualis.session import shared_folder
+from qualis.sources.catalog import list_tables, read_parts, read_table, store_by_part, table_shapes, write_table
+from qualis.sources.csvfiles import read_csv_export, write_csv
 from qualis.sources.tables import read_survey
 
 ETL_CLEAN = "etl.clean"
@@ -21,6 +25,7 @@ ELT_RAW = "elt.raw"
 ELT_CLEAN = "elt.clean"
 TYPED_SURVEY = "typed.survey_responses"
 TYPED_LEVELS = "typed.survey_levels"
+QUARTER_PROFILES = "profiles.survey_quarters"
 
 
 def run_etl(raw: DataFrame, target: str = ETL_CLEAN) -> DataFrame:
@@ -74,3 +79,21 @@ def categorize_survey(spark: SparkSession, data_dir: str, target: str = TYPED_SU
     write_table(categorical_levels(typed, categorical_columns(typed)), levels_target)
     write_table(encode_levels(typed, read_table(spark, levels_target)), target)
     return read_table(spark, target)
+
+
+def quarterly_survey_profiles(spark: SparkSession, data_dir: str, target: str = QUARTER_PROFILES) -> DataFrame:
+    """A stored profile of each quarter's numeric columns, and one of the whole survey derived from them.
+
+    A rerun profiles only the quarters whose rows changed.
+    """
+    raw = read_survey(spark, data_dir)
+    columns = numeric_columns(raw, exclude=(S.ID_COLUMN, "company_id"))
+    store_by_part(raw.select("quarter", *columns), target, "quarter", lambda rows: profile_columns(rows, "quarter", columns))
+    quarters = read_parts(spark, target)
+    return profile_figures(quarters.unionByName(merge_profiles(quarters, "quarter", "all")), "quarter")
+
+
+def survey_csv_export(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """Write the raw survey as CSV files with a header below ``folder``, and return what reads back by path."""
+    raw = read_survey(spark, data_dir)
+    return read_csv_export(spark, write_csv(raw, folder or shared_folder(spark)), raw.schema)

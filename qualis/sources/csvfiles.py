@@ -10,6 +10,7 @@ aggregation.
 from __future__ import annotations
 
 import io
+import uuid
 from collections.abc import Iterator, Sequence
 
 import pandas as pd
@@ -66,6 +67,33 @@ def read_csv(spark: SparkSession, path: str, fields: Sequence[tuple[str, T.DataT
     return text.select(*cols)
 
 
+def write_csv(df: DataFrame, folder: str) -> str:
+    """Write ``df`` as CSV files with a header to a new folder below ``folder``; return its path.
+
+    Every value reads back exactly, but for text that spells a missing value:
+    timestamps carry their offset, and text is quoted with its white space.
+    """
+    def text(field: T.StructField):
+        cell = F.col(f"`{field.name}`")
+        if isinstance(field.dataType, T.BooleanType):
+            cell = F.when(cell, "True").when(~cell, "False")
+        elif isinstance(field.dataType, T.TimestampType):
+            cell = F.date_format(cell, "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX")
+        return cell.cast("string").alias(field.name)
+
+    path = f"{folder.rstrip('/')}/csv-{uuid.uuid4().hex}"
+    df.select(*[text(f) for f in df.schema.fields]).write.csv(
+        path, header=True, quoteAll=True, escape='"', nullValue="", emptyValue="", encoding="UTF-8",
+        ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)
+    return path
+
+
+def read_csv_export(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """Read the files that ``write_csv`` wrote, with the columns and types of ``schema``."""
+    as_text = [(f.name, T.StringType() if isinstance(f.dataType, T.TimestampType) else f.dataType) for f in schema.fields]
+    return read_csv(spark, path, as_text).select(*[F.col(f"`{f.name}`").cast(f.dataType).alias(f.name) for f in schema.fields])
+
+
 def unpack_extracts(extracts: DataFrame, columns: Sequence[str] = tuple(n for n, _ in SURVEY_FIELDS)) -> DataFrame:
     """The records of CSV files held in a table (extract_id, content), in the form that archives unpack to.
 
