@@ -45,3 +45,10 @@ def survey_with_lookups(spark: SparkSession, data_dir: str) -> DataFrame:
     industries = read_table(spark, data_dir, "industry_summary").withColumnRenamed("industry", "summary_industry")
     merged = L.attach_lookup_by_spelling(shared_clean_survey(spark, data_dir), "country", countries, "index_country")
     return L.attach_lookup_by_spelling(merged, "industry", industries, "summary_industry")
+
+
+def misspelt_lookup_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Survey countries and industries that match no lookup entry, with the entries that they probably mean."""
+    raw = read_survey(spark, data_dir)
+    countries = L.misspelt_values(raw, "country", read_table(spark, data_dir, "country_index"), "country")
+    return countries.unionByName(L.misspelt_values(raw, "industry", read_table(spark, data_dir, "industry_summary"), "industry"))

@@ -90,3 +90,41 @@ def test_predictions_rank_high_adopters_first_and_ignore_the_outcome(spark, monk
     assert sorted(again["probability"]) == pytest.approx(sorted(scored["probability"]), abs=1e-6)
     monkeypatch.setattr(prediction, "shared_clean_survey", lambda *_: clean.where(newest))
     assert set(prediction.predict_high_adoption(spark, d).toPandas()["probability"]) == {0.5}
+
+
+def _edits(a, b):
+    """Edit distance of two texts, row by row."""
+    row = list(range(len(b) + 1))
+    for i, x in enumerate(a, 1):
+        last, row = row, [i]
+        for j, y in enumerate(b, 1):
+            row.append(min(row[-1] + 1, last[j] + 1, last[j - 1] + (x != y)))
+    return row[-1]
+
+
+def test_misspelt_values_get_the_nearest_keys(spark):
+    from qualis.operators.lookups import misspelt_values
+
+    keys = ["Norway", "Norwey", "Österland", "a", "ab", None, "Two Words"]
+    values = ["NORWAY ", "norwai", "Norwa", "xNorwayx", "osterlund", "Osterland", "", "b", "zzz", "zzz", " ZZZ", None, "tow words", "x" * 3000]
+    got = {r.value: (r.responses, r.edits, r.suggestions) for r in misspelt_values(
+        spark.createDataFrame([(v,) for v in values], "v string"), "v",
+        spark.createDataFrame([(k,) for k in keys], "k string"), "k").collect()}
+    expected = {}
+    for value in {_norm(v) for v in values if v is not None} - {_norm(k) for k in keys if k}:
+        near = sorted((_edits(value, _norm(k)), k) for k in keys if k and len(value) < 100)
+        least = near[0][0] if near and near[0][0] <= 2 else None
+        expected[value] = (sum(v is not None and _norm(v) == value for v in values), least, [k for e, k in near if e == least])
+    assert got == expected
+
+
+def test_misspelt_lookup_values_cover_both_columns(spark):
+    d = data_dir("odd")
+    got = {(r.column_name, r.value): r.responses for r in lookups.misspelt_lookup_values(spark, d).collect()}
+    expected = {}
+    for column, table in (("country", "country_index"), ("industry", "industry_summary")):
+        keys = {_norm(r[column]) for r in read_table(spark, d, table).select(column).collect() if r[column]}
+        for (value,) in read_survey(spark, d).select(column).collect():
+            if value is not None and _norm(value) not in keys:
+                expected[column, _norm(value)] = expected.get((column, _norm(value)), 0) + 1
+    assert got == expected
