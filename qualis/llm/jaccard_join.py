@@ -138,6 +138,7 @@ def _open_pairs(batches: Iterator[pd.DataFrame], percent: int) -> Iterator[pd.Da
     for rows in _whole_lists(batches):
         shingle, size, at, number, standing, root, lead, near = (
             rows[c].to_numpy() for c in ("shingle", "size", "position", "number", "standing", "root", "lead", "similarity"))
+        ends = size + 1 + -percent * size // 100  # the number of indexed shingles
         reach = size * (100 - percent) // percent  # a similar set holds the shingle at most so many positions on
         step, found = 1, []
         while step < len(rows):
@@ -149,22 +150,23 @@ def _open_pairs(batches: Iterator[pd.DataFrame], percent: int) -> Iterator[pd.Da
             needed = -(-percent * (size[a] + size[b]) // (100 + percent))
             lists = needed + 1 + -percent * np.maximum(size[a], size[b]) // 100  # that similar sets have in common
             settled = (root[a] == root[b]) | (lead[a] == lead[b]) & (np.abs(near[a] - near[b]) > 1 - percent / 100 + 1e-9)
-            keep = (most >= needed) & (np.minimum(standing[a], standing[b]) >= lists) & ~settled
+            # The first of those lists comes so early in both sets that the others still follow.
+            early = np.minimum(ends[a] - at[a], ends[b] - at[b]) >= lists
+            keep = early & (most >= needed) & (np.minimum(standing[a], standing[b]) >= lists) & ~settled
             found.append(np.stack([number[a[keep]], size[a[keep]], number[b[keep]], size[b[keep]]], axis=1))
             step += 1
         pairs = np.concatenate(found) if found else np.empty((0, 4), np.int64)
         turned = pairs[:, 0] > pairs[:, 2]
         pairs[turned] = pairs[turned][:, [2, 3, 0, 1]]
-        yield pd.DataFrame(pairs, columns=["a", "a_size", "b", "b_size"])
+        yield pd.DataFrame(pairs, columns=["a", "a_size", "b", "b_size"]).drop_duplicates()
 
 
-def _likely(pairs: DataFrame, percent: int) -> DataFrame:
-    """The pairs that meet in enough lists to be similar, from one row (a, a_size, b, b_size) for each list.
+def _likely(met: DataFrame, percent: int) -> DataFrame:
+    """The pairs (a, a_size, b, b_size, lists) that meet in enough ``lists`` to be similar.
 
     Of two similar sets, the one whose indexed shingles end first in the common
     order has all that they share up to there in lists of both.
     """
-    met = pairs.groupBy("a", "a_size", "b", "b_size").agg(F.count(F.lit(1)).alias("lists"))
     needed = F.ceil((F.col("a_size") + F.col("b_size")) * percent / (100 + percent) - 1e-9)
     beyond = F.ceil(F.greatest("a_size", "b_size") * percent / 100 - 1e-9) - 1
     return met.where(F.col("lists") >= needed - beyond).select("a", "b")
@@ -236,6 +238,7 @@ def similar_documents(docs: DataFrame, words_per_shingle: int = SHINGLE_WORDS, m
     members = lists.select("shingle", "size_class", F.col("number").alias("b"), F.col("size").alias("b_size"))
     of_next_class = leads.withColumn("size_class", F.col("size_class") + 1)
     led = members.join(leads.unionByName(of_next_class), ["shingle", "size_class"]).where("a <> b")
+    led = led.groupBy("a", "a_size", "b", "b_size").agg(F.count(F.lit(1)).alias("lists"))
     answers = write_once(_similarities(docs, texts, write_once(_likely(led, min_percent), "pairs"), words_per_shingle), "answers")
     similar = f"100 * shared >= {int(min_percent)} * united"
     roots = connected_components(answers.where(similar))
@@ -245,8 +248,11 @@ def similar_documents(docs: DataFrame, words_per_shingle: int = SHINGLE_WORDS, m
     settled = lists.join(own_lead, ["shingle", "size_class"]).join(roots.withColumnRenamed("node", "number"), "number", "left") \
                    .join(known, ["lead", "number"], "left").withColumn("root", F.coalesce("root", "number")).withColumn(
         "similarity", F.coalesce("similarity", F.when(F.col("lead") == F.col("number"), 1.0), F.lit(float("nan"))))
-    left = settled.repartition("shingle").sortWithinPartitions("shingle", "position").mapInPandas(
-        lambda batches: _open_pairs(batches, min_percent), "a long, a_size long, b long, b_size long")
+    left = write_once(settled.repartition("shingle").sortWithinPartitions("shingle", "position").mapInPandas(
+        lambda batches: _open_pairs(batches, min_percent), "a long, a_size long, b long, b_size long").distinct(), "open_pairs")
+    for side in ("a", "b"):
+        left = left.join(texts.select(F.col("number").alias(side), F.col("prefix").alias(f"{side}_prefix")), side)
+    left = left.withColumn("lists", F.size(F.array_intersect("a_prefix", "b_prefix")))
     seen = answers.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
     more = _similarities(docs, texts, write_once(_likely(left, min_percent).join(seen, ["a", "b"], "left_anti"), "pairs"), words_per_shingle)
     links = answers.unionByName(write_once(more, "answers")).where(similar)
