@@ -127,10 +127,12 @@ def _whole_lists(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield pd.concat(rest, ignore_index=True)
 
 
-def _shared_postings(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """The index lists that hold more than one set, from rows sorted by ``shingle``."""
+def _shared_postings(batches: Iterator[pd.DataFrame], percent: int) -> Iterator[pd.DataFrame]:
+    """The rows, sorted by ``shingle`` and ``size``, whose list holds another set of a size that allows a link."""
     for rows in _whole_lists(batches):
-        yield rows[rows.duplicated("shingle", keep=False)]
+        shingle, size = rows["shingle"].to_numpy(), rows["size"].to_numpy()
+        close = (shingle[1:] == shingle[:-1]) & (100 * size[:-1] >= percent * size[1:])
+        yield rows[np.append(close, False) | np.append(False, close)]
 
 
 def _open_pairs(batches: Iterator[pd.DataFrame], percent: int) -> Iterator[pd.DataFrame]:
@@ -225,8 +227,8 @@ def similar_documents(docs: DataFrame, words_per_shingle: int = SHINGLE_WORDS, m
         .withColumn("number", F.monotonically_increasing_id()), "texts")
 
     postings = texts.select("number", "size", F.posexplode("prefix").alias("position", "shingle"))
-    shared = write_once(postings.repartition("shingle").sortWithinPartitions("shingle").mapInPandas(
-        _shared_postings, "number long, size long, position int, shingle long"), "shared")
+    shared = write_once(postings.repartition("shingle").sortWithinPartitions("shingle", "size").mapInPandas(
+        lambda batches: _shared_postings(batches, min_percent), "number long, size long, position int, shingle long"), "shared")
     standing = shared.groupBy("number").agg(F.count(F.lit(1)).alias("standing"))
     size_class = F.floor(F.log("size") / F.log(F.lit(100 / min_percent)))
     lists = write_once(shared.join(standing, "number").withColumn("size_class", size_class), "lists")
