@@ -19,7 +19,7 @@ def test_quarter_profiles_hold_their_error_bounds(spark, scale, monkeypatch):
     raw = read_survey(spark, d).toPandas()
     got = {(r.quarter, r.column_name): r for r in loads.quarterly_survey_profiles(spark, d).collect()}
     columns = {name for _, name in got}
-    assert columns == {c for c in raw if raw[c].dtype.kind in "if"} - {"response_id", "company_id"} | (columns & {"company_age"})
+    assert columns == {c for c, kind in S.SURVEY_FIELDS if kind.simpleString() in ("bigint", "double")} - {"response_id", "company_id"}
     for (quarter, name), r in got.items():
         rows = raw if quarter == "all" else raw[raw["quarter"] == quarter]
         values = np.sort(pd.to_numeric(rows[name]).dropna().to_numpy(float))
