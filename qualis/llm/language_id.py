@@ -9,13 +9,13 @@ word; a text's language is the one with the largest share.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 from zlib import crc32
 
 import numpy as np
 import pandas as pd
+import regex
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -23,9 +23,10 @@ BUCKET_BITS = 17
 BUCKETS = 1 << BUCKET_BITS
 UNDETERMINED = "und"
 DOCS_PER_LANGUAGE = 150
+LANGUAGES = 200
 EPOCHS = 6
 CHUNK_WORDS = 500_000
-_words = re.compile(r"[^\W\d_]+").findall
+_words = regex.compile(r"\p{L}+").findall
 
 
 def word_features(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
@@ -157,18 +158,26 @@ def fit(labelled: pd.DataFrame, epochs: int = EPOCHS, batch: int = 256, rate: fl
     return LanguageModel(languages, weights.astype(np.float32), transitions.astype(np.float32))
 
 
-def train(docs: DataFrame, docs_per_language: int = DOCS_PER_LANGUAGE) -> LanguageModel | None:
-    """Fit a model to ``docs`` (doc_id, text, lang); None if no row has a text and a language.
+def training_sample(docs: DataFrame, docs_per_language: int = DOCS_PER_LANGUAGE, languages: int = LANGUAGES) -> DataFrame:
+    """The labelled documents a model learns from: doc_id, text, lang.
 
-    Uses at most ``docs_per_language`` whole documents of each language, chosen
-    by a hash of their ids.
+    These are at most ``docs_per_language`` whole documents, chosen by a hash of
+    their ids, of each of the ``languages`` most frequent languages. Of rows that
+    repeat a ``doc_id`` and language, the smallest text counts.
     """
     labelled = docs.select("doc_id", "text", "lang").where("lang IS NOT NULL AND text RLIKE '\\\\p{L}'")
+    frequent = labelled.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(languages).select("lang")
     drawn = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
-    chosen = (labelled.select("doc_id", "lang").withColumn("n", F.row_number().over(drawn))
-                      .where(F.col("n") <= docs_per_language).select("doc_id").distinct())
-    sample = labelled.join(F.broadcast(chosen), "doc_id", "left_semi").select("doc_id", "text", "lang").toPandas()
-    sample = sample[sample["text"].map(_words).map(bool).astype(bool)].sort_values(["doc_id", "text"])
+    chosen = (labelled.select("doc_id", "lang").join(F.broadcast(frequent), "lang", "left_semi")
+                      .withColumn("n", F.dense_rank().over(drawn))
+                      .where(F.col("n") <= docs_per_language).select("doc_id", "lang").distinct())
+    return labelled.join(F.broadcast(chosen), ["doc_id", "lang"], "left_semi").groupBy("doc_id", "lang").agg(F.min("text").alias("text"))
+
+
+def train(docs: DataFrame, docs_per_language: int = DOCS_PER_LANGUAGE, languages: int = LANGUAGES) -> LanguageModel | None:
+    """Fit a model to the ``training_sample`` of ``docs``; None if no row has a text and a language."""
+    sample = training_sample(docs, docs_per_language, languages).toPandas()
+    sample = sample[sample["text"].map(_words).map(bool).astype(bool)].sort_values(["doc_id", "lang"])
     return fit(sample) if len(sample) else None
 
 
@@ -236,6 +245,9 @@ def keep_determined(docs: DataFrame, model: LanguageModel | None, min_score: flo
 
     Short texts of few common words score low without being bad, so the default
     turns away only texts without letters and mixtures without a main language.
+    Without a model, only texts without letters go.
     """
+    if model is None:
+        return docs.where("text RLIKE '\\\\p{L}'")
     found = language(docs, model)
     return docs.where((found["lang_pred"] != UNDETERMINED) & (found["score"] >= min_score))

@@ -94,7 +94,15 @@ def test_alignment_score_matches_a_plain_table():
      '<div id="comments"><article class="comment-body"><p>A reader wrote this long remark.</p></article></div>', "A whole long story."),
     ("<body>" + "<article><p>One part of the story.<p>Another part of it.<p>And one more part.</article>" * 2 + "<p>End.</p></body>",
      "\n".join(["One part of the story.", "Another part of it.", "And one more part."] * 2)),
-    ("<div>" * 3000 + "deep" + "</div>" * 3000, "deep")])
+    ("<div>" * 3000 + "deep" + "</div>" * 3000, "deep"),
+    ('<body><form id="aspnetForm"><div><p>A story in a page-wide form.</p></div></form></body>', "A story in a page-wide form."),
+    ('<body><p>Write to us.</p><form><label>Your name and your whole address</label></form></body>', "Write to us."),
+    ('<article><h2 id="related-work">Related work</h2><p class="share-price">It rose.</p><p class="ad">Buy!</p></article>',
+     "Related work\nIt rose."),
+    ("<body><ul><li><a href=x>Home</a></ul><div><h1>Head</h1><span>By A. Writer</span><div><p>" + "A long text. " * 9 + "<p>"
+     + "And more of it. " * 9 + "</div><p>Last line.</p></div><p>Imprint</p></body>",
+     "Head\nBy A. Writer\n" + ("A long text. " * 9).strip() + "\n" + ("And more of it. " * 9).strip() + "\nLast line."),
+    ("<p>" + "<i><b>x" * 20000 + "</u>" * 20000 + "</p>", "x" * 20000)])
 def test_main_text(html, text):
     assert html_text.main_text(html) == text
 
@@ -143,8 +151,16 @@ def test_languages_of_held_out_documents(spark):
         known = [r for r in rows if r.held_out and truth[r.doc_id].lang and any(c.isalpha() for c in truth[r.doc_id].text or "")]
         assert np.mean([r.lang_pred == truth[r.doc_id].lang for r in known]) > 0.98
         assert all(r.lang_pred == "und" and r.score == 0 for r in rows if not any(c.isalpha() for c in truth[r.doc_id].text or ""))
-    docs = spark.createDataFrame([(1, "a b", None)], "doc_id long, text string, lang string")
-    assert language_id.train(docs) is None and language_id.keep_determined(docs, None).count() == 0
+    docs = spark.createDataFrame([(1, "a b", None), (2, "½ ② Ⅷ 7", None), (3, None, None)], "doc_id long, text string, lang string")
+    assert language_id.train(docs) is None
+    assert [r.doc_id for r in language_id.keep_determined(docs, None).collect()] == [1]
+    # Made up: one id repeats with other texts, and hundreds of rows carry a language of their own.
+    rows = [(1, f"one {i}", "en") for i in range(300)] + [(i, "zwei Wörter", "de") for i in range(2, 9)] + [(i, "x", f"l{i}") for i in range(400, 800)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    sample = language_id.training_sample(docs, docs_per_language=5, languages=2)
+    assert sorted((r.lang, r.doc_id) for r in sample.collect())[-1] == ("en", 1) and sample.count() == 6
+    model = language_id.train(docs, languages=2)
+    assert language_id.keep_determined(spark.createDataFrame([(1, "½ ② Ⅷ")], "doc_id long, text string"), model).isEmpty()
 
 
 def test_url_rules_and_trust(spark):
