@@ -30,37 +30,44 @@ def _codes(df: DataFrame, columns: Sequence[str]) -> Column:
     return F.array(*[code(c) for c in columns])
 
 
+def _table(rows: Sequence[Sequence[int | None]]) -> Column:
+    """A constant array of rows of numbers."""
+    return F.expr("array(" + ", ".join("array(" + ", ".join("null" if v is None else str(v) for v in r) + ")" for r in rows) + ")")
+
+
 def _rules(coded: DataFrame, rules: Sequence[tuple[int, ...]]) -> DataFrame:
     """Per rule (columns by number, the dependent last) and determinant values: rows by dependent value.
 
-    Columns: rule (its place in ``rules``), key, value, n.
+    Columns: rule (its place in ``rules``), k1 and k2 (the determinant's values,
+    k2 is 0 for a single column), value and n.
     """
+    place = {rule: i for i, rule in enumerate(rules)}
     sets = sorted({tuple(sorted(r)) for r in rules})
-    numbers = F.array(*[F.array(*[F.lit(i) for i in s]) for s in sets])
-    values = F.transform(numbers, lambda s: F.transform(s, lambda i: F.get("codes", i)))
-    counted = (coded.select(F.posexplode(values).alias("set", "held"))
-                    .where(~F.exists("held", lambda v: v.isNull())).groupBy("set", "held").agg(F.count(F.lit(1)).alias("n")))
-    # Each counted combination serves every rule over its columns.
-    uses = [[(number, [s.index(i) for i in r]) for number, r in enumerate(rules) if tuple(sorted(r)) == s] for s in sets]
-    uses = F.array(*[F.array(*[F.struct(F.lit(number).alias("rule"), F.array(*[F.lit(i) for i in order]).alias("order"))
-                               for number, order in use]) for use in uses])
-    served = counted.select("held", "n", F.inline(F.get(uses, F.col("set"))))
-    last = F.size("order") - 1
-    return served.select("rule", F.transform(F.slice("order", 1, last), lambda i: F.get("held", i)).alias("key"),
-                         F.get("held", F.get("order", last)).alias("value"), "n")
+    width = len(sets[0])
+
+    def held(s: Column, number: Column) -> Column:
+        at = [F.get("codes", F.get(s, i)) if i < width else F.lit(0).cast("long") for i in range(3)]
+        return F.struct(number.alias("set"), at[0].alias("a"), at[1].alias("b"), at[2].alias("c"))
+
+    counted = (coded.select(F.inline(F.transform(_table(sets), held))).where("a IS NOT NULL AND b IS NOT NULL AND c IS NOT NULL")
+                    .groupBy("set", "a", "b", "c").agg(F.count(F.lit(1)).alias("n")))
+    # Each counted combination serves every rule over its columns: the dependent is its first, second or third.
+    served = _table([[place.get((*s[:i], *s[i + 1:], s[i])) if i < width else None for i in range(3)] for s in sets])
+    ways = (("b", "c", "a"), ("a", "c", "b"), ("a", "b", "c"))
+    return counted.select("n", F.inline(F.array(*[
+        F.struct(F.get(F.get(served, F.col("set")), F.lit(i)).cast("int").alias("rule"), F.col(k1).alias("k1"), F.col(k2).alias("k2"),
+                 F.col(value).alias("value")) for i, (k1, k2, value) in enumerate(ways)]))).where("rule IS NOT NULL")
 
 
 def _holding(coded: DataFrame, rules: Sequence[tuple[int, ...]], max_breaking: float) -> tuple[list[tuple], DataFrame | None]:
     """The rules that hold, as (rule, rows checked, rows breaking), and each determinant's most common value."""
     if not rules:
         return [], None
-    most = F.struct("n", (-F.col("value")).alias("order"), "value")
-    groups = write_once(_rules(coded, rules).groupBy("rule", "key").agg(
-        F.sum("n").alias("rows"), F.max("n").alias("kept"), F.max(most)["value"].alias("usual")).where("rows > 1"), "determinants")
+    groups = write_once(_rules(coded, rules).groupBy("rule", "k1", "k2").agg(
+        F.sum("n").alias("rows"), F.max("n").alias("kept"), F.max_by("value", "n").alias("usual")).where("rows > 1"), "determinants")
     totals = groups.groupBy("rule").agg(F.sum("rows").alias("checked"), F.sum(F.col("rows") - F.col("kept")).alias("breaking"))
     held = [(rules[r.rule], r.checked, r.breaking) for r in totals.collect() if r.breaking <= max_breaking * r.checked]
-    broken = groups.where("kept < rows").select("rule", "key", "usual")
-    return held, broken
+    return held, groups.where("kept < rows").select("rule", "k1", "k2", "usual")
 
 
 def column_dependencies(df: DataFrame, columns: Sequence[str], max_breaking: float = MAX_BREAKING) -> tuple[DataFrame, DataFrame]:
@@ -70,7 +77,7 @@ def column_dependencies(df: DataFrame, columns: Sequence[str], max_breaking: flo
     space and case. Only rows with no null in the rule's columns count, and
     only where determinant values occur at least twice. A row breaks a rule if
     its dependent value is not the most common one beside its determinant
-    values. A rule holds if at most a share ``max_breaking`` of the rows break
+    values (one of them, if several are equally common). A rule holds if at most a share ``max_breaking`` of the rows break
     it; a pair is left out if one of its columns alone determines the dependent.
 
     Returns (determinant, dependent, rows_checked, rows_breaking), and the
@@ -105,10 +112,11 @@ def _breaking_rows(df: DataFrame, columns: Sequence[str], rules: Sequence[tuple[
     def described(rule: tuple[int, ...]) -> Column:
         determinant, dependent = named(rule)
         return F.struct(F.lit(number[rule]).alias("rule"), F.lit(determinant).alias("determinant"), F.lit(dependent).alias("dependent"),
-                        F.array(*[F.get("_codes", F.lit(i)) for i in rule[:-1]]).alias("key"),
+                        F.get("_codes", F.lit(rule[0])).alias("k1"),
+                        (F.get("_codes", F.lit(rule[1])) if len(rule) > 2 else F.lit(0).cast("long")).alias("k2"),
                         F.get("_codes", F.lit(rule[-1])).alias("value"))
 
     rows = df.select(F.struct("*").alias("_row"), _codes(df, columns).alias("_codes"))
     rows = rows.select("_row", F.inline(F.array(*[described(rule) for rule in kept]))).where("value IS NOT NULL")
-    odd = rows.join(groups, ["rule", "key"]).where("value != usual")
+    odd = rows.join(groups, ["rule", "k1", "k2"]).where("value != usual")
     return odd.select("determinant", "dependent", "_row.*")

@@ -67,11 +67,13 @@ def survey_csv_extract_read(spark: SparkSession, data_dir: str, targets: IngestT
     """Every accepted record of the loose CSV extracts, typed, keyed by (extract_id, record_number).
 
     Rejected records, those of files with a wrong header included, go to the
-    extracts' own quarantine table with their reason.
+    extracts' own quarantine table with their reason. A file with a wrong header
+    and no records, or an empty one, has one row there without a record number.
     """
     unpacked = write_once(unpack_extracts(read_parquet(spark, data_dir, "survey_extracts")), "extracts")
     typed = Z.type_records(unpacked, missing_tokens=CSV_MISSING_TOKENS)
-    write_table(Z.rejected_records(typed).withColumnRenamed("archive_id", "extract_id"), targets.extract_quarantine)
+    rejected = Z.rejected_records(typed).unionByName(Z.files_without_records(unpacked))
+    write_table(rejected.withColumnRenamed("archive_id", "extract_id"), targets.extract_quarantine)
     return Z.accepted_records(typed).withColumnRenamed("archive_id", "extract_id")
 
 

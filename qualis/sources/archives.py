@@ -236,6 +236,15 @@ def rejected_records(typed: DataFrame) -> DataFrame:
         "archive_id", "record_number", F.col("status").alias("reason"), F.col("bad_column").alias("column_name"))
 
 
+def files_without_records(unpacked: DataFrame) -> DataFrame:
+    """Files whose header does not name the expected columns and that hold no record, as rejected records without a number."""
+    markers = unpacked.where("record_number IS NULL AND NOT header_ok").select("archive_id")
+    records = unpacked.where("record_number IS NOT NULL").select("archive_id").distinct()
+    return markers.join(records, "archive_id", "left_anti").select(
+        "archive_id", F.lit(None).cast("bigint").alias("record_number"), F.lit("bad_header").alias("reason"),
+        F.lit(None).cast("string").alias("column_name"))
+
+
 def inventory(archives: DataFrame, unpacked: DataFrame, typed: DataFrame) -> DataFrame:
     """Per archive: readable, member path and record counts split into accepted and rejected."""
     markers = unpacked.where(F.col("record_number").isNull()).select("archive_id", "readable", "member_path")

@@ -161,3 +161,12 @@ def test_one_bad_record_spoils_nothing_else(spark):
         rejected = {(r.archive_id, r.record_number): r.reason for r in Z.rejected_records(typed).collect()}
         assert rejected == {(a, n): why for a in (1, 2)
                             for n, why in ((2, "bad_encoding"), (3, "bad_value"), (5, "field_count"))}
+
+
+def test_files_with_a_wrong_header_and_no_records_are_reported(spark):
+    from qualis.sources.csvfiles import unpack_extracts
+    header = ",".join(NAMES)
+    files = {1: header, 2: "a,b\n", 3: "", 4: "a,b\n1,2\n"}  # made up for the test
+    extracts = spark.createDataFrame([(i, bytearray(text.encode())) for i, text in files.items()], "extract_id long, content binary")
+    got = Z.files_without_records(unpack_extracts(extracts)).collect()
+    assert sorted((r.archive_id, r.record_number, r.reason) for r in got) == [(2, None, "bad_header"), (3, None, "bad_header")]
