@@ -4,7 +4,8 @@ Each dimension is quantised at equal-mass boundaries, the codes are combined
 into the row's index on a Hilbert curve, and the rows, sorted by that index,
 are cut into consecutive runs. Rows close in every dimension end up in the
 same run, so the minimum and maximum of each column per file let a reader skip
-most files whichever dimension it filters on.
+most files whichever dimension it filters on. Within a run the rows may stand
+in any order, so a corpus that comes in training order keeps it there.
 """
 
 from __future__ import annotations
@@ -13,6 +14,7 @@ from collections.abc import Sequence
 
 import numpy as np
 import pandas as pd
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -126,9 +128,23 @@ def assign_shards(docs: DataFrame, shards: int = 16, law: str = "rows",
         (F.col("position") - F.col("first")).alias("slot"))
 
 
+def _arrival_order(docs: DataFrame) -> list[Column]:
+    """Columns that sort the rows as they came: by file and row number, or as Spark holds them if they aren't from files."""
+    stored = [F.col("_metadata.file_path"), F.col("_metadata.row_index")]
+    try:
+        docs.select(*stored).schema
+    except AnalysisException:
+        return [F.monotonically_increasing_id(), F.lit(0)]
+    return stored
+
+
 def documents_in_shards(docs: DataFrame, shards: int = 16, law: str = "bytes",
                         dimensions: Sequence[str] = DIMENSIONS, bits: int = BITS) -> DataFrame:
-    """The rows of ``docs`` in curve order, with their shard in ``shard``, ready to be written.
+    """The rows of ``docs`` by shard, with its number in ``shard``, ready to be written.
+
+    Each shard is a run along the curve. Inside it the rows keep the order in
+    which they stand in ``docs``: copies that a mix spread over the training
+    stay apart.
 
     The cuts come from the metadata alone: each shard's first key goes to every
     task, which compares its documents with it, so texts are shuffled once.
@@ -139,12 +155,13 @@ def documents_in_shards(docs: DataFrame, shards: int = 16, law: str = "bytes",
     curve = _curve_index(slim, dimensions, bits)
     key = F.struct(*[F.col(c) for c in _ORDER])
     firsts = _placed(slim, curve, shards, law).groupBy("shard").agg(F.min(key).alias("key")).orderBy("shard").collect()
-    keyed = docs.select(F.struct("*").alias("row"), *_metadata(dimensions)).withColumn("curve", curve)
+    came = F.struct(*[c.alias(f"at{i}") for i, c in enumerate(_arrival_order(docs))])
+    keyed = docs.select(F.struct("*").alias("row"), came.alias("came"), *_metadata(dimensions)).withColumn("curve", curve)
 
     def reached(first) -> Column:
         start = F.struct(*[F.lit(first.key[c]).cast("long").alias(c) for c in _ORDER])
         return F.when(key >= start, F.lit(first.shard))
 
     shard = F.greatest(F.lit(0), F.lit(0), *[reached(first) for first in firsts])
-    ordered = keyed.withColumn("shard", shard).repartitionByRange("shard", *_ORDER).sortWithinPartitions("shard", *_ORDER)
+    ordered = keyed.withColumn("shard", shard).repartitionByRange("shard", "came").sortWithinPartitions("shard", "came")
     return ordered.select(*[F.col("row")[c].alias(c) for c in docs.columns if c != "shard"], "shard")

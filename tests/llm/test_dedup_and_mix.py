@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 
 from qualis.llm import exact_dedup, jobs, mixing, sharding, simhash
+from qualis.session import write_once
 from tests.conftest import data_dir
 from tests.frames import assert_same_rows, duckdb_result, spark_result
 
@@ -124,3 +125,16 @@ def test_hilbert_curve_visits_neighbours(dimensions, bits):
     index = sharding.hilbert_index(list(grid.T), bits)
     assert sorted(index) == list(range(len(grid)))
     assert (np.abs(np.diff(grid[np.argsort(index)], axis=0)).sum(axis=1) == 1).all()
+
+
+def test_shards_keep_the_training_order(spark):
+    docs = spark.read.parquet(f"{data_dir('sf0.001')}/documents.parquet").select("doc_id", "text", "lang", "source")
+    mixed = write_once(mixing.mix_documents(docs), "mixed")
+    order = [r.doc_id for r in mixed.orderBy("_metadata.file_path", "_metadata.row_index").collect()]
+    sharded = write_once(sharding.documents_in_shards(mixed), "sharded").orderBy("_metadata.file_path", "_metadata.row_index").collect()
+    assert sorted(order) == sorted(r.doc_id for r in sharded) and len(set(order)) < len(order)
+    for shard in {r.shard for r in sharded}:
+        inside = [r.doc_id for r in sharded if r.shard == shard]
+        members = set(inside)
+        assert inside == [d for d in order if d in members]
+    assert not any(a.doc_id == b.doc_id for a, b in zip(sharded, sharded[1:]))
