@@ -15,7 +15,7 @@ from qualis.sources.tables import read_table
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents without letters and those whose language stays unclear."""
+    """Drop documents without letters and, if any document names its language, those whose language stays unclear."""
     return language_id.keep_determined(docs, language_id.train(docs))
 
 
@@ -35,7 +35,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFram
 
 
 def cut_shards(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Order the corpus along a curve over its metadata and number its shards."""
+    """Cut the corpus into shards along a curve over its metadata; each keeps the training order."""
     return sharding.documents_in_shards(docs)
 
 
