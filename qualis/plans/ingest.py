@@ -12,7 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from qualis.operators.cleaning import clean
-from qualis.operators.panel import latest_versions
+from qualis.operators.panel import latest_versions, version_history
 from qualis.schema import ID_COLUMN, SURVEY_CLEANING, SURVEY_COLUMNS
 from qualis.session import shared_result, write_once
 from qualis.sources import archives as Z
@@ -29,6 +29,7 @@ class IngestTargets:
     inventory: str = "ingest.archive_inventory"
     extract_quarantine: str = "ingest.extract_quarantine"
     merged: str = "ingest.merged_responses"
+    history: str = "ingest.response_history"
     clean: str = "ingest.clean_responses"
 
 
@@ -77,6 +78,12 @@ def survey_csv_extract_read(spark: SparkSession, data_dir: str, targets: IngestT
     return Z.accepted_records(typed).withColumnRenamed("archive_id", "extract_id")
 
 
+def _versions(spark: SparkSession, data_dir: str, targets: IngestTargets) -> DataFrame:
+    """All stored and newly delivered versions of the responses; records without a response id are left out."""
+    delivered = survey_csv_extract_read(spark, data_dir, targets).drop("extract_id", "record_number")
+    return read_survey(spark, data_dir).unionByName(delivered).where(f"{ID_COLUMN} IS NOT NULL")
+
+
 def merge_survey_extracts(spark: SparkSession, data_dir: str, targets: IngestTargets = DEFAULT_TARGETS) -> DataFrame:
     """The survey brought up to date with the CSV extracts: each response once, in its latest version.
 
@@ -85,12 +92,19 @@ def merge_survey_extracts(spark: SparkSession, data_dir: str, targets: IngestTar
     The stored table is divided by quarter, and only quarters that changed are
     written again.
     """
-    delivered = survey_csv_extract_read(spark, data_dir, targets).drop("extract_id", "record_number")
-    versions = read_survey(spark, data_dir).unionByName(delivered).where(f"{ID_COLUMN} IS NOT NULL")
-    store_by_part(latest_versions(versions, [ID_COLUMN], "received_at"), targets.merged, "quarter")
+    store_by_part(latest_versions(_versions(spark, data_dir, targets), [ID_COLUMN], "received_at"), targets.merged, "quarter")
     return read_parts(spark, targets.merged)
 
 
+def response_history(spark: SparkSession, data_dir: str, targets: IngestTargets = DEFAULT_TARGETS) -> DataFrame:
+    """Every version of each response with the period in which it was current, stored as a table.
+
+    The survey as it stood at a moment is the rows whose period holds it. Files
+    delivered twice and repeated rows add no version.
+    """
+    return _stored(version_history(_versions(spark, data_dir, targets), ID_COLUMN, "received_at"), targets.history)
+
+
 def refresh_clean_survey(spark: SparkSession, data_dir: str, targets: IngestTargets = DEFAULT_TARGETS) -> DataFrame:
     """The daily refresh: clean the newest version of each response from all sources, stored by quarter.
 

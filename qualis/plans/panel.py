@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from qualis import schema as S
 from qualis.operators.cleaning import clean
-from qualis.operators.panel import event_study, latest_versions, stage_transitions
+from qualis.operators.panel import carried_forward, event_study, latest_versions, stage_transitions
 from qualis.plans.survey import shared_clean_survey
 from qualis.session import shared_result, write_once
 from qualis.sources.tables import read_survey, table_path
@@ -29,6 +29,17 @@ def clean_latest_survey(spark: SparkSession, data_dir: str) -> DataFrame:
     return clean(latest, S.SURVEY_CLEANING)
 
 
+def _shared_clean_latest(spark: SparkSession, data_dir: str) -> DataFrame:
+    return shared_result(spark, "clean_latest_survey", table_path(data_dir, "survey_responses"),
+                         lambda: clean_latest_survey(spark, data_dir))
+
+
+def company_panel(spark: SparkSession, data_dir: str, anonymous_company: int = ANONYMOUS_COMPANY) -> DataFrame:
+    """Every company in each quarter since its first answer, with its last answers carried over skipped quarters."""
+    named = _shared_clean_latest(spark, data_dir).where(F.col("company_id") != F.lit(anonymous_company))
+    return carried_forward(named, "company_id", "quarter", "received_at", "quarters_carried")
+
+
 def company_stage_transitions(spark: SparkSession, data_dir: str, anonymous_company: int = ANONYMOUS_COMPANY) -> DataFrame:
     """How companies move between adoption stages from one quarter to the next."""
     raw = read_survey(spark, data_dir).where(F.col("company_id") != F.lit(anonymous_company))
@@ -43,8 +54,7 @@ def adoption_event_study(spark: SparkSession, data_dir: str, anonymous_company:
 
 def correction_effect_on_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """High-adoption rate per company size over all submissions and over latest versions only, and the change."""
-    latest = shared_result(spark, "clean_latest_survey", table_path(data_dir, "survey_responses"),
-                           lambda: clean_latest_survey(spark, data_dir))
+    latest = _shared_clean_latest(spark, data_dir)
     rows = [df.select("company_size", F.col(S.TARGET_COLUMN).cast("int").alias("high"), F.lit(is_latest).alias("is_latest"))
             for df, is_latest in ((shared_clean_survey(spark, data_dir), False), (latest, True))]
     corrected = F.col("is_latest")

@@ -22,6 +22,7 @@ from qualis.operators.attach import attach_scalars
 from qualis.operators.drift import category_drift
 from qualis.operators.sampling import sample_n
 from qualis.operators.transforms import map_values
+from qualis.operators.weighting import mix_adjusted_rates
 from qualis.session import shared_result, write_once
 from qualis.sources.tables import read_survey, table_path
 
@@ -215,6 +216,11 @@ def high_adoption_rate_by_region(spark: SparkSession, data_dir: str) -> DataFram
     return _rate(spark, data_dir, "region", "rate_desc")
 
 
+def mix_adjusted_adoption_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """High-adoption rate per quarter, as it is and with each quarter weighted to the whole survey's mix of companies."""
+    return mix_adjusted_rates(shared_clean_survey(spark, data_dir), "quarter", ("company_size", "region", "industry"), S.TARGET_COLUMN)
+
+
 def stage_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return A.group_profile(shared_clean_survey(spark, data_dir), S.STAGE_COLUMN, S.PROFILE_MEASURES, name="stage")
 
