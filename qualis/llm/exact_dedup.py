@@ -4,13 +4,14 @@ Texts are compared by SHA-256. A boilerplate text that makes up a large share
 of the corpus would put all its copies into one task, so digests are split:
 a Misra-Gries pass (Spark's ``freqItems``) names every digest above a share of
 all rows, an exact count verifies them, and their copies are marked on the map
-side from a broadcast table of at most ``1 / share`` rows. The other digests,
-whose groups are small by construction, go through an ordinary shuffle.
+side from a broadcast table of at most ``1 / share`` rows. The other digests go
+through an ordinary shuffle: they are counted, and the repeated ones are joined
+back, so no task holds the rows of a group.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from qualis.session import write_once
@@ -38,8 +39,10 @@ def mark_exact_copies(docs: DataFrame, heavy_share: float = HEAVY_SHARE) -> Data
                .groupBy("text_sha256").agg(group[0].alias("keep_id"), group[1].alias("group_size"))
                .where(F.col("group_size") > 1), "heavy_digests")
     heavy = digests.join(F.broadcast(winners), "text_sha256")
-    same_text = Window.partitionBy("text_sha256")
-    rest = digests.join(F.broadcast(winners), "text_sha256", "left_anti").select(
-        "*", group[0].over(same_text).alias("keep_id"), group[1].over(same_text).alias("group_size"))
+    light = digests.join(F.broadcast(winners), "text_sha256", "left_anti")
+    repeated = write_once(light.groupBy("text_sha256").agg(group[0].alias("keep_id"), group[1].alias("group_size"))
+                               .where(F.col("group_size") > 1), "repeated_digests")
+    rest = light.join(repeated, "text_sha256", "left").withColumns({
+        "keep_id": F.coalesce("keep_id", "doc_id"), "group_size": F.coalesce("group_size", F.lit(1))})
     return heavy.unionByName(rest).select(
         "doc_id", "keep_id", "group_size", (F.col("doc_id") == F.col("keep_id")).alias("kept"), "text_sha256")
