@@ -8,7 +8,8 @@ value of those bytes: fingerprints with enough shared bytes meet in a list.
 There the shared positional bytes of each pair are tallied, the pair is kept
 in the first list that it shares, and its bit distance is verified. (One list
 per single byte would hold 1/256 of all fingerprints, and its pairs would grow
-with the square of the corpus.)
+with the square of the corpus.) A long list is split in the same way by the
+half bytes of its other positions, where near pairs still meet.
 
 Equal fingerprints are one entry, so exact copies cost nothing, and a list
 reports a spanning set of links rather than all its pairs.
@@ -31,6 +32,7 @@ from qualis.session import write_once
 SHINGLE_WORDS = 4
 MAX_BITS = 4
 HASH_SEED = 42
+LONG_LIST = 500  # fingerprints; longer lists are split
 
 
 def fingerprint(text: bytes, words_per_shingle: int = SHINGLE_WORDS) -> int:
@@ -82,16 +84,19 @@ class _Forest:
         return kept
 
 
+def half_byte_masks(shared: int, max_bits: int) -> list[np.uint64]:
+    """The choices of half bytes outside the mask ``shared`` that any near pair agrees on in at least one choice."""
+    free = [0xF << shift for shift in range(0, 64, 4) if not shared >> shift & 0xF]
+    return [np.uint64(sum(chosen)) for chosen in combinations(free, len(free) - max_bits)]
+
+
 def _links_in_lists(batches: Iterator[pd.DataFrame], masks: np.ndarray, first_list: np.ndarray,
                     max_bits: int) -> Iterator[pd.DataFrame]:
     """Verified links among rows (positions, fingerprint) that arrive sorted by posting list."""
     waiting: list[pd.DataFrame] = []
 
-    def links(lists: pd.DataFrame) -> pd.DataFrame:
-        which = lists["positions"].to_numpy()
-        prints = lists["fingerprint"].to_numpy().view(np.uint64)
-        keys = prints & masks[which]
-        forest, found, step = _Forest(), [], 1
+    def compared(forest: _Forest, which: np.ndarray, prints: np.ndarray, keys: np.ndarray) -> Iterator[tuple[int, int]]:
+        step = 1
         while step < len(prints):  # compares each row with the one `step` rows on, while any list is that long
             together = np.flatnonzero((which[step:] == which[:-step]) & (keys[step:] == keys[:-step]))
             if not len(together):
@@ -100,8 +105,24 @@ def _links_in_lists(batches: Iterator[pd.DataFrame], masks: np.ndarray, first_li
             differ = (a ^ b)
             shared = np.packbits(differ.view(np.uint8).reshape(-1, 8) == 0, axis=1, bitorder="little")[:, 0]
             near = (first_list[shared] == which[together]) & (np.bitwise_count(differ) <= max_bits)
-            found += forest.spanning(zip(a[near].view(np.int64).tolist(), b[near].view(np.int64).tolist()))
+            yield from forest.spanning(zip(a[near].view(np.int64).tolist(), b[near].view(np.int64).tolist()))
             step += 1
+
+    def links(lists: pd.DataFrame) -> pd.DataFrame:
+        which = lists["positions"].to_numpy()
+        prints = lists["fingerprint"].to_numpy().view(np.uint64)
+        keys = prints & masks[which]
+        starts = np.flatnonzero(np.r_[True, (which[1:] != which[:-1]) | (keys[1:] != keys[:-1])])
+        lengths = np.diff(np.r_[starts, len(prints)])
+        short = np.repeat(lengths <= LONG_LIST, lengths)
+        forest = _Forest()
+        found = list(compared(forest, which[short], prints[short], keys[short]))
+        for start, length in zip(starts[lengths > LONG_LIST], lengths[lengths > LONG_LIST]):
+            rows = slice(start, start + length)
+            for mask in half_byte_masks(int(masks[which[start]]), max_bits):
+                part = prints[rows] & mask
+                order = np.argsort(part)
+                found += compared(forest, which[rows], prints[rows][order], part[order])
         return pd.DataFrame(found, columns=["a", "b"], dtype="int64")
 
     for batch in batches:
