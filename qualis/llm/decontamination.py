@@ -8,7 +8,10 @@
    texts and items never multiplies rows.
 3. Smith-Waterman alignment of the two word sequences scores each pair, which
    tolerates replaced, inserted and dropped words. Pairs with too few words in
-   common to reach the minimum score are not aligned.
+   common to reach the minimum score are not aligned, so a phrase that begins
+   thousands of items costs little.
+
+An item shorter than an n-gram is its own seed: only a whole copy counts.
 """
 
 from __future__ import annotations
@@ -45,7 +48,7 @@ class _WordHashes(dict):
 
 def _gram_hashes(words: list[str], n: int, known: _WordHashes) -> np.ndarray:
     """A non-negative 63-bit hash of each run of ``n`` words (none for a shorter text)."""
-    if len(words) < n:
+    if not 0 < n <= len(words):
         return np.empty(0, np.int64)
     codes = np.fromiter(map(known.__getitem__, words), np.uint64, len(words))
     mixed = np.zeros(len(words) - n + 1, np.uint64)
@@ -62,7 +65,7 @@ def _item_seeds(benchmark: DataFrame, n: int) -> DataFrame:
         for batch in batches:
             for item, text in zip(batch["item_id"], batch["text"]):
                 words = _words(text.lower())
-                yield pd.DataFrame({"seed": np.unique(_gram_hashes(words, n, known))}).assign(
+                yield pd.DataFrame({"seed": np.unique(_gram_hashes(words, min(n, len(words)), known))}).assign(
                     item_id=item, item_words=len(words))
 
     kind = benchmark.schema["item_id"].dataType.simpleString()
@@ -80,8 +83,8 @@ def _bitmap(seeds: DataFrame) -> np.ndarray:
     return bitmap.reshape(-1)
 
 
-def _passages(docs: DataFrame, bitmap: np.ndarray, n: int, margin: int) -> DataFrame:
-    """The stretches of text around n-grams that may be seeds, ``margin`` words to either side."""
+def _passages(docs: DataFrame, bitmap: np.ndarray, widths: list[int], margin: int) -> DataFrame:
+    """The stretches of text around runs of ``widths`` words that may be seeds, ``margin`` words to either side."""
     shared = docs.sparkSession.sparkContext.broadcast(bitmap)
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -90,12 +93,14 @@ def _passages(docs: DataFrame, bitmap: np.ndarray, n: int, margin: int) -> DataF
             rows = []
             for doc, text in zip(batch["doc_id"], batch["text"]):
                 words = _words(text.lower())
-                grams = _gram_hashes(words, n, known)
-                bit = grams % BITMAP_BITS
-                hits = np.flatnonzero(bits[bit >> 3] >> (bit & 7) & 1)
+                found = []
+                for width in widths:
+                    bit = _gram_hashes(words, width, known) % BITMAP_BITS
+                    found.append(np.flatnonzero(bits[bit >> 3] >> (bit & 7) & 1))
+                hits = np.unique(np.concatenate(found)) if len(found) > 1 else found[0]
                 if len(hits):
                     for near in np.split(hits, np.flatnonzero(np.diff(hits) > margin) + 1):
-                        rows.append((doc, " ".join(words[max(0, int(near[0]) - margin):int(near[-1]) + n + margin])))
+                        rows.append((doc, " ".join(words[max(0, int(near[0]) - margin):int(near[-1]) + max(widths) + margin])))
             yield pd.DataFrame(rows, columns=["doc_id", "passage"])
 
     kind = docs.schema["doc_id"].dataType.simpleString()
@@ -125,29 +130,46 @@ class _Items:
     """Test items that can be looked up by their n-grams."""
 
     def __init__(self, items: pd.DataFrame, n: int) -> None:
-        self.n, self.known = n, _WordHashes()
-        self.ids, self.words = list(items["item_id"]), [_words(text.lower()) for text in items["text"]]
-        seeds = [np.unique(_gram_hashes(words, n, self.known)) for words in self.words]
+        self.known = _WordHashes()
+        split = [(item, words) for item, text in zip(items["item_id"], items["text"]) if (words := _words(text.lower()))]
+        self.ids, self.words = [item for item, _ in split], [words for _, words in split]
+        self.widths = sorted({min(n, len(words)) for words in self.words})
+        seeds = [np.unique(_gram_hashes(words, min(n, len(words)), self.known)) for words in self.words]
         owners = np.repeat(np.arange(len(seeds)), [len(s) for s in seeds])
         seeds = np.concatenate([np.empty(0, np.int64), *seeds])
         order = np.argsort(seeds)
         self.seeds, self.owners = seeds[order], owners[order]
+        # All items' words one after the other, as numbers.
+        self.numbers = {word: i for i, word in enumerate(dict.fromkeys(word for words in self.words for word in words))}
+        self.flat = np.array([self.numbers[word] for words in self.words for word in words], np.int64)
+        self.lengths = np.array([len(words) for words in self.words], np.int64)
+        self.starts = np.cumsum(self.lengths) - self.lengths
+        self.present = np.zeros(len(self.numbers), bool)
+
+    def _in_common(self, words: list[str], items: np.ndarray) -> np.ndarray:
+        """How many of each item's words occur among ``words``."""
+        there = [self.numbers[word] for word in set(words) if word in self.numbers]
+        self.present[there] = True
+        lengths = self.lengths[items]
+        firsts = np.cumsum(lengths) - lengths
+        places = np.arange(lengths.sum()) + np.repeat(self.starts[items] - firsts, lengths)
+        common = np.add.reduceat(self.present[self.flat[places]], firsts, dtype=np.int64)
+        self.present[there] = False
+        return common
 
     def found_in(self, passage: str, min_score: float) -> list[tuple[object, float]]:
         """(item_id, score) of each item that shares an n-gram with the passage and scores at least ``min_score``."""
         words = passage.split(" ")
-        grams = np.unique(_gram_hashes(words, self.n, self.known))
+        grams = np.unique(np.concatenate([np.empty(0, np.int64), *[_gram_hashes(words, width, self.known) for width in self.widths]]))
         ranges = zip(np.searchsorted(self.seeds, grams), np.searchsorted(self.seeds, grams, "right"))
-        sharing = {i for first, end in ranges if first < end for i in self.owners[first:end].tolist()}
-        present, found = set(words), []
-        for i in sharing:
-            item = self.words[i]
-            # No alignment matches more words than the two have in common.
-            if sum(map(present.__contains__, item)) / len(item) >= min_score:
-                score = alignment_score(item, words)
-                if score >= min_score:
-                    found.append((self.ids[i], score))
-        return found
+        sharing = [self.owners[first:end] for first, end in ranges if first < end]
+        if not sharing:
+            return []
+        items = np.unique(np.concatenate(sharing))
+        # No alignment matches more words than the two have in common.
+        items = items[self._in_common(words, items) / self.lengths[items] >= min_score]
+        scored = [(self.ids[i], alignment_score(self.words[i], words)) for i in items]
+        return [(item, score) for item, score in scored if score >= min_score]
 
 
 def _leaks(passages: DataFrame, items: DataFrame, n: int, min_score: float) -> DataFrame:
@@ -172,16 +194,17 @@ def contaminated_documents(docs: DataFrame, benchmark: DataFrame, gram_words: in
     Reads ``doc_id`` and ``text`` of ``docs``, ``item_id`` and ``text`` of
     ``benchmark``. Texts are compared as lower-cased words. A document counts as
     contaminated by an item when the best local alignment scores at least
-    ``min_score`` of the item's length. Null texts and ids, and items of fewer
-    than ``gram_words`` words, match nothing; repeated rows give one pair.
+    ``min_score`` of the item's length. Items of fewer than ``gram_words`` words
+    are found where all of them occurs. Null texts and ids, and items without
+    words, match nothing; repeated rows give one pair, and empty tables none.
 
     Returns doc_id, item_id, score.
     """
     seeds = write_once(_item_seeds(benchmark, gram_words), "seeds")
-    margin, n_seeds = seeds.agg(F.max("item_words"), F.count("seed")).first()
+    margin, n_seeds, widths = seeds.agg(F.max("item_words"), F.count("seed"), F.collect_set(F.least("item_words", F.lit(gram_words)))).first()
     # Dealt out evenly: aligning takes longer than reading, and passages may come from few of the files.
     tasks = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    passages = write_once(_passages(docs, _bitmap(seeds), gram_words, margin or 0), "passages").repartition(tasks)
+    passages = write_once(_passages(docs, _bitmap(seeds), sorted(widths) or [gram_words], margin or 0), "passages").repartition(tasks)
     items = benchmark.select("item_id", "text").dropna().distinct()
     blocks = n_seeds // BLOCK_SEEDS + 1
     block = F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks))
@@ -189,7 +212,12 @@ def contaminated_documents(docs: DataFrame, benchmark: DataFrame, gram_words: in
     return reduce(DataFrame.unionByName, found).groupBy("doc_id", "item_id").agg(F.max("score").alias("score"))
 
 
-def drop_contaminated(docs: DataFrame, benchmark: DataFrame, **parameters) -> DataFrame:
-    """The rows of ``docs`` that contain no test item."""
-    found = contaminated_documents(docs, benchmark, **parameters).select(F.col("doc_id").alias("leaked")).distinct()
+def drop_contaminated(docs: DataFrame, benchmark: DataFrame, min_item_words: int = 3, **parameters) -> DataFrame:
+    """The rows of ``docs`` that contain no test item.
+
+    Items of fewer than ``min_item_words`` words, such as the answer "yes", occur
+    in ordinary texts and cost no document its place.
+    """
+    telling = benchmark.where(F.regexp_count("text", F.lit(r"(?U)\w+")) >= min_item_words)
+    found = contaminated_documents(docs, telling, **parameters).select(F.col("doc_id").alias("leaked")).distinct()
     return docs.join(found, docs["doc_id"] == found["leaked"], "left_anti")

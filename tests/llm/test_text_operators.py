@@ -60,6 +60,21 @@ def test_widely_copied_items_are_found_beside_a_rare_whole_copy(spark):
     assert got.keys() == set(range(213)) and got[0] == 1.0 and got[1] >= 0.7 and got[212] == 0.55
 
 
+def test_short_items_and_common_stems(spark):
+    # Made-up items for the test: thousands with the same beginning, and some shorter than an n-gram.
+    stem = "which of the following statements about"
+    items = [(i, f"{stem} topic{i} is true for group{i} in year{i} when seen from side{i}") for i in range(3000)]
+    benchmark = spark.createDataFrame(items + [(5000, "Ångström unit scale"), (5001, "yes"), (5002, ""), (5003, "...")], "item_id long, text string")
+    docs = spark.createDataFrame([(1, f"x y {items[7][1]} z"), (2, f"{stem} nothing else"), (3, "the ångström unit scale is old"), (4, "oh yes"),
+                                  (5, "unit ångström scale"), (6, "yes")], "doc_id long, text string")
+    got = {(r.doc_id, r.item_id): r.score for r in decontamination.contaminated_documents(docs, benchmark).collect()}
+    words = {i: text.lower().split() for i, text in items}
+    near = {(1, i) for i in words if decontamination.alignment_score(words[i], f"x y {items[7][1]} z".split()) >= 0.5}
+    near |= {(2, i) for i in words if decontamination.alignment_score(words[i], f"{stem} nothing else".split()) >= 0.5}
+    assert got.keys() == near | {(3, 5000), (4, 5001), (6, 5001)} and got[1, 7] == 1.0
+    assert sorted(r.doc_id for r in decontamination.drop_contaminated(docs, benchmark).collect()) == [2, 4, 5, 6]
+
+
 def test_items_in_several_blocks_give_the_same_leaks(spark, monkeypatch):
     items = [[f"w{i}-{k}" for k in range(10)] for i in range(20)]
     docs = spark.createDataFrame([(i, " ".join(item)) for i, item in enumerate(items)], "doc_id long, text string")
