@@ -27,6 +27,7 @@ WORD = r"[^\x20\x09-\x0D]+"
 SCHEDULES = ((4.0, 2.0), (0.5, 1.5), (2.0, 2.0))
 BUDGET_SHARE = 1.5
 MAX_REPEATS = 2
+CLOSE_ENOUGH = 0.001  # of a source's words: a smaller gap to its target is left to one last document
 
 
 def _water_level(sources: DataFrame, budget: float) -> float:
@@ -76,6 +77,31 @@ def _moment(share: Column) -> Column:
     return F.coalesce(F.try_divide(share * (a + b), a + F.sqrt(a * a + (b * b - a * a) * share)), F.lit(0.0))
 
 
+def _fill_gaps(rest: DataFrame, gaps: DataFrame) -> tuple[DataFrame | None, DataFrame]:
+    """Further documents that fit into the sources' gaps, and the gaps that remain.
+
+    Each pass takes a source's fitting documents in their drawn order up to the
+    first that is too large by then, until none fits or the gaps are small.
+    """
+    taken = None
+    while not gaps.where(F.col("gap") > F.col("source_size") * CLOSE_ENOUGH).isEmpty():
+        fitting = rest.join(gaps.where(F.col("gap") > F.col("source_size") * CLOSE_ENOUGH).select("source_no", "gap"), "source_no")
+        placed = write_once(running_totals(fitting.where("size > 0 AND size <= gap"), [F.col(c) for c in ("source_no", "draw", "doc_id")],
+                                           ["size"]), "placed")
+        starts = placed.groupBy("source_no").agg(F.min("size_before").alias("start"))
+        tried = write_once(placed.join(starts, "source_no").withColumn("fits", F.col("size_before") - F.col("start") + F.col("size") <= F.col("gap")),
+                           "tried")
+        found = tried.where("fits")
+        if found.isEmpty():
+            break
+        taken = found.select("doc_id") if taken is None else taken.unionByName(found.select("doc_id"))
+        filled = found.groupBy("source_no").agg(F.sum("size").alias("filled"))
+        gaps = write_once(gaps.join(filled, "source_no", "left").select(
+            "source_no", "source_size", (F.col("gap") - F.coalesce("filled", F.lit(0))).alias("gap")), "gaps")
+        rest = tried.where("NOT fits").select("doc_id", "source_no", "size", "draw")
+    return taken, gaps
+
+
 def plan_mix(docs: DataFrame, seed: int = 17, schedules: Sequence[tuple[float, float]] = SCHEDULES,
              budget_share: float = BUDGET_SHARE, max_repeats: int = MAX_REPEATS) -> DataFrame:
     """One row per document: how often the mix takes it, and when.
@@ -83,9 +109,10 @@ def plan_mix(docs: DataFrame, seed: int = 17, schedules: Sequence[tuple[float, f
     Reads ``doc_id``, ``source`` and ``text``. A document's size is its number
     of words (0 for a null or empty text); null is a source of its own, last in
     order. A source is taken whole as often as its target allows. The rest of
-    the target is filled with documents in a seeded order as long as they fit,
+    the target is filled with documents in a seeded order as long as any fits,
     and the last gap with the one remaining document whose size is nearest to
-    it, so the mix takes whole documents only. Documents of a source without
+    it. If that is too much, the document nearest to the excess is left out. So
+    the mix takes whole documents only. Documents of a source without
     words are taken once. Equal rows are interchangeable; reruns agree.
 
     Returns doc_id, source, size, source_size, target, copies, taken and
@@ -107,16 +134,30 @@ def plan_mix(docs: DataFrame, seed: int = 17, schedules: Sequence[tuple[float, f
 
     # One row per source, written so that Spark knows their size and joins them without moving a large source's rows.
     gaps = write_once(rows.groupBy("source_no").agg(
-        (F.first("need") - F.coalesce(F.max(F.when(F.col("fits"), F.col("offset") + F.col("size"))), F.lit(0)))
+        F.first("source_size").alias("source_size"), (F.first("need") - F.coalesce(F.max(F.when(F.col("fits"), F.col("offset") + F.col("size"))), F.lit(0)))
         .alias("gap")), "gaps")
+    fills, gaps = _fill_gaps(rows.where("NOT fits").select("doc_id", "source_no", "size", "draw"), gaps)
+    if fills is not None:
+        fills = fills.distinct().withColumnRenamed("doc_id", "_filled")
+        rows = write_once(rows.join(fills, F.col("doc_id") == F.col("_filled"), "left")
+                              .withColumn("fits", F.col("fits") | F.col("_filled").isNotNull()).drop("_filled"), "mix")
     miss = F.abs(F.col("size") - F.col("gap"))
     fillers = write_once(
-        rows.where("NOT fits").join(gaps, "source_no").where(miss < F.col("gap"))
-            .groupBy("source_no").agg(F.min(F.struct(miss.alias("miss"), "draw", "doc_id")).alias("filler")), "fillers")
-    out = rows.join(fillers, "source_no", "left")
-    is_filler = F.coalesce((F.col("filler.draw") == F.col("draw")) & (F.col("filler.doc_id") == F.col("doc_id"))
-                           & ~F.col("fits"), F.lit(False))
-    copies = (F.col("passes") + (F.col("fits") | is_filler).cast("long")).cast("int")
+        rows.where("NOT fits").join(gaps.select("source_no", "gap"), "source_no").where(miss < F.col("gap"))
+            .groupBy("source_no").agg(F.min(F.struct(miss.alias("miss"), "draw", "doc_id", (F.col("size") - F.col("gap")).alias("excess")))
+                                           .alias("filler")), "fillers")
+    excess = fillers.select("source_no", F.col("filler.excess").alias("excess")).where("excess > 0")
+    miss = F.abs(F.col("size") - F.col("excess"))
+    spared = write_once(
+        rows.where("fits").join(excess, "source_no").where(miss < F.col("excess"))
+            .groupBy("source_no").agg(F.min(F.struct(miss.alias("miss"), "draw", "doc_id")).alias("spared")), "spared")
+    out = rows.join(fillers, "source_no", "left").join(spared, "source_no", "left")
+
+    def is_the(chosen: str) -> Column:
+        return F.coalesce((F.col(f"{chosen}.draw") == F.col("draw")) & (F.col(f"{chosen}.doc_id") == F.col("doc_id")), F.lit(False))
+
+    in_rest = F.when(F.col("fits"), ~is_the("spared")).otherwise(is_the("filler"))
+    copies = (F.col("passes") + in_rest.cast("long")).cast("int")
 
     def moment(copy: Column) -> Column:
         reached = F.try_divide(F.col("offset") + copy * F.col("source_size"), F.col("target"))

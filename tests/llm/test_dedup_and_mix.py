@@ -3,6 +3,7 @@
 from collections import Counter
 
 import numpy as np
+import pandas as pd
 import pytest
 
 from qualis.llm import exact_dedup, jobs, mixing, sharding, simhash
@@ -76,6 +77,39 @@ def test_fingerprint_links_match_brute_force(spark, max_bits):
     assert sorted(map(sorted, got.values())) == sorted(map(sorted, want.values()))
 
 
+def _links_of_one_list(values, max_bits):
+    """Links among fingerprints that share their upper bytes, as found in the list of those bytes."""
+    shared = range(max_bits, 8)
+    masks = np.array([sum(0xFF << 8 * p for p in shared)], np.uint64)
+    first_list = np.array([0 if all(s >> p & 1 for p in shared) else -1 for s in range(256)])
+    rows = pd.DataFrame({"positions": 0, "fingerprint": values.view(np.int64)})
+    found = pd.concat(simhash._links_in_lists(iter([rows]), masks, first_list, max_bits))
+    return [(a & (1 << 64) - 1, b & (1 << 64) - 1) for a, b in found.itertuples(index=False)]
+
+
+@pytest.mark.parametrize("max_bits", [2, 4])
+def test_a_long_list_of_fingerprints_keeps_its_links(monkeypatch, max_bits):
+    rng = np.random.default_rng(5)
+    free = np.uint64((1 << 8 * max_bits) - 1)  # all share the other bytes
+    values = np.unique(rng.integers(0, 1 << 63, 1500, dtype=np.uint64) & free)
+    values = np.unique(np.concatenate([values, values[:300] ^ np.uint64(0b101)]))
+    monkeypatch.setattr(simhash, "LONG_LIST", 100)
+    links = _links_of_one_list(values, max_bits)
+    parent = {int(v): int(v) for v in values}
+
+    def find(x):
+        while parent[x] != x:
+            x = parent[x]
+        return x
+
+    for a, b in links:
+        assert (a ^ b).bit_count() <= max_bits
+        parent[find(a)] = find(b)
+    want = _components([int(v) for v in values], max_bits)
+    roots = [find(int(v)) for v in values]
+    assert len(set(want)) == len(set(roots)) == len(set(zip(want, roots)))
+
+
 def test_near_duplicates_of_odd_rows(spark, docs):
     got = {r.doc_id: (r.fingerprint, r.component_id) for r in simhash.near_duplicates(docs).collect()}
     assert got[2][1] == 1 and got[7][1] == 6 and got[8][1] == 8
@@ -103,6 +137,13 @@ def test_mix_meets_targets_with_whole_documents(spark):
     assert len(moments) == plan["copies"].sum() and moments.min() >= 0 and moments.max() <= 1
 
 
+def test_small_sources_come_near_their_targets(spark):
+    plan = mixing.plan_mix(spark.read.parquet(f"{data_dir('sf0.001')}/documents.parquet")).toPandas()
+    for _, rows in plan.groupby("source", dropna=False):  # of about ten documents each
+        assert abs(rows["target"].iloc[0] - rows["taken"].sum()) <= 0.05 * rows["source_size"].iloc[0]
+        assert rows["copies"].max() - rows["copies"].min() <= 1
+
+
 def test_mix_and_shards_of_odd_rows(spark, docs):
     plan = {r.doc_id: r for r in mixing.plan_mix(docs).collect()}
     assert plan[3].size == plan[4].size == plan[5].size == 0 and plan[6].size == 60_000
