@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import secrets
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
@@ -49,8 +50,11 @@ def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def pseudonymised_documents(spark: SparkSession, data_dir: str, key: str | None = None) -> DataFrame:
-    """All documents with personal data replaced, under ``key`` or the one in ``PSEUDONYM_KEY``."""
-    return pii.pseudonymise(_table(spark, data_dir, "documents"), key or os.environ.get("PSEUDONYM_KEY", "unset"))
+    """All documents with personal data replaced, under ``key`` or the one in ``PSEUDONYM_KEY``.
+
+    Without either, a random key is drawn, so the pseudonyms of two runs differ.
+    """
+    return pii.pseudonymise(_table(spark, data_dir, "documents"), key or os.environ.get("PSEUDONYM_KEY") or secrets.token_hex(32))
 
 
 def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:

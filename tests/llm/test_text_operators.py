@@ -139,6 +139,14 @@ def test_pseudonyms_keep_form_and_links(spark):
     assert tuple(moved.agg(F.count_distinct("p"), F.min("p"), F.max("p")).first()) == (days, 0, days - 1)
 
 
+def test_mail_addresses_in_any_script_are_replaced(spark):
+    # Made-up addresses for the test.
+    docs = spark.createDataFrame([(1, "an jörg@müller.example und info@例え.example."), (2, "jörg@müller.example")], "doc_id long, text string")
+    got = {r.doc_id: r for r in pii.pseudonymise(docs, "k").collect()}
+    assert got[1].n_replaced == 2 and got[2].text in got[1].text and got[1].text.endswith("@example.invalid.")
+    assert "jörg" not in got[1].text and "müller" not in got[1].text
+
+
 def test_pseudonyms_of_phones_and_cards_in_any_grouping(spark):
     # Made-up phone numbers and a test card number.
     phones = {"+44 20 7946 0958": 2, "+33 1 23 45 67 89": 2, "+34 612 345 678": 2, "+49 30 901820": 2, "+49 (0)30 901820": 3,
