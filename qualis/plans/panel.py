@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from qualis import schema as S
 from qualis.operators.cleaning import clean
+from qualis.operators.dedup import split_by_repeats
 from qualis.operators.panel import carried_forward, event_study, latest_versions, stage_transitions
 from qualis.plans.survey import shared_clean_survey
 from qualis.session import shared_result, write_once
@@ -20,7 +21,8 @@ ANONYMOUS_COMPANY = 9000000
 
 def latest_response_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each response_id once: its latest submission by received_at, so corrections replace originals."""
-    return latest_versions(read_survey(spark, data_dir), [S.ID_COLUMN], "received_at")
+    alone, shared = split_by_repeats(read_survey(spark, data_dir), [S.ID_COLUMN])
+    return alone.unionByName(latest_versions(shared, [S.ID_COLUMN], "received_at"))
 
 
 def clean_latest_survey(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -306,3 +306,14 @@ def test_quantile_brackets_narrow_until_few_values_remain(spark, monkeypatch):
     assert len(passes) > 1
     for g, rows in table.groupby("g"):
         assert np.allclose(got.loc[g, [f"q{i}" for i in range(5)]].astype(float), np.quantile(rows["x"], probs), rtol=1e-12)
+
+
+def test_distinct_rows_shuffle_hashes_not_rows(spark):
+    from qualis.operators.dedup import distinct_rows
+
+    df = spark.createDataFrame([(1, None, 0.5), (1, None, 0.5), (None, "a", float("nan")), (None, "a", float("nan")), (2, "b", None)],
+                               "id long, name string, x double")
+    alone = distinct_rows(df)
+    assert Counter(map(str, alone.collect())) == Counter(map(str, df.dropDuplicates().collect()))
+    plan = alone._jdf.queryExecution().sparkPlan().toString()
+    assert plan.count("BroadcastHashJoin") == 2 and "SortMergeJoin" not in plan
