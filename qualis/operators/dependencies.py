@@ -3,6 +3,10 @@
 Counting the rows of each combination of two columns settles both rules
 between them, and of three columns all three rules from a pair to the third.
 Pairs are counted only where no single column already determines the third.
+
+Rows that break a rule within a part of the table break it in the whole table
+too. So a part of the rows already disproves most rules, and only the others
+are counted over all rows.
 """
 
 from __future__ import annotations
@@ -18,6 +22,7 @@ from qualis.functions.columns import col_of
 from qualis.session import write_once
 
 MAX_BREAKING = 0.01
+PARTS = 16  # one of so many parts is tried first: it disproves rules that more than PARTS * MAX_BREAKING of the rows break
 
 
 def _codes(df: DataFrame, columns: Sequence[str]) -> Column:
@@ -35,6 +40,18 @@ def _table(rows: Sequence[Sequence[int | None]]) -> Column:
     return F.expr("array(" + ", ".join("array(" + ", ".join("null" if v is None else str(v) for v in r) + ")" for r in rows) + ")")
 
 
+def _combinations(coded: DataFrame, sets: Sequence[tuple[int, ...]]) -> DataFrame:
+    """Rows of each combination of values of some columns: set (its place in ``sets``), a, b, c (0 beyond its columns) and n."""
+    width = len(sets[0])
+
+    def held(s: Column, number: Column) -> Column:
+        at = [F.get("codes", F.get(s, i)) if i < width else F.lit(0).cast("long") for i in range(3)]
+        return F.struct(number.alias("set"), at[0].alias("a"), at[1].alias("b"), at[2].alias("c"))
+
+    return (coded.select(F.inline(F.transform(_table(sets), held))).where("a IS NOT NULL AND b IS NOT NULL AND c IS NOT NULL")
+                 .groupBy("set", "a", "b", "c").agg(F.count(F.lit(1)).alias("n")))
+
+
 def _rules(coded: DataFrame, rules: Sequence[tuple[int, ...]]) -> DataFrame:
     """Per rule (columns by number, the dependent last) and determinant values: rows by dependent value.
 
@@ -45,12 +62,7 @@ def _rules(coded: DataFrame, rules: Sequence[tuple[int, ...]]) -> DataFrame:
     sets = sorted({tuple(sorted(r)) for r in rules})
     width = len(sets[0])
 
-    def held(s: Column, number: Column) -> Column:
-        at = [F.get("codes", F.get(s, i)) if i < width else F.lit(0).cast("long") for i in range(3)]
-        return F.struct(number.alias("set"), at[0].alias("a"), at[1].alias("b"), at[2].alias("c"))
-
-    counted = (coded.select(F.inline(F.transform(_table(sets), held))).where("a IS NOT NULL AND b IS NOT NULL AND c IS NOT NULL")
-                    .groupBy("set", "a", "b", "c").agg(F.count(F.lit(1)).alias("n")))
+    counted = _combinations(coded, sets)
     # Each counted combination serves every rule over its columns: the dependent is its first, second or third.
     served = _table([[place.get((*s[:i], *s[i + 1:], s[i])) if i < width else None for i in range(3)] for s in sets])
     ways = (("b", "c", "a"), ("a", "c", "b"), ("a", "b", "c"))
@@ -59,6 +71,35 @@ def _rules(coded: DataFrame, rules: Sequence[tuple[int, ...]]) -> DataFrame:
                  F.col(value).alias("value")) for i, (k1, k2, value) in enumerate(ways)]))).where("rule IS NOT NULL")
 
 
+def _part(coded: DataFrame, width: int) -> DataFrame:
+    """One of ``PARTS`` parts of the rows, with all rows of a value in the column of most values.
+
+    Determinants with few rows for each value contain that column, so the part holds their groups whole.
+    """
+    spread = coded.agg(*[F.approx_count_distinct(F.get("codes", F.lit(i))) for i in range(width)]).first()
+    widest = max(range(width), key=lambda i: spread[i])
+    return coded.where(F.pmod(F.xxhash64(F.get("codes", F.lit(widest))), F.lit(PARTS)) == 0)
+
+
+def _undecided(coded: DataFrame, part: DataFrame, rules: Sequence[tuple[int, ...]], max_breaking: float) -> list[tuple[int, ...]]:
+    """The rules that the rows of ``part`` do not disprove.
+
+    No more rows are checked for a rule than share their determinant values with another row.
+    """
+    if not rules:
+        return []
+    groups = _rules(part, rules).groupBy("rule", "k1", "k2").agg((F.sum("n") - F.max("n")).alias("breaking"))
+    breaking = {rules[r.rule]: r.breaking for r in groups.groupBy("rule").agg(F.sum("breaking").alias("breaking")).collect()}
+    rows = coded.count()
+    left = [rule for rule in rules if breaking.get(rule, 0) <= max_breaking * rows]
+    determinants = sorted({rule[:-1] for rule in left if breaking.get(rule, 0)})
+    if not determinants:
+        return left
+    shared = {determinants[r.set]: r.rows for r in
+              _combinations(coded, determinants).where("n > 1").groupBy("set").agg(F.sum("n").alias("rows")).collect()}
+    return [rule for rule in left if breaking.get(rule, 0) <= max_breaking * shared.get(rule[:-1], 0)]
+
+
 def _holding(coded: DataFrame, rules: Sequence[tuple[int, ...]], max_breaking: float) -> tuple[list[tuple], DataFrame | None]:
     """The rules that hold, as (rule, rows checked, rows breaking), and each determinant's most common value."""
     if not rules:
@@ -84,12 +125,13 @@ def column_dependencies(df: DataFrame, columns: Sequence[str], max_breaking: flo
     breaking rows with their rule in ``determinant`` and ``dependent``.
     """
     coded = write_once(df.select(_codes(df, columns).alias("codes")), "codes")
+    part = _part(coded, len(columns))
     numbers = range(len(columns))
-    single = [(a, b) for a in numbers for b in numbers if a != b]
+    single = _undecided(coded, part, [(a, b) for a in numbers for b in numbers if a != b], max_breaking)
     held, broken = _holding(coded, single, max_breaking)
     alone = {rule for rule, _, _ in held}
-    pairs = [(a, b, c) for a, b in combinations(numbers, 2) for c in numbers
-             if c not in (a, b) and (a, c) not in alone and (b, c) not in alone]
+    pairs = _undecided(coded, part, [(a, b, c) for a, b in combinations(numbers, 2) for c in numbers
+                                     if c not in (a, b) and (a, c) not in alone and (b, c) not in alone], max_breaking)
     held_pairs, broken_pairs = _holding(coded, pairs, max_breaking)
 
     def named(rule: tuple[int, ...]) -> tuple[str, str]:

@@ -98,3 +98,14 @@ def test_survey_dependencies(spark):
     columns = [c for c in clean.columns if c in (*S.CATEGORICAL_COLUMNS, "company_id", "company_age")]
     assert got == plain_dependencies([r.asDict() for r in clean.select(columns).collect()], columns)
     assert spark.table(relations.BREAKING_TABLE).count() == sum(bad for _, bad in got.values())
+
+
+def test_a_part_of_the_rows_disproves_rules(spark):
+    from qualis.operators.dependencies import _part, _undecided
+
+    coded = spark.range(20000).selectExpr("array(id % 5000, id % 5000 % 7, pmod(xxhash64(id), 3)) AS codes").localCheckpoint()
+    part = _part(coded, 3)
+    assert 0 < part.count() < 2500
+    assert _undecided(coded, part, [(0, 1), (0, 2), (1, 2)], 0.01) == [(0, 1)]
+    assert _undecided(coded, part, [(0, 2, 1), (1, 2, 0)], 0.01) == [(0, 2, 1)]
+    assert _undecided(coded, part.limit(0), [(0, 1), (0, 2)], 0.01) == [(0, 1), (0, 2)]  # nothing seen disproves nothing
