@@ -311,7 +311,7 @@ def test_quantile_brackets_narrow_until_few_values_remain(spark, monkeypatch):
 def test_distinct_rows_shuffle_hashes_not_rows(spark):
     from qualis.operators.dedup import distinct_rows
 
-    df = spark.createDataFrame([(1, None, 0.5), (1, None, 0.5), (None, "a", float("nan")), (None, "a", float("nan")), (2, "b", None)],
+    df = spark.createDataFrame([(1, None, 0.5), (1, None, 0.5), (None, "a", float("nan")), (None, "a", float("nan")), (2, "b", None), (3, "c", -0.0)],
                                "id long, name string, x double")
     alone = distinct_rows(df)
     assert Counter(map(str, alone.collect())) == Counter(map(str, df.dropDuplicates().collect()))
