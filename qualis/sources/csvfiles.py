@@ -67,6 +67,9 @@ def read_csv(spark: SparkSession, path: str, fields: Sequence[tuple[str, T.DataT
     return text.select(*cols)
 
 
+FILE_RECORDS = 50_000  # most records in one written file: a file with line breaks in its cells is read by one task
+
+
 def write_csv(df: DataFrame, folder: str) -> str:
     """Write ``df`` as CSV files with a header to a new folder below ``folder``; return its path.
 
@@ -82,7 +85,7 @@ def write_csv(df: DataFrame, folder: str) -> str:
         return cell.cast("string").alias(field.name)
 
     path = f"{folder.rstrip('/')}/csv-{uuid.uuid4().hex}"
-    df.select(*[text(f) for f in df.schema.fields]).write.csv(
+    df.select(*[text(f) for f in df.schema.fields]).write.option("maxRecordsPerFile", FILE_RECORDS).csv(
         path, header=True, quoteAll=True, escape='"', nullValue="", emptyValue="", encoding="UTF-8",
         ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)
     return path

@@ -1,5 +1,7 @@
 """Refreshed, profiled and exported tables, unusual rows and regression, against plain Python and NumPy."""
 
+import os
+
 import numpy as np
 import pandas as pd
 import pytest
@@ -7,7 +9,7 @@ import pytest
 from qualis import schema as S
 from qualis.operators.multivariate import clustered_regression, unusual_rows
 from qualis.plans import ingest, loads, panel, relations
-from qualis.sources import catalog
+from qualis.sources import catalog, csvfiles
 from qualis.sources.csvfiles import CSV_MISSING_TOKENS
 from qualis.sources.tables import read_survey
 from tests.conftest import data_dir
@@ -115,3 +117,10 @@ def test_relation_jobs_run_on_the_survey(spark):
     d = data_dir("odd")
     assert relations.unusual_combinations(spark, d).where("distance <= 24.3219").isEmpty()
     assert relations.productivity_drivers(spark, d).count() == len(S.CORRELATION_COLUMNS)
+
+
+def test_csv_export_divides_large_parts_into_files(spark, scratch_dir, monkeypatch):
+    monkeypatch.setattr(csvfiles, "FILE_RECORDS", 100)
+    path = csvfiles.write_csv(spark.range(1000).coalesce(1), scratch_dir)
+    assert len([f for f in os.listdir(path) if f.endswith(".csv")]) == 10
+    assert csvfiles.read_csv_export(spark, path, spark.range(1).schema).agg({"id": "sum"}).first()[0] == 499500
