@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import csv
 import io
+import math
 import re
 import sys
 import zipfile
@@ -38,6 +39,9 @@ MISSING_TOKENS = ("", "NA", "N/A", "n/a", "null", "NULL", "NaN", "nan", "None",
 # Records handed to Spark per Arrow batch.
 BATCH_RECORDS = 2000
 
+# Bytes of files that one task holds, unless a single file is larger.
+TASK_BYTES = 16 << 20
+
 UNPACKED_SCHEMA = T.StructType([
     T.StructField("archive_id", T.LongType()),
     T.StructField("readable", T.BooleanType()),
@@ -157,6 +161,15 @@ def csv_records(file_id: int, path: str | None, raw, columns: Sequence[str]) ->
         yield batch
 
 
+def spread_files(files: DataFrame, key: str) -> DataFrame:
+    """Deal rows that hold a file in ``content`` over tasks of about ``TASK_BYTES`` each.
+
+    Python gets thousands of rows at once, so all files of a task are in its memory together.
+    """
+    held = files.agg(F.sum(F.length("content").cast("bigint"))).first()[0] or 0
+    return files.repartition(max(files.sparkSession.sparkContext.defaultParallelism, math.ceil(held / TASK_BYTES)), key)
+
+
 def unpack_archives(archives: DataFrame, columns: Sequence[str] = tuple(n for n, _ in SURVEY_FIELDS),
                     member: str = MEMBER_NAME) -> DataFrame:
     """One row per archive marker and per CSV record, produced on the executors.
@@ -174,7 +187,7 @@ def unpack_archives(archives: DataFrame, columns: Sequence[str] = tuple(n for n,
                 for rows in unpack_archive(int(aid), bytes(content), cols, member):
                     yield pd.DataFrame(rows, columns=UNPACKED_SCHEMA.fieldNames())
 
-    unpacked = archives.select("archive_id", "content").repartition("archive_id").mapInPandas(run, UNPACKED_SCHEMA)
+    unpacked = spread_files(archives.select("archive_id", "content"), "archive_id").mapInPandas(run, UNPACKED_SCHEMA)
     return unpacked.repartition("archive_id", "record_number")
 
 

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from qualis.schema import SURVEY_FIELDS
-from qualis.sources.archives import UNPACKED_SCHEMA, csv_records, typed_cell
+from qualis.sources.archives import UNPACKED_SCHEMA, csv_records, spread_files, typed_cell
 
 # Cell texts of loose CSV files that mean a missing value (exact, case-sensitive match).
 CSV_MISSING_TOKENS = ("", "#N/A", "#N/A N/A", "#NA", "-1.#IND", "-1.#QNAN", "-NaN", "-nan", "1.#IND", "1.#QNAN", "<NA>",
@@ -111,5 +111,5 @@ def unpack_extracts(extracts: DataFrame, columns: Sequence[str] = tuple(n for n,
                 for rows in csv_records(int(extract), None, io.BytesIO(bytes(content)), cols):
                     yield pd.DataFrame(rows, columns=UNPACKED_SCHEMA.fieldNames())
 
-    files = extracts.select("extract_id", "content").repartition("extract_id")
+    files = spread_files(extracts.select("extract_id", "content"), "extract_id")
     return files.mapInPandas(run, UNPACKED_SCHEMA).repartition("archive_id", "record_number")

@@ -8,6 +8,7 @@ import re
 import zipfile
 
 import pytest
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from qualis.schema import SURVEY_FIELDS
@@ -170,3 +171,10 @@ def test_files_with_a_wrong_header_and_no_records_are_reported(spark):
     extracts = spark.createDataFrame([(i, bytearray(text.encode())) for i, text in files.items()], "extract_id long, content binary")
     got = Z.files_without_records(unpack_extracts(extracts)).collect()
     assert sorted((r.archive_id, r.record_number, r.reason) for r in got) == [(2, None, "bad_header"), (3, None, "bad_header")]
+
+
+def test_a_task_holds_files_of_bounded_size(spark, monkeypatch):
+    monkeypatch.setattr(Z, "TASK_BYTES", 1000)
+    files = spark.range(200).selectExpr("id AS archive_id", "cast(repeat('x', 500) AS binary) AS content")
+    held = Z.spread_files(files, "archive_id").groupBy(F.spark_partition_id()).agg(F.sum(F.length("content")).alias("held"))
+    assert held.agg(F.max("held")).first()[0] < 5000
