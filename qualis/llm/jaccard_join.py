@@ -21,6 +21,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -35,6 +36,7 @@ MIN_PERCENT = 85
 COUNTERS = 1 << 20
 _PART = 1 << 14  # counters that travel in one row
 _MEMBERS = 1000  # sets that one task compares with the same set
+_TEXT_BYTES = 4 << 20  # text that is split into words at once, unless a single text is longer
 
 
 def _mixed(codes: np.ndarray, words: int) -> np.ndarray:
@@ -47,7 +49,20 @@ def _mixed(codes: np.ndarray, words: int) -> np.ndarray:
 
 
 def shingle_sets(texts: pa.Array, words: int) -> Iterator[np.ndarray]:
-    """The distinct shingles of each text as sorted hashes; a shorter text is one shingle, one without words none."""
+    """The distinct shingles of each text as sorted hashes; a shorter text is one shingle, one without words none.
+
+    Splitting takes many times the memory of the texts, so a large batch is split in portions.
+    """
+    ends = np.cumsum(pc.binary_length(texts).to_numpy(zero_copy_only=False), dtype=np.int64)
+    start = 0
+    while start < len(texts):
+        done = ends[start - 1] if start else 0
+        stop = max(start + 1, int(np.searchsorted(ends, done + _TEXT_BYTES, side="right")))
+        yield from _split_sets(texts[start:stop], words)
+        start = stop
+
+
+def _split_sets(texts: pa.Array, words: int) -> Iterator[np.ndarray]:
     found = split_terms(texts, NON_SPACE)
     terms = found.values.dictionary_encode()
     hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, terms.dictionary.to_pylist()), np.uint64, len(terms.dictionary))

@@ -137,3 +137,19 @@ def test_empty_tables(spark, documents):
     assert similar_documents(none).count() == 0
     assert best_documents(none, items).count() == 0
     assert best_documents(documents, no_items).count() == 0
+
+
+def test_shingles_of_a_large_batch_are_cut_in_portions(monkeypatch):
+    import pyarrow as pa
+    texts = [t for t in made_up_texts(200, seed=5) if t is not None]
+    whole = [s.tolist() for s in jaccard_join.shingle_sets(pa.array(texts), 4)]
+    split, sizes = jaccard_join.split_terms, []
+
+    def measured(part, term_bytes):
+        sizes.append((sum(len(t.encode()) for t in part.to_pylist()), len(part)))
+        return split(part, term_bytes)
+
+    monkeypatch.setattr(jaccard_join, "split_terms", measured)
+    monkeypatch.setattr(jaccard_join, "_TEXT_BYTES", 300)
+    assert [s.tolist() for s in jaccard_join.shingle_sets(pa.array(["left out", *texts])[1:], 4)] == whole
+    assert sum(n for _, n in sizes) == len(texts) and all(size <= 300 or n == 1 for size, n in sizes)
